@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions.stats import adjusted_skew, biased_skew, pair_count, safe_corr
-from tripframe.operators.ranking import approx_quantiles, long_values, quantile_columns, quantiles
+from tripframe.operators.ranking import (
+    approx_quantiles,
+    global_index,
+    long_values,
+    quantile_columns,
+    quantiles,
+)
+
+__all__ = ["safe_corr"]
 
 
 def group_stats(
@@ -78,6 +86,73 @@ def histogram(df: DataFrame, col: str, bins: int, lo: float, hi: float, measure_
     )
 
 
+def histograms(df: DataFrame, specs: Sequence[tuple[str, int, float, float]]) -> DataFrame:
+    """Several equal-width histograms from one scan: ``specs`` lists (column, bins, lo, hi).
+
+    Bin i spans [lo + i·w, lo + (i+1)·w) and the last bin also holds hi (the index is
+    ⌊(x - lo) / (hi - lo) · bins⌋); values outside [lo, hi] are ignored and every bin appears.
+    """
+    spark = df.sparkSession
+    entries = []
+    for col, bins, lo, hi in specs:
+        x = F.col(col)
+        b = F.when(x == F.lit(float(hi)), F.lit(bins - 1)).otherwise(
+            F.floor((x - F.lit(float(lo))) / F.lit(float(hi - lo)) * F.lit(float(bins))).cast("int")
+        )
+        b = F.when(x.between(float(lo), float(hi)), b)
+        entries.append(F.struct(F.lit(col).alias("measure"), b.alias("bin")))
+    counted = (
+        df.select(F.inline(F.array(*entries)))
+        .where(F.col("bin").isNotNull())
+        .groupBy("measure", "bin")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    grids = None
+    for col, bins, lo, hi in specs:
+        w = (hi - lo) / bins
+        g = spark.range(bins).select(
+            F.lit(col).alias("measure"),
+            F.col("id").cast("int").alias("bin"),
+            (F.lit(float(lo)) + F.col("id") * F.lit(w)).alias("bin_lo"),
+            (F.lit(float(lo)) + (F.col("id") + 1) * F.lit(w)).alias("bin_hi"),
+        )
+        grids = g if grids is None else grids.unionByName(g)
+    # The counted side has at most sum(bins) rows.
+    out = grids.join(F.broadcast(counted), ["measure", "bin"], "left")
+    return out.select("measure", "bin", "bin_lo", "bin_hi", F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("rows"))
+
+
+def with_average_rank(df: DataFrame, col: str, rank_col: str) -> DataFrame:
+    """Add the average rank (from 1) of ``col``; equal values share the mean of their ranks.
+
+    Rows are numbered in value order by range partitioning (no single-partition window), the
+    first and last number of each distinct value are aggregated, and the result is joined back
+    on the value (a shuffle join; adaptive execution splits a hot value).
+    """
+    idx = global_index(df.select(F.col(col).alias("_x")), [F.col("_x")], "_i")
+    spans = idx.groupBy("_x").agg(((F.min("_i") + F.max("_i")) / 2.0 + 1.0).alias(rank_col))
+    return df.join(spans.withColumnRenamed("_x", col), col, "left")
+
+
+def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, id_col: str) -> DataFrame:
+    """The first ``k`` distinct rows in ``order`` (rows sharing ``id_col`` are copies), ranked from 1.
+
+    Each attempt is a distributed top-L (a per-partition heap merged on one task, never a full
+    sort). Copies are adjacent in the order, so when the top L rows hold fewer than k distinct ids,
+    L doubles until they do or the table is exhausted: exact without removing copies table-wide.
+    """
+    limit = k
+    while True:
+        top = df.orderBy(*order).limit(limit).dropDuplicates([id_col])
+        got = top.count()
+        if got >= k or limit >= df.count():
+            break
+        limit *= 2
+    rows = top.orderBy(*order).limit(k)
+    # At most k rows: numbering them needs no partitioning.
+    return rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5, method: str = "exact") -> DataFrame:
     """Quartiles, whiskers (furthest data within k·IQR) and outlier count per non-null group."""
     base = df.select(by, F.col(col).alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())

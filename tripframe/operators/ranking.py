@@ -28,14 +28,25 @@ _PID = "_tf_pid"
 _LOCAL = "_tf_local"
 
 
+_TIE = "_tf_tie"
+
+
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Range-partition and sort on ``order`` plus a row tiebreak, numbering rows per partition.
+
+    The tiebreak lets the range partitioner split a run of identical keys (one hot value or a
+    large group of copies) across partitions instead of sending the whole run to one task.
+    """
     n = partitions or shuffle_partitions(df.sparkSession)
     pid = F.spark_partition_id()
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    full = [*order, F.col(_TIE)]
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        keyed.repartitionByRange(n, *full)
+        .sortWithinPartitions(*full)
         .withColumn(_PID, pid)
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .drop(_TIE)
     )
     return checkpoint(ranged)
 
@@ -114,8 +125,9 @@ def exact_quantiles(
     located = wanted.join(stats, by, "inner")
     located = located.where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_c")))
     located = located.select(*by, "prob", "_rank", _PID, (F.col("_first") + F.col("_rank") - F.col("_before")).alias(_LOCAL))
-    nstats = len(probs) * 2 * max(1, stats.count())
-    picked = ranged.join(_maybe_broadcast(located, nstats), [_PID, *by, _LOCAL]).select(*by, "prob", "_rank", "_v")
+    # ``located`` holds at most two rows per group and probability; adaptive execution turns the
+    # join into a broadcast when its measured size allows.
+    picked = ranged.join(located, [_PID, *by, _LOCAL]).select(*by, "prob", "_rank", "_v")
     res = targets.join(picked.withColumnRenamed("_rank", "_r"), [*by, "prob"], "left")
     res = res.groupBy(*by, "prob", "_n", "_h", "_lo", "_hi").agg(
         F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),

@@ -1,4 +1,9 @@
-"""Shared pieces of the named analyses: table loading and the trip subsets they start from."""
+"""Shared pieces of the named analyses: table loading, the trip subsets they start from, and the
+DuckDB text of the same subsets used by the SQL cross-checks.
+
+Every named analysis is a function ``(spark, tables_dir) -> DataFrame`` over the Parquet tables of
+one folder (``trip_records``, ``quote_requests``, ``feature_rows``).
+"""
 
 from __future__ import annotations
 
@@ -17,6 +22,39 @@ from tripframe.sources.trips import (
 TRAIN_LAST_YEAR = 2014
 TEST_YEAR = 2015
 
+# Numeric trip columns used by the feature-level statistics, in their usual order.
+NUMERIC_FEATURES = [
+    "passenger_count", "hour", "day", "month", "weekday", "year",
+    "jfk_dist", "ewr_dist", "lga_dist", "sol_dist", "nyc_dist", "distance", "bearing",
+]
+# The five features of the least-squares fare model.
+OLS_FEATURES = ["distance", "passenger_count", "year", "jfk_dist", "nyc_dist"]
+
+# The metro cleaning profile as a DuckDB predicate over ``trip_records`` (NaN fails like null).
+METRO_WHERE_SQL = """
+    dropoff_longitude IS NOT NULL AND NOT isnan(dropoff_longitude)
+    AND degrees(pickup_latitude) BETWEEN 40.4 AND 41.3
+    AND degrees(dropoff_latitude) BETWEEN 40.4 AND 41.3
+    AND degrees(pickup_longitude) BETWEEN -74.3 AND -72.9
+    AND degrees(dropoff_longitude) BETWEEN -74.3 AND -72.9
+    AND fare_amount > 0 AND NOT isnan(fare_amount)
+    AND passenger_count BETWEEN 1 AND 6
+    AND distance > 0 AND NOT isnan(distance)
+"""
+# A common table expression ``metro`` of metro-clean trips with NaN read as null.
+METRO_CTE_SQL = f"""
+metro AS (
+    SELECT * REPLACE (
+        CASE WHEN isnan(jfk_dist) THEN NULL ELSE jfk_dist END AS jfk_dist,
+        CASE WHEN isnan(ewr_dist) THEN NULL ELSE ewr_dist END AS ewr_dist,
+        CASE WHEN isnan(lga_dist) THEN NULL ELSE lga_dist END AS lga_dist,
+        CASE WHEN isnan(sol_dist) THEN NULL ELSE sol_dist END AS sol_dist,
+        CASE WHEN isnan(nyc_dist) THEN NULL ELSE nyc_dist END AS nyc_dist,
+        CASE WHEN isnan(bearing) THEN NULL ELSE bearing END AS bearing
+    )
+    FROM trip_records WHERE {METRO_WHERE_SQL}
+)"""
+
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trip export (``trip_records``) of a tables folder."""
@@ -32,7 +70,7 @@ def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metro_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metro-clean trips with NaN read as null in the numeric columns used downstream."""
+    """Metro-clean trips with NaN read as null in every double column."""
     clean = metro_clean(trips(spark, tables_dir))
     doubles = [c for c, t in clean.dtypes if t == "double"]
     return clean.withColumns({c: nan_to_null(c) for c in doubles})
@@ -46,3 +84,9 @@ def training_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def test_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metro-clean trips of 2015, held out from every fit."""
     return metro_trips(spark, tables_dir).where(F.col("year") == TEST_YEAR)
+
+
+def stack(df: DataFrame, entries: list[tuple[str, "F.Column"]], name_col: str, value_col: str, *keep: str) -> DataFrame:
+    """Unpivot: one output row per input row and entry, ``keep..., name_col, value_col``."""
+    arr = F.array(*[F.struct(F.lit(n).alias(name_col), c.alias(value_col)) for n, c in entries])
+    return df.select(*keep, F.inline(arr))
