@@ -243,8 +243,8 @@ def sentinel_to_null(df: DataFrame, cols: list[str] = COORDINATES, value: float
     out = {c: F.when((F.col(c) != F.lit(value)) & ~F.isnan(c), F.col(c)) for c in cols}
     res = df.withColumns(out)
     if count_col:
-        changed = sum(((F.col(c) == F.lit(value)) | F.isnan(c)).cast("int") for c in cols)
-        res = df.withColumn(count_col, F.coalesce(changed, F.lit(0))).withColumns(out)
+        changed = sum(F.coalesce(((F.col(c) == F.lit(value)) | F.isnan(c)).cast("int"), F.lit(0)) for c in cols)
+        res = df.withColumn(count_col, changed).withColumns(out)
     return res
 
 
