@@ -32,6 +32,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("tripframe-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
