@@ -65,7 +65,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 

@@ -34,7 +34,7 @@ INGEST_TRIP_RECORDS_SQL = "SELECT " + ", ".join(
     "CASE WHEN regexp_matches(pickup_datetime, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC$') "
     "THEN try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') END AS pickup_ts"
     if c == "pickup_datetime"
-    else (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in (
+    else (f"CASE WHEN ({c}::VARCHAR LIKE '%nan') THEN NULL ELSE {c} END AS {c}" if c in (
         "fare_amount", *COORDS, "jfk_dist", "ewr_dist", "lga_dist", "sol_dist", "nyc_dist", "distance", "bearing") else c)
     for c in TRIP_COLUMNS
 ) + " FROM trip_records"
@@ -89,12 +89,12 @@ def clean_trips_sedan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SEDAN_WHERE_SQL = """
-    dropoff_latitude IS NOT NULL AND NOT isnan(dropoff_latitude) AND dropoff_longitude IS NOT NULL AND NOT isnan(dropoff_longitude)
-    AND fare_amount BETWEEN 2.5 AND 150 AND NOT isnan(fare_amount)
+    dropoff_latitude IS NOT NULL AND NOT (dropoff_latitude::VARCHAR LIKE '%nan') AND dropoff_longitude IS NOT NULL AND NOT (dropoff_longitude::VARCHAR LIKE '%nan')
+    AND fare_amount BETWEEN 2.5 AND 150 AND NOT (fare_amount::VARCHAR LIKE '%nan')
     AND degrees(pickup_latitude) BETWEEN 40.45 AND 40.95 AND degrees(dropoff_latitude) BETWEEN 40.45 AND 40.95
     AND degrees(pickup_longitude) BETWEEN -74.30 AND -73.65 AND degrees(dropoff_longitude) BETWEEN -74.30 AND -73.65
     AND passenger_count BETWEEN 1 AND 4
-    AND distance > 0 AND distance <= 100 AND NOT isnan(distance)
+    AND distance > 0 AND distance <= 100 AND NOT (distance::VARCHAR LIKE '%nan')
 """
 
 CLEAN_TRIPS_SEDAN_SQL = f"""
@@ -141,9 +141,9 @@ CLEAN_TRIPS_VERIFIED_SQL = f"""
 WITH r AS (
     SELECT row_id, {", ".join(f"{_repair_sql(c)} AS {c}" for c in COORDS)}, fare_amount, passenger_count, distance
     FROM trip_records
-    WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in COORDS)}
-      AND fare_amount >= 2.5 AND NOT isnan(fare_amount) AND passenger_count > 0
-      AND distance > 0.005 AND NOT isnan(distance)
+    WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT ({c}::VARCHAR LIKE '%nan')" for c in COORDS)}
+      AND fare_amount >= 2.5 AND NOT (fare_amount::VARCHAR LIKE '%nan') AND passenger_count > 0
+      AND distance > 0.005 AND NOT (distance::VARCHAR LIKE '%nan')
 ),
 d AS (
     SELECT *, {_haversine_sql("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude", 6367.0)} AS recomputed_km
@@ -171,15 +171,15 @@ def cleaning_audit_metro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _FUNNEL_RULES_SQL = [
-    ("nulls", "dropoff_longitude IS NOT NULL AND NOT isnan(dropoff_longitude)"),
+    ("nulls", "dropoff_longitude IS NOT NULL AND NOT (dropoff_longitude::VARCHAR LIKE '%nan')"),
     (
         "box",
         "degrees(pickup_latitude) BETWEEN 40.4 AND 41.3 AND degrees(dropoff_latitude) BETWEEN 40.4 AND 41.3 "
         "AND degrees(pickup_longitude) BETWEEN -74.3 AND -72.9 AND degrees(dropoff_longitude) BETWEEN -74.3 AND -72.9",
     ),
-    ("fare", "fare_amount > 0 AND NOT isnan(fare_amount)"),
+    ("fare", "fare_amount > 0 AND NOT (fare_amount::VARCHAR LIKE '%nan')"),
     ("passengers", "passenger_count BETWEEN 1 AND 6"),
-    ("distance", "distance > 0 AND NOT isnan(distance)"),
+    ("distance", "distance > 0 AND NOT (distance::VARCHAR LIKE '%nan')"),
 ]
 
 
@@ -254,7 +254,7 @@ WITH d AS (
     SELECT row_id, distance,
            {_haversine_sql("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude", 6367.0)} AS recomputed_km
     FROM trip_records
-    WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in [*COORDS, "distance"])}
+    WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT ({c}::VARCHAR LIKE '%nan')" for c in [*COORDS, "distance"])}
 )
 SELECT row_id, distance, recomputed_km, abs(recomputed_km - distance) AS abs_diff,
        CASE WHEN distance <> 0 THEN 100.0 * abs(recomputed_km - distance) / distance END AS pct_diff
@@ -288,7 +288,7 @@ def hemisphere_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HEMISPHERE_FILTER_SQL = (
     f"SELECT row_id, key, {', '.join(COORDS)} FROM trip_records WHERE "
-    + " AND ".join(f"NOT isnan({c})" for c in COORDS)
+    + " AND ".join(f"NOT ({c}::VARCHAR LIKE '%nan')" for c in COORDS)
     + " AND pickup_longitude < 0 AND dropoff_longitude < 0 AND pickup_latitude > 0 AND dropoff_latitude > 0"
 )
 
@@ -301,9 +301,9 @@ def zero_coordinates_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ZERO_COORDINATES_TO_NULL_SQL = (
     "SELECT row_id, "
-    + ", ".join(f"CASE WHEN {c} = 0 OR isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in COORDS)
+    + ", ".join(f"CASE WHEN {c} = 0 OR ({c}::VARCHAR LIKE '%nan') THEN NULL ELSE {c} END AS {c}" for c in COORDS)
     + ", ("
-    + " + ".join(f"coalesce(({c} = 0 OR isnan({c}))::INTEGER, 0)" for c in COORDS)
+    + " + ".join(f"coalesce(({c} = 0 OR ({c}::VARCHAR LIKE '%nan'))::INTEGER, 0)" for c in COORDS)
     + ")::INTEGER AS nulled FROM trip_records"
 )
 
@@ -321,9 +321,9 @@ def cap_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CAP_DISTANCE_SQL = """
 SELECT row_id,
-       CASE WHEN isnan(distance) THEN NULL WHEN distance > 100 THEN 100.0 ELSE distance END AS distance_capped,
-       coalesce((distance > 100 AND NOT isnan(distance))::INTEGER, 0) AS capped,
-       (SELECT count(*) FROM trip_records WHERE distance > 100 AND NOT isnan(distance))::BIGINT AS capped_total
+       CASE WHEN (distance::VARCHAR LIKE '%nan') THEN NULL WHEN distance > 100 THEN 100.0 ELSE distance END AS distance_capped,
+       coalesce((distance > 100 AND NOT (distance::VARCHAR LIKE '%nan'))::INTEGER, 0) AS capped,
+       (SELECT count(*) FROM trip_records WHERE distance > 100 AND NOT (distance::VARCHAR LIKE '%nan'))::BIGINT AS capped_total
 FROM trip_records
 """
 

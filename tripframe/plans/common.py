@@ -32,25 +32,25 @@ OLS_FEATURES = ["distance", "passenger_count", "year", "jfk_dist", "nyc_dist"]
 
 # The metro cleaning profile as a DuckDB predicate over ``trip_records`` (NaN fails like null).
 METRO_WHERE_SQL = """
-    dropoff_longitude IS NOT NULL AND NOT isnan(dropoff_longitude)
+    dropoff_longitude IS NOT NULL AND NOT (dropoff_longitude::VARCHAR LIKE '%nan')
     AND degrees(pickup_latitude) BETWEEN 40.4 AND 41.3
     AND degrees(dropoff_latitude) BETWEEN 40.4 AND 41.3
     AND degrees(pickup_longitude) BETWEEN -74.3 AND -72.9
     AND degrees(dropoff_longitude) BETWEEN -74.3 AND -72.9
-    AND fare_amount > 0 AND NOT isnan(fare_amount)
+    AND fare_amount > 0 AND NOT (fare_amount::VARCHAR LIKE '%nan')
     AND passenger_count BETWEEN 1 AND 6
-    AND distance > 0 AND NOT isnan(distance)
+    AND distance > 0 AND NOT (distance::VARCHAR LIKE '%nan')
 """
 # A common table expression ``metro`` of metro-clean trips with NaN read as null.
 METRO_CTE_SQL = f"""
 metro AS (
     SELECT * REPLACE (
-        CASE WHEN isnan(jfk_dist) THEN NULL ELSE jfk_dist END AS jfk_dist,
-        CASE WHEN isnan(ewr_dist) THEN NULL ELSE ewr_dist END AS ewr_dist,
-        CASE WHEN isnan(lga_dist) THEN NULL ELSE lga_dist END AS lga_dist,
-        CASE WHEN isnan(sol_dist) THEN NULL ELSE sol_dist END AS sol_dist,
-        CASE WHEN isnan(nyc_dist) THEN NULL ELSE nyc_dist END AS nyc_dist,
-        CASE WHEN isnan(bearing) THEN NULL ELSE bearing END AS bearing
+        CASE WHEN (jfk_dist::VARCHAR LIKE '%nan') THEN NULL ELSE jfk_dist END AS jfk_dist,
+        CASE WHEN (ewr_dist::VARCHAR LIKE '%nan') THEN NULL ELSE ewr_dist END AS ewr_dist,
+        CASE WHEN (lga_dist::VARCHAR LIKE '%nan') THEN NULL ELSE lga_dist END AS lga_dist,
+        CASE WHEN (sol_dist::VARCHAR LIKE '%nan') THEN NULL ELSE sol_dist END AS sol_dist,
+        CASE WHEN (nyc_dist::VARCHAR LIKE '%nan') THEN NULL ELSE nyc_dist END AS nyc_dist,
+        CASE WHEN (bearing::VARCHAR LIKE '%nan') THEN NULL ELSE bearing END AS bearing
     )
     FROM trip_records WHERE {METRO_WHERE_SQL}
 )"""

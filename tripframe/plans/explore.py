@@ -514,7 +514,7 @@ def fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FARE_QUANTILES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, unnest({QUANTILE_PROBS}) AS prob, unnest(quantile_cont({c}, {QUANTILE_PROBS})) AS value "
-    f"FROM trip_records WHERE NOT isnan({c})"
+    f"FROM trip_records WHERE NOT ({c}::VARCHAR LIKE '%nan')"
     for c in ["fare_amount", "distance"]
 )
 

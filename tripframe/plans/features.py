@@ -68,7 +68,7 @@ _THETA_SQL = (
 )
 
 TRIP_GEOMETRY_SQL = f"""
-WITH t AS (SELECT row_id, {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in COORDS)} FROM trip_records)
+WITH t AS (SELECT row_id, {", ".join(f"CASE WHEN ({c}::VARCHAR LIKE '%nan') THEN NULL ELSE {c} END AS {c}" for c in COORDS)} FROM trip_records)
 SELECT row_id, {_hav_sql(6371.0)} AS haversine_km, {_hav_sql(6367.0)} AS haversine_km_6367, {_hav_sql(3958.8)} AS haversine_mi,
        6371.0 * sqrt(pow(dropoff_latitude - pickup_latitude, 2) + pow(dropoff_longitude - pickup_longitude, 2)) AS planar_km,
        6371.0 * (abs(dropoff_latitude - pickup_latitude) + abs(dropoff_longitude - pickup_longitude)) AS manhattan_km,
@@ -96,7 +96,7 @@ def _point_sql(lat: str, lon: str, point: tuple[float, float]) -> str:
 
 
 LANDMARK_DISTANCES_SQL = f"""
-WITH t AS (SELECT row_id, {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in COORDS)} FROM trip_records)
+WITH t AS (SELECT row_id, {", ".join(f"CASE WHEN ({c}::VARCHAR LIKE '%nan') THEN NULL ELSE {c} END AS {c}" for c in COORDS)} FROM trip_records)
 SELECT row_id, {", ".join(
     f"{_point_sql('pickup_latitude', 'pickup_longitude', pt)} AS {n}_pickup, "
     f"{_point_sql('dropoff_latitude', 'dropoff_longitude', pt)} AS {n}_dropoff, "
@@ -173,7 +173,7 @@ def build_trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BUILD_TRIP_FEATURES_SQL = f"""
-WITH t AS (SELECT * REPLACE ({", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in [*COORDS, "fare_amount"])})
+WITH t AS (SELECT * REPLACE ({", ".join(f"CASE WHEN ({c}::VARCHAR LIKE '%nan') THEN NULL ELSE {c} END AS {c}" for c in [*COORDS, "fare_amount"])})
            FROM trip_records)
 SELECT row_id, fare_amount, car_condition, weather, traffic_condition,
        passenger_count::DOUBLE AS passenger_count, month::DOUBLE AS month, year::DOUBLE AS year,

@@ -54,7 +54,7 @@ def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS column_name, {i + 1} AS position, '{f.dataType.simpleString()}' AS data_type, "
     f"count(*) FILTER (WHERE {f.name} IS NOT NULL"
-    + (f" AND NOT isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
+    + (f" AND NOT ({f.name}::VARCHAR LIKE '%nan')" if isinstance(f.dataType, T.DoubleType) else "")
     + f")::BIGINT AS non_null, count(*)::BIGINT AS rows, {len(TRIP_COLUMNS)} AS column_count FROM trip_records"
     for i, f in enumerate(TRIP_SCHEMA.fields)
 )
@@ -83,7 +83,7 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x)::DOUBLE AS min, "
     f"quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x)::DOUBLE AS max "
-    f"FROM (SELECT {c}::DOUBLE AS x FROM trip_records WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))"
+    f"FROM (SELECT {c}::DOUBLE AS x FROM trip_records WHERE {c} IS NOT NULL AND NOT ({c}::DOUBLE::VARCHAR LIKE '%nan'))"
     for c in DESCRIBE_COLUMNS
 )
 
@@ -107,7 +107,7 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _missing_sql(f: T.StructField) -> str:
     if isinstance(f.dataType, T.DoubleType):
-        return f"({f.name} IS NULL OR isnan({f.name}))"
+        return f"({f.name} IS NULL OR ({f.name}::VARCHAR LIKE '%nan'))"
     return f"({f.name} IS NULL)"
 
 
@@ -177,7 +177,7 @@ def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS column_name, count(DISTINCT "
-    + (f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} + 0.0 END" if isinstance(f.dataType, T.DoubleType) else f.name)
+    + (f"CASE WHEN ({f.name}::VARCHAR LIKE '%nan') THEN NULL ELSE {f.name} + 0.0 END" if isinstance(f.dataType, T.DoubleType) else f.name)
     + ")::BIGINT AS distinct FROM trip_records"
     for f in TRIP_SCHEMA.fields
 )
