@@ -32,6 +32,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("tripframe-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
@@ -76,6 +77,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (pd.Timestamp,)):
@@ -91,7 +94,7 @@ def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else (str(v) if isinstance(v, tuple) else v)) for v in row)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-6, abs_tol: float = 1e-6) -> None:

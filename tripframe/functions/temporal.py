@@ -36,7 +36,8 @@ def _match_ts(text: Column, pattern: str, groups: int) -> Column:
     while len(parts) < 6:
         parts.append(F.lit(0))
     ts = F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4], parts[5])
-    return F.when(text.rlike(pattern), ts)
+    # make_timestamp would roll a 60th second over into the next minute; a real time has none.
+    return F.when(text.rlike(pattern) & (parts[5] < 60), ts)
 
 
 def parse_export_ts(text: Column) -> Column:

@@ -146,6 +146,34 @@ def learn_labels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     return out
 
 
+class FeatureAssembler(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Assemble numeric columns plus every one-hot column of the listed categories into ``outputCol``.
+
+    The one-hot columns are found by name when transforming, so the encoder fitted earlier in the
+    same pipeline decides them.
+    """
+
+    numericCols = Param(Params._dummy(), "numericCols", "numeric feature columns", TypeConverters.toListString)
+    categoryCols = Param(Params._dummy(), "categoryCols", "encoded category columns", TypeConverters.toListString)
+    outputCol = Param(Params._dummy(), "outputCol", "vector column", TypeConverters.toString)
+
+    def __init__(self, numericCols: list[str] | None = None, categoryCols: list[str] | None = None, outputCol: str = "features"):
+        super().__init__()
+        self._setDefault(numericCols=[], categoryCols=[], outputCol="features")
+        self._set(numericCols=numericCols or [], categoryCols=categoryCols or [], outputCol=outputCol)
+
+    def input_columns(self, df: DataFrame) -> list[str]:
+        cats = self.getOrDefault(self.categoryCols)
+        onehot = [c for c in df.columns if any(c.startswith(f"{k}__") for k in cats)]
+        return [*self.getOrDefault(self.numericCols), *onehot]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.feature import VectorAssembler
+
+        cols = self.input_columns(df)
+        return VectorAssembler(inputCols=cols, outputCol=self.getOrDefault(self.outputCol), handleInvalid="keep").transform(df)
+
+
 class Expm1Prediction(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Undo a log1p target: ``outputCol = exp(inputCol) - 1``."""
 
