@@ -69,7 +69,7 @@ def fare_pipeline(model, log_target: bool = True, feature_set: str = "airport")
     else:
         raise ValueError(f"unknown feature set {feature_set!r}")
     stages += [
-        DropFirstOneHot(CATEGORY_FEATURES),
+        DropFirstOneHot(CATEGORY_FEATURES, dropInputs=False),
         Imputer(inputCols=numeric, outputCols=[f"{c}__num" for c in numeric], strategy="median", relativeError=0.0001),
         FeatureAssembler([f"{c}__num" for c in numeric], CATEGORY_FEATURES, "features"),
         model,

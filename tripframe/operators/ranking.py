@@ -1,14 +1,15 @@
 """Global row numbering and exact quantiles without a single-partition window.
 
-Both rest on one plan: range-partition the rows on the ordering key, sort within partitions, and
-number each row inside its partition. One small aggregate (one row per partition and group, so
-its size is bounded by partitions + groups) then gives every partition its starting offset, and a
-broadcast join of that table turns local numbers into global ranks. A hot group is spread across
-many range partitions, so no task ever holds more than one partition of it.
-
-The ranged rows are checkpointed to the shared checkpoint folder before the two jobs run, because
-the range boundaries come from a sample and a recomputation after a lost executor could draw
-different ones.
+Global numbering range-partitions the rows on the ordering key, sorts within partitions and
+numbers each row inside its partition. One small aggregate (one row per partition) then gives
+every partition its starting offset, and a broadcast join of that table turns local numbers into
+global ranks. A hot key is spread across many range partitions by a row tiebreak, so no task
+holds more than one partition of it. The ranged rows are checkpointed to the shared checkpoint
+folder before the two jobs run, because the range boundaries come from a sample and a
+recomputation after a lost executor could draw different ones.
+
+Exact quantiles avoid sorting everything: values are bucketed over sketch edges, buckets are
+counted, and only the buckets that hold a wanted rank are sorted (see ``exact_quantiles``).
 """
 
 from __future__ import annotations
@@ -78,6 +79,38 @@ def global_index(
     return out.drop(_PID, _LOCAL, "_offset", "_first")
 
 
+# Exact quantiles aim for at most this many rows in the bucket that is finally sorted.
+TARGET_BUCKET_ROWS = 200_000
+MAX_BUCKETS = 1 << 15
+
+
+def value_buckets(vals: DataFrame, value_col: str, n_rows: int) -> tuple[DataFrame, int]:
+    """Add ``_bk``: a bucket of ``value_col`` over global edges taken from a quantile sketch.
+
+    Edges come from one sketch pass (their number grows with the row count) and are placed by
+    MLlib's ``Bucketizer`` (a binary search per row). A value equal to an edge goes to its own
+    point bucket (even ids), so a value held by a large share of the rows never makes a bucket
+    that needs sorting; the other buckets hold about ``TARGET_BUCKET_ROWS`` rows each.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / TARGET_BUCKET_ROWS)))
+    edges: list[float] = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        accuracy = max(10_000, 10 * buckets)
+        q = vals.agg(F.percentile_approx(F.col(value_col), probs, accuracy).alias("q")).first()["q"] or []
+        edges = sorted({float(x) for x in q if x is not None and not math.isnan(x)})
+    splits = [float("-inf"), *edges, float("inf")]
+    if not edges:
+        return vals.withColumn("_bk", F.lit(0).cast("long")), 1
+    idx = Bucketizer(splits=splits, inputCol=value_col, outputCol="_bi").transform(vals)
+    at_edge = F.element_at(F.array(*[F.lit(x) for x in splits]), F.col("_bi").cast("int") + 1) == F.col(value_col)
+    # Bucket i holds [edge_i, edge_i+1): the point bucket of edge_i (2i) sorts before the rest (2i + 1).
+    out = idx.withColumn("_bk", (F.col("_bi").cast("long") * 2 + (~at_edge).cast("long"))).drop("_bi")
+    return out, len(splits) - 1
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
@@ -85,11 +118,15 @@ def exact_quantiles(
     by: Sequence[str] = (),
     partitions: int | None = None,
 ) -> DataFrame:
-    """Linearly interpolated quantiles, exact, by sorting (bounded memory per task).
+    """Linearly interpolated quantiles, exact, with bounded work per task.
 
     With n sorted non-null, non-NaN values v0..v(n-1) of a group, h = (n - 1)·p and the value is
-    v(⌊h⌋) + (h - ⌊h⌋)·(v(⌊h⌋+1) - v(⌊h⌋)). Rows with a null group key are left out. Returns
-    ``by..., prob, value, n``.
+    v(⌊h⌋) + (h - ⌊h⌋)·(v(⌊h⌋+1) - v(⌊h⌋)). Rows with a null group key are left out.
+
+    Values are bucketed over sketch edges (see ``value_buckets``); one aggregate counts each
+    (group, bucket) with its min and max, a window over that small table gives every bucket its
+    starting rank, and only the buckets holding a wanted rank are read again and sorted. Point
+    buckets and buckets whose min equals their max need no sort. Returns ``by..., prob, value, n``.
     """
     user_by = list(by)
     by = user_by or ["_tf_all"]
@@ -98,40 +135,39 @@ def exact_quantiles(
     vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     for b in user_by:
         vals = vals.where(F.col(b).isNotNull())
-    ranged = _ranged(vals, [*[F.col(b) for b in by], F.col("_v")], partitions)
-
-    # Per (partition, group): how many rows and where the group starts inside the partition.
-    stats = ranged.groupBy(_PID, *by).agg(F.count(F.lit(1)).alias("_c"), F.min(_LOCAL).alias("_first"))
-    # The stats table has one row per (partition, group): small, so windows over it are cheap.
-    gw = Window.partitionBy(*by).orderBy(_PID)
-    gall = Window.partitionBy(*by)
-    stats = stats.select(
-        _PID,
-        *by,
-        "_c",
-        "_first",
+    n_rows = vals.count()
+    vals, _ = value_buckets(vals, "_v", n_rows)
+
+    # One small row per (group, bucket): its size, its extremes and its first rank.
+    counts = vals.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    gw = Window.partitionBy(*by).orderBy("_bk")
+    counts = counts.select(
+        *by, "_bk", "_c", "_min", "_max",
         (F.sum("_c").over(gw) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(gall).alias("_n"),
+        F.sum("_c").over(Window.partitionBy(*by)).alias("_n"),
     )
-    # Target ranks per group and probability: floor(h) and the next one.
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    groups = stats.select(*by, "_n").distinct()
+    groups = counts.select(*by, "_n").distinct()
     targets = groups.select(*by, "_n", F.explode(probs_arr).alias("prob"))
     targets = targets.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("prob"))
     targets = targets.withColumn("_lo", F.floor("_h").cast("long"))
     targets = targets.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
     wanted = targets.select(*by, "prob", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")).distinct()
-    # Locate each wanted rank: the partition holding it and its local number there.
-    located = wanted.join(stats, by, "inner")
-    located = located.where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_c")))
-    located = located.select(*by, "prob", "_rank", _PID, (F.col("_first") + F.col("_rank") - F.col("_before")).alias(_LOCAL))
-    # ``located`` holds at most two rows per group and probability; adaptive execution turns the
-    # join into a broadcast when its measured size allows.
-    picked = ranged.join(located, [_PID, *by, _LOCAL]).select(*by, "prob", "_rank", "_v")
+    located = wanted.join(counts, by).where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_c")))
+    located = located.select(*by, "prob", "_rank", "_bk", (F.col("_rank") - F.col("_before")).alias("_k"), "_min", "_max")
+    known = located.where(F.col("_min") == F.col("_max")).select(*by, "prob", "_rank", F.col("_min").alias("_val"))
+    open_ = located.where(F.col("_min") != F.col("_max"))
+    # Only the buckets that hold a wanted rank are read again and sorted within themselves.
+    needed = open_.select(*by, "_bk").distinct()
+    picked_rows = vals.join(needed, [*by, "_bk"], "left_semi")
+    within = Window.partitionBy(*by, "_bk").orderBy("_v")
+    numbered = picked_rows.select(*by, "_bk", "_v", (F.row_number().over(within) - 1).cast("long").alias("_k"))
+    resolved = open_.join(numbered, [*by, "_bk", "_k"]).select(*by, "prob", "_rank", F.col("_v").alias("_val"))
+    picked = known.unionByName(resolved)
     res = targets.join(picked.withColumnRenamed("_rank", "_r"), [*by, "prob"], "left")
     res = res.groupBy(*by, "prob", "_n", "_h", "_lo", "_hi").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+        F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_val"))).alias("_vlo"),
+        F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_val"))).alias("_vhi"),
     )
     value = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
     return res.select(*user_by, "prob", value.alias("value"), F.col("_n").alias("n"))
