@@ -146,28 +146,32 @@ def exact_quantiles(
         (F.sum("_c").over(gw) - F.col("_c")).alias("_before"),
         F.sum("_c").over(Window.partitionBy(*by)).alias("_n"),
     )
+    # Each bucket row finds the wanted ranks (⌊h⌋ and the next) that fall inside it.
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    groups = counts.select(*by, "_n").distinct()
-    targets = groups.select(*by, "_n", F.explode(probs_arr).alias("prob"))
-    targets = targets.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("prob"))
-    targets = targets.withColumn("_lo", F.floor("_h").cast("long"))
-    targets = targets.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
-    wanted = targets.select(*by, "prob", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")).distinct()
-    located = wanted.join(counts, by).where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_c")))
-    located = located.select(*by, "prob", "_rank", "_bk", (F.col("_rank") - F.col("_before")).alias("_k"), "_min", "_max")
-    known = located.where(F.col("_min") == F.col("_max")).select(*by, "prob", "_rank", F.col("_min").alias("_val"))
-    open_ = located.where(F.col("_min") != F.col("_max"))
-    # Only the buckets that hold a wanted rank are read again and sorted within themselves.
-    needed = open_.select(*by, "_bk").distinct()
-    picked_rows = vals.join(needed, [*by, "_bk"], "left_semi")
+    located = counts.select("*", F.explode(probs_arr).alias("prob"))
+    located = located.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("prob"))
+    located = located.withColumn("_lo", F.floor("_h").cast("long"))
+    ends = F.array(
+        F.struct(F.lit("lo").alias("which"), F.col("_lo").alias("rank")),
+        F.struct(F.lit("hi").alias("which"), F.least(F.col("_lo") + 1, F.col("_n") - 1).alias("rank")),
+    )
+    located = located.select("*", F.inline(ends))
+    located = located.where((F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_c")))
+    located = located.select(*by, "prob", "_n", "_h", "_lo", "which", "_bk", (F.col("rank") - F.col("_before")).alias("_k"), "_min", "_max")
+    # Only the buckets that hold a wanted rank and more than one value are read again and sorted.
+    needed = located.where(F.col("_min") != F.col("_max")).select(*by, "_bk").distinct()
     within = Window.partitionBy(*by, "_bk").orderBy("_v")
-    numbered = picked_rows.select(*by, "_bk", "_v", (F.row_number().over(within) - 1).cast("long").alias("_k"))
-    resolved = open_.join(numbered, [*by, "_bk", "_k"]).select(*by, "prob", "_rank", F.col("_v").alias("_val"))
-    picked = known.unionByName(resolved)
-    res = targets.join(picked.withColumnRenamed("_rank", "_r"), [*by, "prob"], "left")
-    res = res.groupBy(*by, "prob", "_n", "_h", "_lo", "_hi").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_val"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_val"))).alias("_vhi"),
+    numbered = vals.join(needed, [*by, "_bk"], "left_semi").select(
+        *by, "_bk", F.col("_v").alias("_sorted"), (F.row_number().over(within) - 1).cast("long").alias("_k")
+    )
+    resolved = located.join(numbered, [*by, "_bk", "_k"], "left")
+    val = F.when(F.col("_min") == F.col("_max"), F.col("_min")).otherwise(F.col("_sorted"))
+    res = resolved.groupBy(*by, "prob").agg(
+        F.first("_n").alias("_n"),
+        F.first("_h").alias("_h"),
+        F.first("_lo").alias("_lo"),
+        F.max(F.when(F.col("which") == "lo", val)).alias("_vlo"),
+        F.max(F.when(F.col("which") == "hi", val)).alias("_vhi"),
     )
     value = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
     return res.select(*user_by, "prob", value.alias("value"), F.col("_n").alias("n"))
