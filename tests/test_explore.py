@@ -34,3 +34,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     check_against_sql(spark, sf001, query, sql)
+
+
+def test_added_analyses_match_sql(spark, sf001):
+    from tripframe.plans import requests as rq
+
+    check_against_sql(spark, sf001, ex.fare_drift_by_year, ex.FARE_DRIFT_BY_YEAR_SQL)
+    check_against_sql(spark, sf001, rq.request_latency_profile, rq.REQUEST_LATENCY_PROFILE_SQL)

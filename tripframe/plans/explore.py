@@ -578,3 +578,27 @@ l AS (SELECT 'longest' AS list, row_number() OVER (ORDER BY distance DESC, row_i
 SELECT list, rank::INTEGER AS rank, row_id, distance, fare_amount FROM l
 WHERE (list = 'dear_short' AND rank <= 30) OR (list <> 'dear_short' AND rank <= 20)
 """
+
+
+def fare_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored year of metro-clean trips: trips, mean fare, median fare per km and its change
+    from the previous year present, to judge whether a model trained on earlier years transfers."""
+    m = metro_trips(spark, tables_dir).where(F.col("year").isNotNull())
+    per_km = m.select("year", "fare_amount", (F.col("fare_amount") / F.col("distance")).alias("fpk"))
+    main = per_km.groupBy("year").agg(F.count(F.lit(1)).cast("long").alias("trips"), F.avg("fare_amount").alias("mean_fare"))
+    med = quantiles(per_km, "fpk", [0.5], ["year"]).select("year", F.col("value").alias("median_fare_per_km"))
+    out = main.join(med, "year", "left")
+    # One row per year: the change window runs on the aggregated table.
+    prev = F.lag("median_fare_per_km").over(Window.orderBy("year"))
+    return out.select("year", "trips", "mean_fare", "median_fare_per_km", (F.col("median_fare_per_km") - prev).alias("change"))
+
+
+FARE_DRIFT_BY_YEAR_SQL = f"""
+WITH {METRO_CTE_SQL},
+y AS (SELECT year, count(*)::BIGINT AS trips, avg(fare_amount) AS mean_fare,
+             quantile_cont(fare_amount / distance, 0.5) AS median_fare_per_km
+      FROM metro WHERE year IS NOT NULL GROUP BY year)
+SELECT year, trips, mean_fare, median_fare_per_km,
+       median_fare_per_km - lag(median_fare_per_km) OVER (ORDER BY year) AS change
+FROM y
+"""

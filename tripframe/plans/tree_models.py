@@ -27,7 +27,7 @@ from tripframe.operators.ranking import global_index
 from tripframe.operators.sampling import hash_fold, hash_unit
 from tripframe.operators.stages import AIRPORT_FEATURES, CATEGORY_FEATURES, TripFeatures
 from tripframe.plans.common import test_trips, training_trips
-from tripframe.session import work_path
+from tripframe.session import shared_root, work_path
 
 _FITTED: dict[tuple, PipelineModel] = {}
 
@@ -250,8 +250,15 @@ DEFAULT_MODEL = dict(maxIter=364, stepSize=0.0837, maxDepth=7, minInstancesPerNo
 
 
 def default_model_path(spark: SparkSession, tables_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "fare_model", digest, unique=False)
+    """Where the default model of a trip table lives: keyed by the table's path, size and time, so a
+    changed table gets a new model and an unchanged one is trained once across jobs."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/trip_records.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    stamp = f"{path.toString()}|{summary.getLength()}|{summary.getFileCount()}|{fs.getFileStatus(path).getModificationTime()}"
+    digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tripframe-models/fare_model-{digest}"
 
 
 def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
