@@ -26,8 +26,15 @@ def test_no_python_udf(spark, sf0001, query):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def _formatted(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_metro_filter_pushed_and_columns_pruned(spark, sf0001):
-    plan = _plan(explore.hourly_fare_demand(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(dropoff_longitude)" in plan
-    assert "GreaterThan(fare_amount,0.0)" in plan
+    plan = _formatted(explore.hourly_fare_demand(spark, sf0001))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed
+    for cond in ["IsNotNull(dropoff_longitude)", "GreaterThan(fare_amount,0.0)", "GreaterThanOrEqual(passenger_count,1)",
+                 "GreaterThan(distance,0.0)", "GreaterThanOrEqual(pickup_latitude,"]:
+        assert any(cond in line for line in pushed), cond
     assert "user_name" not in plan and "driver_name" not in plan

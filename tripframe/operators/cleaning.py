@@ -36,9 +36,13 @@ def not_missing(*cols: str) -> Column:
 
 
 def rule_range(c: str, lo: float | None = None, hi: float | None = None, closed: str = "both") -> Column:
-    """lo < or <= x < or <= hi (``closed`` is both, left, right or neither); null or NaN fails."""
-    x = _num(c)
-    cond = x.isNotNull()
+    """lo < or <= x < or <= hi (``closed`` is both, left, right or neither); null or NaN fails.
+
+    Written as plain comparisons on the stored column plus a separate NaN test, so that inside a
+    filter the comparisons reach the Parquet scan and skip row groups.
+    """
+    x = F.col(c)
+    cond = x.isNotNull() & ~F.isnan(x)
     if lo is not None:
         cond = cond & ((x >= lo) if closed in ("both", "left") else (x > lo))
     if hi is not None:
@@ -61,10 +65,10 @@ def rule_box(box: str, ends=("pickup", "dropoff"), unit: str = "radians") -> Col
 def rule_hemisphere() -> Column:
     """Both longitudes < 0 and both latitudes > 0; zero, null and NaN fail."""
     return (
-        (_num("pickup_longitude") < 0)
-        & (_num("dropoff_longitude") < 0)
-        & (_num("pickup_latitude") > 0)
-        & (_num("dropoff_latitude") > 0)
+        rule_range("pickup_longitude", None, 0.0, "neither")
+        & rule_range("dropoff_longitude", None, 0.0, "neither")
+        & rule_range("pickup_latitude", 0.0, None, "neither")
+        & rule_range("dropoff_latitude", 0.0, None, "neither")
     )
 
 
@@ -152,15 +156,19 @@ def not_missing_any(columns: list[str]) -> Column:
 
 
 def profile_predicate(df: DataFrame, profile: str | list[Step]) -> Column:
-    """The conjunction of a profile's row rules (null counts as failure)."""
-    cond = F.lit(True)
+    """The conjunction of a profile's row rules, for use in a filter (a null rule drops the row).
+
+    The rules are left unwrapped so the optimizer can split the conjunction and push every plain
+    comparison on a stored column into the scan.
+    """
+    cond = None
     cols = list(df.columns)
     for step in profile_steps(profile):
         rule = _rule_or_all_present(step, cols)
         if rule is not None:
-            cond = cond & F.coalesce(rule, F.lit(False))
+            cond = rule if cond is None else cond & rule
         cols = [c for c in cols if c not in step.drops]
-    return cond
+    return cond if cond is not None else F.lit(True)
 
 
 def clean_trips(df: DataFrame, profile: str | list[Step] = "metro") -> DataFrame:
