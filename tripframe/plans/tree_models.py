@@ -220,7 +220,7 @@ LEADERBOARD = [
     ("linear", "linear", {}),
     ("decision_tree", "decision_tree", TREE),
     ("random_forest", "random_forest", FOREST),
-    ("boosting", "gbt", dict(maxIter=60, maxDepth=5, stepSize=0.15, maxBins=255)),
+    ("boosting", "gbt", dict(maxIter=40, maxDepth=5, stepSize=0.2, maxBins=255)),
 ]
 
 
