@@ -74,3 +74,16 @@ def test_normalize_labels_idempotent_and_case_free(spark, sf001):
     assert "sunny" in labels and all(x is None or x == x.lower().strip() for x in labels)
     raw = duck(sf001, "SELECT count(*) AS n FROM trip_records")["n"][0]
     assert out.count() == raw
+
+
+@pytest.mark.parametrize("profile", ["metro", "sedan", "sedan_open", "sedan_train", "coarse", "hemisphere", "capped", "minimal"])
+def test_profile_funnel_matches_filter(spark, odd, profile):
+    from tripframe.operators import cleaning as ops
+    from tripframe.plans.common import trips
+
+    raw = trips(spark, odd)
+    funnel = ops.cleaning_audit(raw, profile).orderBy("step").collect()
+    assert funnel[0]["rows_left"] == raw.count()
+    assert all(a["rows_left"] >= b["rows_left"] for a, b in zip(funnel, funnel[1:]))
+    assert all(r["rows_removed"] == a["rows_left"] - r["rows_left"] for a, r in zip(funnel, funnel[1:]))
+    assert funnel[-1]["rows_left"] == ops.clean_trips(raw, profile).count()

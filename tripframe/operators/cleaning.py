@@ -123,12 +123,46 @@ def _hemisphere() -> list[Step]:
     ]
 
 
+def _sedan_train() -> list[Step]:
+    recomputed = geo.haversine(
+        F.col("pickup_latitude"), F.col("pickup_longitude"), F.col("dropoff_latitude"), F.col("dropoff_longitude")
+    )
+    return [
+        Step("identifiers", "drop identifier and personal-data columns", None, IDENTIFIER_COLUMNS),
+        Step("nulls", "no missing value", None),
+        Step("fare", "fare_amount 2.5-150", rule_range("fare_amount", 2.5, 150)),
+        Step("box", "both ends in the city box", rule_box("city")),
+        Step("passengers", "passenger_count 1-4", rule_range("passenger_count", 1, 4)),
+        Step("distance", "recomputed great-circle distance > 0", recomputed > 0),
+    ]
+
+
+def _capped() -> list[Step]:
+    """Filters of the capped profile; the 100 km distance cap itself is ``cap_values``."""
+    return [
+        Step("nulls", "no missing value", None),
+        Step("fare", "fare_amount in (0, 200]", rule_range("fare_amount", 0, 200, "right")),
+        Step("passengers", "passenger_count > 0", rule_range("passenger_count", 0, None, "neither")),
+    ]
+
+
+def _minimal() -> list[Step]:
+    """Filters of the minimal profile; de-duplication by key is ``dedup_by_key``."""
+    return [
+        Step("nulls", "no missing value", None),
+        Step("fare", "fare_amount >= 0", rule_range("fare_amount", 0, None, "left")),
+    ]
+
+
 PROFILES = {
     "metro": _metro,
     "sedan": _sedan,
     "sedan_open": lambda: _sedan(open_fare=True),
+    "sedan_train": _sedan_train,
     "coarse": _coarse,
     "hemisphere": _hemisphere,
+    "capped": _capped,
+    "minimal": _minimal,
 }
 
 
