@@ -80,3 +80,16 @@ def test_missing_feature_inputs_named(spark, sf001):
 
     with pytest.raises(ValueError, match="weather"):
         TripFeatures().transform(trips(spark, sf001).drop("weather"))
+
+
+@pytest.mark.parametrize("name,width", [("airport", 19), ("flags", 23), ("cyclic", 16), ("dropoff", 18)])
+def test_feature_sets(spark, sf0001, name, width):
+    from tripframe.operators.models import fit_fare_model, regressor
+    from tripframe.operators.stages import TripFeatures
+    from tripframe.plans.common import test_trips, training_trips, trips
+
+    out = TripFeatures(keepColumns=["row_id"], featureSet=name).transform(trips(spark, sf0001))
+    assert len(out.columns) == width + 1
+    model = fit_fare_model(training_trips(spark, sf0001), regressor("linear"), log_target=True, feature_set=name)
+    scored = model.transform(test_trips(spark, sf0001)).where("prediction IS NOT NULL")
+    assert scored.count() > 0

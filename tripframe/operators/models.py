@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripframe.operators.stages import (
     CATEGORY_FEATURES,
-    NUMERIC_AIRPORT_FEATURES,
+    FEATURE_SETS,
     DropFirstOneHot,
     Expm1Prediction,
     FeatureAssembler,
@@ -60,9 +60,10 @@ def fare_pipeline(model, log_target: bool = True, feature_set: str = "airport")
     """Feature stage (airport set) or stored columns, encoders, median imputation, assembly, model."""
     pred = "log_prediction" if log_target else "prediction"
     model = model.copy({model.predictionCol: pred})
-    if feature_set == "airport":
-        numeric = list(NUMERIC_AIRPORT_FEATURES)
-        stages = [TripFeatures()]
+    if feature_set in FEATURE_SETS:
+        names = list(FEATURE_SETS[feature_set]())
+        numeric = [c for c in names if c not in CATEGORY_FEATURES]
+        stages = [TripFeatures(featureSet=feature_set)]
     elif feature_set == "stored":
         numeric = list(STORED_NUMERIC)
         stages = []

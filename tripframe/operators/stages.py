@@ -65,6 +65,90 @@ def airport_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Col
     return out
 
 
+def _coords_rad(coordinate_unit: str) -> tuple[F.Column, F.Column, F.Column, F.Column]:
+    def coord(c: str) -> F.Column:
+        x = F.when(~F.isnan(c), F.col(c))
+        return F.radians(x) if coordinate_unit == "degrees" else x
+
+    return coord("pickup_latitude"), coord("pickup_longitude"), coord("dropoff_latitude"), coord("dropoff_longitude")
+
+
+def flags_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
+    """The 23-column ``flags`` set: pickup-only landmarks, month cycle from 1, long rush, late night."""
+    from tripframe.functions.temporal import is_night, is_rush
+
+    plat, plon, dlat, dlon = _coords_rad(coordinate_unit)
+    out: dict[str, F.Column] = {"car_condition": F.col("car_condition"), "traffic_condition": F.col("traffic_condition")}
+    out.update({"pickup_longitude": plon, "pickup_latitude": plat, "dropoff_longitude": dlon, "dropoff_latitude": dlat})
+    out["passenger_count"] = F.col("passenger_count").cast("double")
+    out["year"] = F.col("year").cast("double")
+    for name in ("jfk", "lga", "nyc"):
+        out[f"{name}_dist"] = geo.landmark_distance(plat, plon, geo.LANDMARKS_FITTED[name])
+    out["distance"] = geo.haversine(plat, plon, dlat, dlon)
+    out["bearing"] = geo.trip_bearing(plat, plon, dlat, dlon, "stored")
+    for col, period, offset in (("hour", 24, 0), ("weekday", 7, 0), ("month", 12, 1)):
+        sn, cs = cyclical(F.col(col), period, offset)
+        out[f"{col}_sin"], out[f"{col}_cos"] = sn, cs
+    out["rush_hour"] = is_rush(F.col("hour"), "long")
+    out["is_weekend"] = is_weekend(F.col("weekday"))
+    out["is_night"] = is_night(F.col("hour"), "late")
+    out["weather"] = F.col("weather")
+    return out
+
+
+def cyclic_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
+    """The 16-column ``cyclic`` set: four cycles (hour, weekday, month from 0, bearing), capped distance."""
+    import math
+
+    plat, plon, dlat, dlon = _coords_rad(coordinate_unit)
+    out: dict[str, F.Column] = {"passenger_count": F.col("passenger_count").cast("double"), "year": F.col("year").cast("double")}
+    out["nyc_dist"] = geo.landmark_distance(plat, plon, geo.LANDMARKS_FITTED["nyc"]) + geo.landmark_distance(dlat, dlon, geo.LANDMARKS_FITTED["nyc"])
+    d = geo.haversine(plat, plon, dlat, dlon)
+    out["distance"] = F.when(d > 100.0, F.lit(100.0)).otherwise(d)
+    for col, period in (("hour", 24), ("weekday", 7), ("month", 12)):
+        sn, cs = cyclical(F.col(col), period)
+        out[f"{col}_sin"], out[f"{col}_cos"] = sn, cs
+    b = geo.trip_bearing(plat, plon, dlat, dlon, "stored")
+    out["bearing_sin"], out["bearing_cos"] = cyclical(b, 2 * math.pi)
+    out["is_weekend"] = is_weekend(F.col("weekday"))
+    out.update({c: F.col(c) for c in CATEGORY_FEATURES})
+    return out
+
+
+def dropoff_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
+    """The 18-column ``dropoff`` set: landmark sums, dropoff-to-airport km, coordinates in degrees,
+    weekend night; no categories."""
+    from tripframe.functions.temporal import is_weekend_night
+
+    plat, plon, dlat, dlon = _coords_rad(coordinate_unit)
+    out: dict[str, F.Column] = {"distance": geo.haversine(plat, plon, dlat, dlon)}
+    for name in ("jfk", "ewr", "lga", "sol"):
+        p = geo.LANDMARKS_FITTED[name]
+        out[f"{name}_dist"] = geo.landmark_distance(plat, plon, p) + geo.landmark_distance(dlat, dlon, p)
+    for name in ("jfk", "lga", "ewr"):
+        out[f"drop_{name}_dist"] = geo.landmark_distance(dlat, dlon, geo.LANDMARKS_FITTED[name])
+    out.update(
+        {
+            "pickup_longitude": F.degrees(plon), "pickup_latitude": F.degrees(plat),
+            "dropoff_longitude": F.degrees(dlon), "dropoff_latitude": F.degrees(dlat),
+        }
+    )
+    out["year"] = F.col("year").cast("double")
+    out["hour_sin"], out["hour_cos"] = cyclical(F.col("hour"), 24)
+    out["weekday"] = F.col("weekday").cast("double")
+    out["month"] = F.col("month").cast("double")
+    out["is_weekend_night"] = is_weekend_night(F.col("weekday"), F.col("hour"))
+    return out
+
+
+FEATURE_SETS = {
+    "airport": airport_feature_columns,
+    "flags": flags_feature_columns,
+    "cyclic": cyclic_feature_columns,
+    "dropoff": dropoff_feature_columns,
+}
+
+
 class TripFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Raw trip columns to the ordered airport feature table, in one projection.
 
@@ -74,18 +158,19 @@ class TripFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     keepColumns = Param(Params._dummy(), "keepColumns", "input columns kept before the features", TypeConverters.toListString)
     coordinateUnit = Param(Params._dummy(), "coordinateUnit", "radians or degrees", TypeConverters.toString)
+    featureSet = Param(Params._dummy(), "featureSet", "airport, flags, cyclic or dropoff", TypeConverters.toString)
 
-    def __init__(self, keepColumns: list[str] | None = None, coordinateUnit: str = "radians"):
+    def __init__(self, keepColumns: list[str] | None = None, coordinateUnit: str = "radians", featureSet: str = "airport"):
         super().__init__()
-        self._setDefault(keepColumns=[], coordinateUnit="radians")
-        self._set(keepColumns=keepColumns or [], coordinateUnit=coordinateUnit)
+        self._setDefault(keepColumns=[], coordinateUnit="radians", featureSet="airport")
+        self._set(keepColumns=keepColumns or [], coordinateUnit=coordinateUnit, featureSet=featureSet)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         enforce_columns(df, TRIP_FEATURE_INPUTS)
-        keep = self.getOrDefault(self.keepColumns) or [c for c in df.columns if c not in AIRPORT_FEATURES]
+        feats = FEATURE_SETS[self.getOrDefault(self.featureSet)](self.getOrDefault(self.coordinateUnit))
+        keep = self.getOrDefault(self.keepColumns) or [c for c in df.columns if c not in feats]
         enforce_columns(df, keep)
-        feats = airport_feature_columns(self.getOrDefault(self.coordinateUnit))
-        return df.select(*[F.col(c) for c in keep], *[feats[c].alias(c) for c in AIRPORT_FEATURES])
+        return df.select(*[F.col(c) for c in keep], *[v.alias(k) for k, v in feats.items()])
 
 
 class DropFirstOneHotModel(Model, DefaultParamsReadable, DefaultParamsWritable):
