@@ -205,19 +205,30 @@ def right_closed_bins(x: Column, edges: Sequence[float]) -> tuple[Column, Column
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str], upper: bool = True) -> DataFrame:
-    """Pearson r and pairwise-complete n for every pair (column_a before column_b), one aggregate."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]] if upper else [(a, b) for a in cols for b in cols if a != b]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [pair_count(a, b).cast("long").alias(f"n{i}"), safe_corr(a, b).alias(f"r{i}")]
-    row = df.agg(*aggs)
+    """Pearson r and pairwise-complete n for every pair (column_a before column_b).
+
+    Each row is stacked into one (pair, x, y) record per pair with both values present and the
+    records are reduced per pair: a narrow aggregate (four moments per pair, partially combined
+    per task) rather than one very wide row of hundreds of aggregates. ``ia``/``ib`` are the
+    columns' positions in ``cols``.
+    """
+    pairs = [(i, j) for i in range(len(cols)) for j in range(len(cols)) if (j > i if upper else j != i)]
     arr = F.array(
         *[
-            F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r"))
-            for i, (a, b) in enumerate(pairs)
+            F.struct(
+                F.lit(i).alias("ia"), F.lit(j).alias("ib"),
+                F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"),
+            )
+            for i, j in pairs
         ]
     )
-    return row.select(F.inline(arr))
+    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("ia", "ib").agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("x", "y").alias("r"))
+    # Every pair appears, with n = 0 and a null r when no row has both values.
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(i, j, cols[i], cols[j]) for i, j in pairs], "ia int, ib int, column_a string, column_b string")
+    out = grid.join(F.broadcast(agg), ["ia", "ib"], "left")
+    return out.select("column_a", "column_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r", "ia", "ib")
 
 
 def target_correlation(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:

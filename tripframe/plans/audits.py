@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripframe.functions import geo
 from tripframe.functions.stats import safe_corr
 from tripframe.plans.common import trips
+from tripframe.session import spread
 from tripframe.sources.trips import nan_to_null
 
 COORDS = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
@@ -110,46 +111,73 @@ def landmark_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 GRID_CENTRES = {"jfk_dist": (40.64, -73.78), "lga_dist": (40.78, -73.87), "nyc_dist": (40.71, -74.01)}
 
 
+def _grid_partial_sums(centres: list[tuple[float, float]], radius_deg: float, steps: int, chunk: int = 256):
+    """Per partition: the sum of |stored - two-ended km| and the row count for every grid point.
+
+    A dense numeric kernel (rows × steps² candidates) evaluated with NumPy on row chunks inside
+    each task; only steps² partial sums per landmark leave the task.
+    """
+    import numpy as np
+    import pandas as pd
+
+    step = 2 * radius_deg / (steps - 1)
+    idx = np.arange(steps)
+    lat_grid = {k: np.radians(c[0] - radius_deg + idx * step) for k, c in enumerate(centres)}
+    lon_grid = {k: np.radians(c[1] - radius_deg + idx * step) for k, c in enumerate(centres)}
+    two_r = 2.0 * geo.EARTH_RADIUS_KM
+
+    def km(lat, lon, glat, glon):
+        a = np.sin((glat[None, :, None] - lat[:, None, None]) / 2.0) ** 2 + np.cos(lat)[:, None, None] * np.cos(glat)[None, :, None] * (
+            np.sin((glon[None, None, :] - lon[:, None, None]) / 2.0) ** 2
+        )
+        return two_r * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+    def run(batches):
+        sums = {k: np.zeros((steps, steps)) for k in lat_grid}
+        counts = {k: 0 for k in lat_grid}
+        for pdf in batches:
+            pdf = pdf.dropna()
+            for k, grp in pdf.groupby("_k"):
+                v = grp.to_numpy(dtype=float)
+                for lo in range(0, len(v), chunk):
+                    part = v[lo : lo + chunk]
+                    stored, plat, plon, dlat, dlon = (part[:, i] for i in range(1, 6))
+                    both = km(plat, plon, lat_grid[k], lon_grid[k]) + km(dlat, dlon, lat_grid[k], lon_grid[k])
+                    sums[k] += np.abs(stored[:, None, None] - both).sum(axis=0)
+                    counts[k] += len(part)
+        ii, jj = np.meshgrid(idx, idx, indexing="ij")
+        for k in lat_grid:
+            if counts[k]:
+                yield pd.DataFrame({"_k": k, "_i": ii.ravel(), "_j": jj.ravel(), "_s": sums[k].ravel(), "_n": counts[k]})
+
+    return run
+
+
 def landmark_grid_search(spark: SparkSession, tables_dir: str, radius_deg: float = 0.3, steps: int = 40) -> DataFrame:
     """For each landmark column, the point of a steps × steps grid around its centre with least MAE.
 
-    Rows are expanded by two nested generators (grid latitude, then longitude) and reduced by a
-    partial average per (column, grid point): each task holds only its rows and the grid tallies.
-    Ties go to the first point in latitude-then-longitude order.
+    Each task evaluates every grid point on its rows with a vectorised kernel and emits one partial
+    sum per point; Spark adds the partial sums per point, and the smallest mean wins (ties go to the
+    first point in latitude-then-longitude order).
     """
     df = _clean(trips(spark, tables_dir), [*COORDS, *GRID_CENTRES])
     step = 2 * radius_deg / (steps - 1)
     cols = list(GRID_CENTRES)
-    centre_lat = F.element_at(F.array(*[F.lit(GRID_CENTRES[c][0]) for c in cols]), F.col("_k") + 1)
-    centre_lon = F.element_at(F.array(*[F.lit(GRID_CENTRES[c][1]) for c in cols]), F.col("_k") + 1)
     stored = F.element_at(F.array(*[F.col(c) for c in cols]), F.col("_k") + 1)
-    base = df.select(
-        F.col("pickup_latitude").alias("_pp"), F.cos("pickup_latitude").alias("_cp"), F.col("pickup_longitude").alias("_lp"),
-        F.col("dropoff_latitude").alias("_pd"), F.cos("dropoff_latitude").alias("_cd"), F.col("dropoff_longitude").alias("_ld"),
-        *cols,
-    )
-    per_col = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("_k"))
-    per_col = per_col.select(
-        "_pp", "_cp", "_lp", "_pd", "_cd", "_ld", "_k", stored.alias("_stored"),
-        centre_lat.alias("_clat"), centre_lon.alias("_clon"),
+    per_col = df.select(*COORDS, *cols, F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("_k"))
+    rows = per_col.select(
+        F.col("_k").cast("long").alias("_k"), stored.alias("_stored"),
+        "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude",
     ).where(F.col("_stored").isNotNull())
-    grid_i = per_col.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_i"))
-    glat = F.radians(F.col("_clat") - F.lit(radius_deg) + F.col("_i") * F.lit(step))
-    grid_i = grid_i.select("*", glat.alias("_g"), F.cos(glat).alias("_cg"))
-    grid = grid_i.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_j"))
-    glon = F.radians(F.col("_clon") - F.lit(radius_deg) + F.col("_j") * F.lit(step))
-
-    def km(lat1: F.Column, cos1: F.Column, lon1: F.Column) -> F.Column:
-        # Haversine with the row's and the grid latitude's cosines computed once per level.
-        a = F.pow(F.sin((F.col("_g") - lat1) / 2.0), 2) + cos1 * F.col("_cg") * F.pow(F.sin((glon - lon1) / 2.0), 2)
-        return F.lit(2.0 * geo.EARTH_RADIUS_KM) * F.asin(F.sqrt(geo.clip01(a)))
-
-    both = km(F.col("_pp"), F.col("_cp"), F.col("_lp")) + km(F.col("_pd"), F.col("_cd"), F.col("_ld"))
-    maes = grid.where(both.isNotNull()).groupBy("_k", "_i", "_j").agg(F.avg(F.abs(F.col("_stored") - both)).alias("mae"))
+    partial = spread(rows).mapInPandas(
+        _grid_partial_sums([GRID_CENTRES[c] for c in cols], radius_deg, steps),
+        "_k long, _i long, _j long, _s double, _n long",
+    )
+    maes = partial.groupBy("_k", "_i", "_j").agg((F.sum("_s") / F.sum("_n")).alias("mae"))
     best = maes.groupBy("_k").agg(F.min_by(F.struct("_i", "_j", "mae"), F.struct("mae", "_i", "_j")).alias("b"))
-    names = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("_k") + 1)
-    clat = F.element_at(F.array(*[F.lit(GRID_CENTRES[c][0]) for c in cols]), F.col("_k") + 1)
-    clon = F.element_at(F.array(*[F.lit(GRID_CENTRES[c][1]) for c in cols]), F.col("_k") + 1)
+    names = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("_k").cast("int") + 1)
+    clat = F.element_at(F.array(*[F.lit(GRID_CENTRES[c][0]) for c in cols]), F.col("_k").cast("int") + 1)
+    clon = F.element_at(F.array(*[F.lit(GRID_CENTRES[c][1]) for c in cols]), F.col("_k").cast("int") + 1)
     return best.select(
         names.alias("column_name"),
         (clat - F.lit(radius_deg) + F.col("b._i") * F.lit(step)).alias("best_lat"),

@@ -369,7 +369,7 @@ CORRELATION_COLUMNS = [
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r and pairwise-complete n for every pair of numeric trip columns, in one aggregate."""
-    return ex.correlation_pairs(metro_trips(spark, tables_dir), CORRELATION_COLUMNS)
+    return ex.correlation_pairs(metro_trips(spark, tables_dir), CORRELATION_COLUMNS).select("column_a", "column_b", "n", "r")
 
 
 def corr_sql(a: str, b: str) -> str:

@@ -285,15 +285,9 @@ VARIANCE_FILTER_SQL = f"WITH {METRO_CTE_SQL}\n" + "\nUNION ALL\n".join(
 
 
 def _pairs_table(df: DataFrame, cols: list[str]) -> DataFrame:
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    row = df.agg(*[safe_corr(cols[i], cols[j]).alias(f"r{i}_{j}") for i, j in pairs])
-    arr = F.array(
-        *[
-            F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), F.lit(i).alias("ia"), F.lit(j).alias("ib"), F.col(f"r{i}_{j}").alias("r"))
-            for i, j in pairs
-        ]
-    )
-    return row.select(F.inline(arr))
+    from tripframe.operators.explore import correlation_pairs
+
+    return correlation_pairs(df, cols).select("column_a", "column_b", "ia", "ib", "r")
 
 
 def correlated_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -27,17 +27,11 @@ from tripframe.operators.ranking import global_index
 from tripframe.operators.sampling import hash_fold, hash_unit
 from tripframe.operators.stages import AIRPORT_FEATURES, CATEGORY_FEATURES, TripFeatures
 from tripframe.plans.common import test_trips, training_trips
-from tripframe.session import shared_root, work_path
+from tripframe.session import shared_root, spread, work_path
 
 _FITTED: dict[tuple, PipelineModel] = {}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give iterative learners at least one partition per core (never fewer than the input has)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(training_trips(spark, tables_dir))
 

@@ -71,3 +71,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for CPU-heavy stages (never fewer than the input has).
+
+    Large inputs already have more partitions than cores and pass through untouched; a small input
+    read as a few row groups is spread so every core takes part.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
