@@ -59,3 +59,31 @@ def test_assemble_timestamp(rows):
     out = {r.row_id: r for r in b.assemble_timestamp(rows).collect()}
     assert out[1].pickup_minute == "2014-06-15 18:00"
     assert out[2].pickup_ts is None and out[3].pickup_ts is None
+
+
+@pytest.mark.parametrize("method", ["standard", "minmax", "robust"])
+def test_column_scaler(spark, tmp_path, method):
+    import numpy as np
+    from pyspark.ml import PipelineModel
+    from pyspark.ml import Pipeline
+
+    from tripframe.operators.stages import ColumnScaler
+
+    vals = [1.0, 2.0, 3.0, 10.0, None]
+    df = spark.createDataFrame([(v, 5.0) for v in vals], "x double, c double")
+    model = Pipeline(stages=[ColumnScaler(["x", "c"], method)]).fit(df)
+    path = str(tmp_path / "scaler")
+    model.write().overwrite().save(path)
+    out = PipelineModel.load(path).transform(df).collect()
+    x = np.array([1.0, 2.0, 3.0, 10.0])
+    if method == "standard":
+        exp = (x - x.mean()) / x.std()
+    elif method == "minmax":
+        exp = (x - x.min()) / (x.max() - x.min())
+    else:
+        q1, m, q3 = np.percentile(x, [25, 50, 75])
+        exp = (x - m) / (q3 - q1)
+    got = [r["x"] for r in out]
+    assert got[4] is None
+    assert np.allclose(got[:4], exp)
+    assert all(r["c"] == 0.0 for r in out)  # a constant column scales to 0

@@ -272,3 +272,69 @@ class Expm1Prediction(Transformer, DefaultParamsReadable, DefaultParamsWritable)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.getOrDefault(self.outputCol), F.expm1(F.col(self.getOrDefault(self.inputCol))))
+
+
+class ColumnScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Scales columns with statistics learned on training rows (JSON params, persistable)."""
+
+    method = Param(Params._dummy(), "method", "standard, minmax or robust", TypeConverters.toString)
+    statsJson = Param(Params._dummy(), "statsJson", "per column: centre and scale", TypeConverters.toString)
+
+    def __init__(self, method: str = "standard", statsJson: str = "{}"):
+        super().__init__()
+        self._setDefault(method="standard", statsJson="{}")
+        self._set(method=method, statsJson=statsJson)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        stats = json.loads(self.getOrDefault(self.statsJson))
+        out = {}
+        for c, (centre, scale) in stats.items():
+            x = F.col(c).cast("double")
+            # A constant column (zero spread) scales to 0 under every method.
+            out[c] = F.when(x.isNull(), x).otherwise((x - F.lit(centre)) / F.lit(scale)) if scale else F.when(x.isNotNull(), F.lit(0.0))
+        return df.withColumns(out)
+
+
+class ColumnScaler(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Standard ((x - mean) / population std), min-max ((x - min) / (max - min)) or robust
+    ((x - median) / IQR, a zero IQR read as 1) scaling learned on the fitting rows.
+
+    Means, spreads and extremes come from one aggregate; medians and quartiles from the exact
+    quantile operator.
+    """
+
+    inputCols = Param(Params._dummy(), "inputCols", "columns to scale", TypeConverters.toListString)
+    method = Param(Params._dummy(), "method", "standard, minmax or robust", TypeConverters.toString)
+
+    def __init__(self, inputCols: list[str] | None = None, method: str = "standard"):
+        super().__init__()
+        self._setDefault(inputCols=[], method="standard")
+        self._set(inputCols=inputCols or [], method=method)
+
+    def _fit(self, df: DataFrame) -> ColumnScalerModel:
+        cols = self.getOrDefault(self.inputCols)
+        method = self.getOrDefault(self.method)
+        stats: dict[str, tuple[float, float]] = {}
+        if method == "robust":
+            from tripframe.operators.ranking import long_values, quantile_columns
+
+            q = quantile_columns(long_values(df, cols), "value", {"q1": 0.25, "m": 0.5, "q3": 0.75}, ["column_name"]).collect()
+            for r in q:
+                iqr = r["q3"] - r["q1"]
+                stats[r["column_name"]] = (r["m"], iqr if iqr != 0 else 1.0)
+        else:
+            aggs = []
+            for c in cols:
+                x = F.col(c).cast("double")
+                aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_pop(x).alias(f"{c}__sd"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+            row = df.agg(*aggs).first()
+            for c in cols:
+                if row[f"{c}__mean"] is None:
+                    continue
+                if method == "standard":
+                    stats[c] = (row[f"{c}__mean"], row[f"{c}__sd"] or 0.0)
+                elif method == "minmax":
+                    stats[c] = (row[f"{c}__min"], (row[f"{c}__max"] - row[f"{c}__min"]) or 0.0)
+                else:
+                    raise ValueError(f"unknown method {method!r}")
+        return ColumnScalerModel(method, json.dumps(stats))
