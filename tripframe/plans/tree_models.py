@@ -27,7 +27,7 @@ from tripframe.operators.ranking import global_index
 from tripframe.operators.sampling import hash_fold, hash_unit
 from tripframe.operators.stages import AIRPORT_FEATURES, CATEGORY_FEATURES, TripFeatures
 from tripframe.plans.common import test_trips, training_trips
-from tripframe.session import shared_root, spread, work_path
+from tripframe.session import model_root, spread, work_path
 
 _FITTED: dict[tuple, PipelineModel] = {}
 
@@ -252,7 +252,7 @@ def default_model_path(spark: SparkSession, tables_dir: str) -> str:
     summary = fs.getContentSummary(path)
     stamp = f"{path.toString()}|{summary.getLength()}|{summary.getFileCount()}|{fs.getFileStatus(path).getModificationTime()}"
     digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/tripframe-models/fare_model-{digest}"
+    return f"{model_root(spark)}/fare_model-{digest}"
 
 
 def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:

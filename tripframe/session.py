@@ -38,6 +38,21 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOT[app]
 
 
+def model_root(spark: SparkSession) -> str:
+    """Folder for persisted models that later jobs reuse.
+
+    Under the shared ``spark.checkpoint.dir`` on a cluster; a local session without that setting
+    uses one stable folder in the machine's temporary area, so a model trained by one local job is
+    found by the next.
+    """
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        return f"{conf.rstrip('/')}/tripframe-models"
+    if not _is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    return os.path.join(tempfile.gettempdir(), "tripframe-models")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder; returns it."""
     sc = spark.sparkContext
