@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tests.conftest import check_against_sql, duck
 from tripframe.plans import audits as au

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.functions.stats import adjusted_skew, biased_skew, pair_count, safe_corr
+from tripframe.functions.stats import adjusted_skew, biased_skew, safe_corr
 from tripframe.operators.ranking import (
     approx_quantiles,
     global_index,
@@ -22,7 +22,6 @@ from tripframe.operators.ranking import (
     quantiles,
 )
 
-__all__ = ["safe_corr"]
 
 
 def group_stats(

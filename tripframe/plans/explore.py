@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions import geo
+from tripframe.functions.stats import safe_corr
 from tripframe.functions.temporal import is_night, season_label
 from tripframe.operators import explore as ex
 from tripframe.operators.ranking import approx_quantiles, long_values, quantile_columns, quantiles
@@ -413,7 +414,7 @@ def spearman_distance_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = m.where(F.col("distance").isNotNull() & F.col("fare_amount").isNotNull())
     ranked = ex.with_average_rank(m, "distance", "_rd")
     ranked = ex.with_average_rank(ranked, "fare_amount", "_rf")
-    return ranked.agg(F.count(F.lit(1)).cast("long").alias("n"), ex.safe_corr("_rd", "_rf").alias("rho"))
+    return ranked.agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("_rd", "_rf").alias("rho"))
 
 
 SPEARMAN_DISTANCE_FARE_SQL = f"""
