@@ -19,10 +19,6 @@ def safe_corr(a: Column | str, b: Column | str) -> Column:
     return F.when((sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
-def pair_count(a: Column | str, b: Column | str) -> Column:
-    return F.regr_count(_c(b), _c(a))
-
-
 def biased_skew(x: Column | str) -> Column:
     """g1 = m3 / m2^1.5 with population moments (Spark's ``skewness``); null when m2 = 0."""
     x = _c(x)
@@ -34,7 +30,3 @@ def adjusted_skew(x: Column | str) -> Column:
     x = _c(x)
     n = F.count(x).cast("double")
     return F.when((n >= 3) & (F.var_pop(x) > 0), F.skewness(x) * F.sqrt(n * (n - 1)) / (n - 2))
-
-
-def stddev_pop_or_null(x: Column | str) -> Column:
-    return F.stddev_pop(_c(x))
