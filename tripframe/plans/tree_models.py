@@ -52,7 +52,9 @@ def split_metrics(model: PipelineModel, spark: SparkSession, tables_dir: str) ->
 
 
 TREE = dict(maxDepth=12, minInstancesPerNode=5)
-FOREST = dict(numTrees=50, maxDepth=10, featureSubsetStrategy="all", bootstrap=True, seed=42, cacheNodeIds=True, maxMemoryInMB=1024)
+FOREST = dict(
+    numTrees=50, maxDepth=10, featureSubsetStrategy="all", bootstrap=True, seed=42, maxBins=32, cacheNodeIds=True, maxMemoryInMB=2048
+)
 
 
 def fit_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
