@@ -10,6 +10,7 @@ from tripframe.operators import basics as b
 
 @pytest.fixture(scope="module")
 def rows(spark):
+    # Made-up rows for the test, with a missing value, a NaN, an impossible date and odd labels.
     data = [
         (1, 2.0, "Good", 2014, 6, 15, 18),
         (2, float("nan"), " good ", 2015, 2, 29, 1),  # Feb 29 2015 does not exist

@@ -18,6 +18,7 @@ def _reference(values, p):
 @pytest.mark.parametrize("target", [1_000_000, 50, 7])
 def test_exact_quantiles_many_buckets(spark, monkeypatch, target):
     monkeypatch.setattr(ranking, "TARGET_BUCKET_ROWS", target)
+    # Made-up values for the test: three groups, one dominated by a single value, plus null and NaN rows.
     rng = np.random.default_rng(1)
     rows = []
     for g in range(3):
