@@ -93,3 +93,38 @@ def test_feature_sets(spark, sf0001, name, width):
     model = fit_fare_model(training_trips(spark, sf0001), regressor("linear"), log_target=True, feature_set=name)
     scored = model.transform(test_trips(spark, sf0001)).where("prediction IS NOT NULL")
     assert scored.count() > 0
+
+
+def test_contiguous_folds(spark, sf0001):
+    from tripframe.operators.sampling import balanced_folds
+    from tripframe.plans.common import metro_trips
+
+    df = metro_trips(spark, sf0001).select("row_id")
+    out = balanced_folds(df, "row_id", 3, 0, shuffle=False).collect()
+    sizes = {}
+    for r in out:
+        sizes[r["fold"]] = sizes.get(r["fold"], 0) + 1
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    bounds = {f: (min(r["row_id"] for r in out if r["fold"] == f), max(r["row_id"] for r in out if r["fold"] == f)) for f in sizes}
+    assert bounds[0][1] <= bounds[1][0] and bounds[1][1] <= bounds[2][0]
+
+
+def test_read_trips_csv(spark, tmp_path):
+    from tripframe.sources.trips import TRIP_COLUMNS, ingest_trips, read_trips_csv
+
+    # A made-up export with the original capitalised headers, a reordered layout, an extra
+    # column, an empty cell and text in a numeric cell.
+    header = "key,Driver Name,fare_amount,pickup_datetime,passenger_count,Weather,extra,row_id"
+    lines = [
+        header,
+        "2014-06-15 18:30:00.1,Ann ,12.5,2014-06-15 18:30:00 UTC,2,sunny,x,1",
+        "2014-06-15 18:31:00.2,,abc,2014-06-15 18:31:00 UTC,,Cloudy ,y,2",
+    ]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(lines) + "\n")
+    raw = read_trips_csv(spark, str(path))
+    assert raw.columns == TRIP_COLUMNS
+    rows = {r["row_id"]: r for r in ingest_trips(raw).collect()}
+    assert rows[1]["fare_amount"] == 12.5 and rows[1]["driver_name"] == "Ann " and rows[1]["weather"] == "sunny"
+    assert rows[2]["fare_amount"] is None and rows[2]["passenger_count"] is None and rows[2]["driver_name"] is None
+    assert rows[1]["pickup_ts"].hour == 18 and rows[2]["pickup_latitude"] is None
