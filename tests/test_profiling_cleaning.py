@@ -87,3 +87,10 @@ def test_profile_funnel_matches_filter(spark, odd, profile):
     assert all(a["rows_left"] >= b["rows_left"] for a, b in zip(funnel, funnel[1:]))
     assert all(r["rows_removed"] == a["rows_left"] - r["rows_left"] for a, r in zip(funnel, funnel[1:]))
     assert funnel[-1]["rows_left"] == ops.clean_trips(raw, profile).count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_null_correlation_and_labels_match_sql(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    check_against_sql(spark, d, pr.null_correlation, pr.NULL_CORRELATION_SQL)
+    check_against_sql(spark, d, cl.normalize_labels, cl.NORMALIZE_LABELS_SQL)

@@ -383,3 +383,18 @@ DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
     f"((SELECT count(*) FROM trip_records) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM trip_records)))::BIGINT AS surplus"
     for name, cols in DUPLICATE_KEY_SETS.items()
 )
+
+
+_WS_SQL = r"[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]"
+
+
+def _normalize_sql(c: str) -> str:
+    trimmed = f"regexp_replace({c}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+    return f"nullif(lower(regexp_replace({trimmed}, '{_WS_SQL}+', ' ', 'g')), '')"
+
+
+NORMALIZE_LABELS_SQL = (
+    "SELECT row_id, "
+    + ", ".join(f"{_normalize_sql(c)} AS {c}" for c in ["car_condition", "weather", "traffic_condition"])
+    + " FROM trip_records"
+)

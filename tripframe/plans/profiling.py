@@ -254,3 +254,22 @@ ROWS_WITH_NULLS_SQL = (
     + " + ".join(f"{_missing_sql(f)}::INTEGER" for f in TRIP_SCHEMA.fields)
     + ")::INTEGER AS null_count FROM trip_records) WHERE null_count > 0"
 )
+
+
+_PAIRS = [(i, j) for i in range(len(TRIP_SCHEMA.fields)) for j in range(i + 1, len(TRIP_SCHEMA.fields))]
+
+NULL_CORRELATION_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(f"{_missing_sql(f)}::DOUBLE AS m{i}" for i, f in enumerate(TRIP_SCHEMA.fields))
+    + " FROM trip_records),\nhas AS (SELECT "
+    + ", ".join(f"sum(m{i}) > 0 AS h{i}" for i in range(len(TRIP_SCHEMA.fields)))
+    + " FROM m),\np AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{TRIP_SCHEMA.fields[i].name}' AS column_a, '{TRIP_SCHEMA.fields[j].name}' AS column_b, "
+        f"CASE WHEN regr_sxx(m{j}, m{i}) > 0 AND regr_syy(m{j}, m{i}) > 0 "
+        f"THEN regr_sxy(m{j}, m{i}) / sqrt(regr_sxx(m{j}, m{i}) * regr_syy(m{j}, m{i})) END AS r, "
+        f"count(*) FILTER (WHERE m{i} <> m{j})::BIGINT AS disagree, (SELECT h{i} AND h{j} FROM has) AS keep FROM m"
+        for i, j in _PAIRS
+    )
+    + "\n)\nSELECT column_a, column_b, r, disagree FROM p WHERE keep"
+)
