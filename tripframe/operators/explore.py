@@ -158,8 +158,8 @@ def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5, method: str = "e
     q = quantile_columns(base, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by], method)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("_lo", F.col("q1") - k * F.col("iqr")).withColumn("_hi", F.col("q3") + k * F.col("iqr"))
-    # One row per group: broadcast the fences back to the rows.
-    joined = base.join(F.broadcast(q.select(by, "_lo", "_hi")), by)
+    # One row per group; adaptive execution broadcasts it when its measured size allows.
+    joined = base.join(q.select(by, "_lo", "_hi"), by)
     whisk = joined.groupBy(by).agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
@@ -186,7 +186,7 @@ def density_curve(
     h0 = F.lit(0.9) * F.least(F.col("_s"), (F.col("_q3") - F.col("_q1")) / 1.34) * scale
     bw = bw.select(by, F.when(h0 > 0, h0).otherwise(F.col("_s") * scale).alias("bandwidth"))
     grid_arr = F.array(*[F.lit(float(x)) for x in grid])
-    joined = base.join(F.broadcast(bw), by).select(by, "_v", "bandwidth", F.explode(grid_arr).alias("x"))
+    joined = base.join(bw, by).select(by, "_v", "bandwidth", F.explode(grid_arr).alias("x"))
     z = (F.col("x") - F.col("_v")) / F.col("bandwidth")
     kern = F.exp(-z * z / 2.0) / (F.col("bandwidth") * F.lit(math.sqrt(2.0 * math.pi)))
     return joined.groupBy(by, "x").agg(F.first("bandwidth").alias("bandwidth"), F.avg(kern).alias("density"))
