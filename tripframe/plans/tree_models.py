@@ -197,17 +197,17 @@ def grid_search_forest(spark: SparkSession, tables_dir: str, fraction: float = 0
     """
     train = _train(spark, tables_dir)
     sample = train.where(hash_unit("row_id", seed) < fraction).withColumn("_fold", hash_fold("row_id", seed + 1, 5))
-    rf = regressor("random_forest", featureSubsetStrategy="all", seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
+    rf = regressor("random_forest", featureSubsetStrategy="all", seed=seed, maxBins=32, cacheNodeIds=True, maxMemoryInMB=2048)
     combos = [(t, d, s) for t in GRID_TREES for d in GRID_DEPTHS for s in GRID_MIN_SPLIT]
     grid = [
         {rf.numTrees: t, rf.maxDepth: d if d is not None else 30, rf.minInstancesPerNode: max(1, s // 2)} for t, d, s in combos
     ]
-    scores = _cv(sample, rf, grid, "r2", "_fold", log_target=False, folds=5)
+    scores = _cv(sample, rf, grid, "r2", "_fold", log_target=False, folds=5, parallelism=len(grid))
     order = sorted(range(len(combos)), key=lambda i: (-scores[i], combos[i][0], combos[i][1] if combos[i][1] is not None else 10**9, combos[i][2]))
     rank = {i: r + 1 for r, i in enumerate(order)}
     best = combos[order[0]]
     fit_fare_model(train, regressor("random_forest", numTrees=best[0], maxDepth=best[1] or 30, minInstancesPerNode=max(1, best[2] // 2),
-                                    featureSubsetStrategy="all", seed=seed, cacheNodeIds=True, maxMemoryInMB=1024), log_target=False)
+                                    featureSubsetStrategy="all", seed=seed, maxBins=32, cacheNodeIds=True, maxMemoryInMB=2048), log_target=False)
     rows = [(t, d, s, float(scores[i]), rank[i], rank[i] == 1) for i, (t, d, s) in enumerate(combos)]
     return spark.createDataFrame(rows, "n_trees int, max_depth int, min_split int, mean_r2 double, rank int, best boolean")
 
@@ -222,15 +222,24 @@ LEADERBOARD = [
 
 def compare_fare_models(spark: SparkSession, tables_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
     """Linear, tree, forest and boosting fare models (log target) ranked by 3-fold CV MAE on the
-    training rows; test metrics are reported but never used for the choice."""
+    training rows; test metrics are reported but never used for the choice.
+
+    The candidates are independent, so their cross-validations and refits are submitted from
+    separate driver threads and run as concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     train = _train(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds))
-    rows = []
-    for name, kind, params in LEADERBOARD:
-        est = regressor(kind, **params)
-        cv_mae = _cv(train, est, [{}], "mae", "_fold", log_target=True, folds=folds)[0]
+
+    def evaluate(candidate):
+        name, kind, params = candidate
+        cv_mae = _cv(train, regressor(kind, **params), [{}], "mae", "_fold", log_target=True, folds=folds)[0]
         model = fit_fare_model(train.drop("_fold"), regressor(kind, **params), log_target=True)
         m = {r["split"]: r for r in split_metrics(model, spark, tables_dir).collect()}["test"]
-        rows.append((name, float(cv_mae), m["mae"], m["rmse"], m["r2"]))
+        return (name, float(cv_mae), m["mae"], m["rmse"], m["r2"])
+
+    with ThreadPoolExecutor(max_workers=len(LEADERBOARD)) as pool:
+        rows = list(pool.map(evaluate, LEADERBOARD))
     order = sorted(range(len(rows)), key=lambda i: (rows[i][1], rows[i][0]))
     rank = {i: r + 1 for r, i in enumerate(order)}
     out = [(*r, rank[i], rank[i] == 1) for i, r in enumerate(rows)]
