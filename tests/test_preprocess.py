@@ -44,3 +44,22 @@ def test_column_preprocess_uses_training_statistics_only(spark, sf001):
     assert out.count() == n_test
     assert "user_name" not in out.columns and "pickup_latitude" not in out.columns
     assert out.where("distance IS NULL OR passenger_count IS NULL").count() == 0
+
+
+def test_column_pipeline_persists(spark, sf0001, tmp_path):
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from tripframe.plans.common import test_trips, training_trips
+
+    cols = [*pp.PLAIN_ROUTE, *pp.SKEWED_ROUTE]
+    train = training_trips(spark, sf0001).withColumns({c: F.col(c).cast("double") for c in cols})
+    test = test_trips(spark, sf0001).withColumns({c: F.col(c).cast("double") for c in cols})
+    model = pp.column_pipeline().fit(train)
+    path = str(tmp_path / "routed")
+    model.write().overwrite().save(path)
+    a = sorted(model.transform(test).collect())
+    b = sorted(PipelineModel.load(path).transform(test).collect())
+    assert a == b
+    means = model.transform(train).agg(*[F.avg(c).alias(c) for c in pp.PLAIN_ROUTE]).first()
+    assert all(abs(means[c]) < 1e-9 for c in pp.PLAIN_ROUTE)

@@ -338,3 +338,89 @@ class ColumnScaler(Estimator, DefaultParamsReadable, DefaultParamsWritable):
                 else:
                     raise ValueError(f"unknown method {method!r}")
         return ColumnScalerModel(method, json.dumps(stats))
+
+
+class FillValuesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces nulls (and NaN) with learned fill values."""
+
+    valuesJson = Param(Params._dummy(), "valuesJson", "fill value per column, JSON", TypeConverters.toString)
+
+    def __init__(self, valuesJson: str = "{}"):
+        super().__init__()
+        self._setDefault(valuesJson="{}")
+        self._set(valuesJson=valuesJson)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        out = {}
+        for c, v in json.loads(self.getOrDefault(self.valuesJson)).items():
+            col = F.col(c)
+            missing = col.isNull() | (F.isnan(col) if isinstance(v, float) else F.lit(False))
+            out[c] = F.when(missing, F.lit(v)).otherwise(col)
+        return df.withColumns(out)
+
+
+class MedianImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learn exact interpolated medians of numeric columns on the fitting rows."""
+
+    inputCols = Param(Params._dummy(), "inputCols", "numeric columns", TypeConverters.toListString)
+
+    def __init__(self, inputCols: list[str] | None = None):
+        super().__init__()
+        self._setDefault(inputCols=[])
+        self._set(inputCols=inputCols or [])
+
+    def _fit(self, df: DataFrame) -> FillValuesModel:
+        from tripframe.operators.ranking import long_values, quantile_columns
+
+        cols = self.getOrDefault(self.inputCols)
+        rows = quantile_columns(long_values(df, cols), "value", {"m": 0.5}, ["column_name"]).collect()
+        return FillValuesModel(json.dumps({r["column_name"]: float(r["m"]) for r in rows if r["m"] is not None}))
+
+
+class ModeImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learn the commonest non-null label of category columns (the smallest label wins ties)."""
+
+    inputCols = Param(Params._dummy(), "inputCols", "category columns", TypeConverters.toListString)
+
+    def __init__(self, inputCols: list[str] | None = None):
+        super().__init__()
+        self._setDefault(inputCols=[])
+        self._set(inputCols=inputCols or [])
+
+    def _fit(self, df: DataFrame) -> FillValuesModel:
+        cols = self.getOrDefault(self.inputCols)
+        arr = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
+        counts = df.select(F.inline(arr)).where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+        modes = counts.groupBy("c").agg(F.min_by("v", F.struct(-F.col("n"), F.col("v"))).alias("mode")).collect()
+        return FillValuesModel(json.dumps({r["c"]: r["mode"] for r in modes}))
+
+
+class Log1pColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """log1p of the listed columns in place (null where x <= -1)."""
+
+    inputCols = Param(Params._dummy(), "inputCols", "columns to transform", TypeConverters.toListString)
+
+    def __init__(self, inputCols: list[str] | None = None):
+        super().__init__()
+        self._setDefault(inputCols=[])
+        self._set(inputCols=inputCols or [])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({c: F.when(F.col(c) > -1, F.log1p(F.col(c))) for c in self.getOrDefault(self.inputCols)})
+
+
+class KeepColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Keep the listed columns and every column starting with one of the prefixes; drop the rest."""
+
+    columns = Param(Params._dummy(), "columns", "columns kept", TypeConverters.toListString)
+    prefixes = Param(Params._dummy(), "prefixes", "prefixes of generated columns kept", TypeConverters.toListString)
+
+    def __init__(self, columns: list[str] | None = None, prefixes: list[str] | None = None):
+        super().__init__()
+        self._setDefault(columns=[], prefixes=[])
+        self._set(columns=columns or [], prefixes=prefixes or [])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        prefixes = self.getOrDefault(self.prefixes)
+        extra = [c for c in df.columns if any(c.startswith(p) for p in prefixes)]
+        return df.select(*self.getOrDefault(self.columns), *extra)

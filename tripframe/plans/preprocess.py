@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripframe.functions.labels import ORDINAL_DOMAINS
 from tripframe.functions.stats import adjusted_skew, safe_corr
 from tripframe.operators.ranking import long_values, quantile_columns
-from tripframe.operators.stages import CATEGORY_FEATURES, learn_labels
+from tripframe.operators.stages import CATEGORY_FEATURES
 from tripframe.plans.common import (
     METRO_CTE_SQL,
     NUMERIC_FEATURES,
@@ -376,40 +376,34 @@ PLAIN_ROUTE = ["passenger_count", "hour", "weekday", "month", "year", "bearing"]
 SKEWED_ROUTE = ["distance", "jfk_dist", "ewr_dist", "lga_dist", "sol_dist", "nyc_dist"]
 
 
-def column_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit per-group preprocessing on training trips and apply it to 2015 trips.
+def column_pipeline(plain: list[str] = PLAIN_ROUTE, skewed: list[str] = SKEWED_ROUTE, categories: list[str] = CATEGORY_FEATURES, keep: list[str] = ("row_id",)):
+    """The column-routed preprocessing as one persistable ``Pipeline``.
 
     Routes: plain numeric features are median-imputed and standardised (population std); skewed
     distances are median-imputed, log1p-transformed and robust-scaled (median, IQR); categories
-    are mode-imputed and one-hot coded with drop-first over learned labels; identifiers, names,
-    coordinates and the timestamp are dropped. Output keeps the feature names.
+    are mode-imputed and one-hot coded with drop-first over learned labels; every other column
+    (identifiers, names, coordinates, timestamp) is dropped. Feature names are kept.
     """
-    train = training_trips(spark, tables_dir)
-    test = test_trips(spark, tables_dir)
-    logged = {c: F.log1p(F.col(c)) for c in SKEWED_ROUTE}
-    med = quantile_columns(long_values(train, [*PLAIN_ROUTE, *SKEWED_ROUTE]), "value", {"m": 0.5}, ["column_name"]).collect()
-    medians = {r["column_name"]: r["m"] for r in med}
-    filled_train = train.select(
-        *[F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c))).alias(c) for c in PLAIN_ROUTE],
-        *[F.coalesce(F.col(c), F.lit(medians.get(c))).alias(c) for c in SKEWED_ROUTE],
-    ).withColumns(logged)
-    plain = filled_train.agg(*[F.avg(c).alias(f"mean_{c}") for c in PLAIN_ROUTE], *[F.stddev_pop(c).alias(f"sd_{c}") for c in PLAIN_ROUTE]).first()
-    robust = quantile_columns(long_values(filled_train, SKEWED_ROUTE), "value", {"q1": 0.25, "m": 0.5, "q3": 0.75}, ["column_name"]).collect()
-    rob = {r["column_name"]: (r["m"], (r["q3"] - r["q1"]) or 1.0) for r in robust}
-    modes = {r["column_name"]: r["value_label"] for r in category_modes(train, CATEGORY_FEATURES).collect()}
-    labels = learn_labels(train.fillna(modes), CATEGORY_FEATURES)
-    cols = ["row_id"]
-    out = []
-    for c in PLAIN_ROUTE:
-        x = F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)))
-        sd = plain[f"sd_{c}"]
-        out.append((F.when(F.lit(sd is not None and sd > 0), (x - F.lit(plain[f"mean_{c}"])) / F.lit(sd or 1.0)).otherwise(F.lit(0.0))).alias(c))
-    for c in SKEWED_ROUTE:
-        m, iqr = rob.get(c, (0.0, 1.0))
-        x = F.log1p(F.coalesce(F.col(c), F.lit(medians.get(c))))
-        out.append(((x - F.lit(m)) / F.lit(iqr)).alias(c))
-    for c in CATEGORY_FEATURES:
-        x = F.coalesce(F.col(c), F.lit(modes.get(c)))
-        for i, lab in enumerate(labels[c][1:], start=1):
-            out.append(F.coalesce((x == F.lit(lab)).cast("double"), F.lit(0.0)).alias(f"{c}__{i}"))
-    return test.select(*cols, *out)
+    from pyspark.ml import Pipeline
+
+    from tripframe.operators.stages import ColumnScaler, DropFirstOneHot, KeepColumns, Log1pColumns, MedianImputer, ModeImputer
+
+    return Pipeline(
+        stages=[
+            MedianImputer([*plain, *skewed]),
+            Log1pColumns(list(skewed)),
+            ColumnScaler(list(plain), "standard"),
+            ColumnScaler(list(skewed), "robust"),
+            ModeImputer(list(categories)),
+            DropFirstOneHot(list(categories), dropInputs=True),
+            KeepColumns([*keep, *plain, *skewed], [f"{c}__" for c in categories]),
+        ]
+    )
+
+
+def column_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column-routed preprocessing fitted on training trips and applied to 2015 trips."""
+    cast = {c: F.col(c).cast("double") for c in [*PLAIN_ROUTE, *SKEWED_ROUTE]}
+    train = training_trips(spark, tables_dir).withColumns(cast)
+    test = test_trips(spark, tables_dir).withColumns(cast)
+    return column_pipeline().fit(train).transform(test)
