@@ -2,7 +2,8 @@
 outliers, top-k lists and the tables behind the usual charts.
 
 Each operator is a small number of aggregation passes with map-side combine. Quantile-based
-statistics take ``method="exact"`` (sort-based, see ``ranking``) or ``method="approx"`` (sketch).
+statistics take ``method="exact"`` (values bucketed over sketch edges, only the buckets holding
+wanted ranks sorted; see ``ranking``) or ``method="approx"`` (a mergeable sketch).
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from tripframe.operators.ranking import (
 )
 
 
-
 def group_stats(
     df: DataFrame,
     by: str | Column,
@@ -34,8 +34,8 @@ def group_stats(
 ) -> DataFrame:
     """Count, mean and median of ``measure`` per non-null key, plus means of other columns.
 
-    Returns ``key, trips, mean_<measure>, median_<measure>, <extra means>``; the caller names the
-    columns. The counts and means are one aggregate; the medians are exact (sorted) or approximate.
+    Returns ``key, trips, mean, <extra means>, median``; the caller renames as needed. The counts
+    and means are one aggregate; the medians are exact or approximate (``method``).
     """
     key = F.col(by) if isinstance(by, str) else by
     name = key_name or (by if isinstance(by, str) else "key")

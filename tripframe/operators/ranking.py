@@ -27,8 +27,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 _PID = "_tf_pid"
 _LOCAL = "_tf_local"
-
-
 _TIE = "_tf_tie"
 
 
@@ -38,7 +36,9 @@ def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
     The tiebreak lets the range partitioner split a run of identical keys (one hot value or a
     large group of copies) across partitions instead of sending the whole run to one task.
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
+    # As many range partitions as the input has (its splits follow its size), and at least the
+    # configured shuffle parallelism.
+    n = partitions or max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
     pid = F.spark_partition_id()
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
     full = [*order, F.col(_TIE)]
@@ -116,7 +116,6 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    partitions: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles, exact, with bounded work per task.
 
