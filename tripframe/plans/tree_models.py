@@ -252,6 +252,9 @@ def compare_fare_models(spark: SparkSession, tables_dir: str, folds: int = 3, se
 # The default fare model
 
 DEFAULT_MODEL = dict(maxIter=364, stepSize=0.0837, maxDepth=7, minInstancesPerNode=94, maxBins=64, seed=42)
+# Part of the saved model's key: raise it whenever the pipeline's stages or settings change, so a
+# model saved by an earlier layout is never reloaded.
+MODEL_LAYOUT = 1
 
 
 def default_model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -261,7 +264,10 @@ def default_model_path(spark: SparkSession, tables_dir: str) -> str:
     path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/trip_records.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(path)
-    stamp = f"{path.toString()}|{summary.getLength()}|{summary.getFileCount()}|{fs.getFileStatus(path).getModificationTime()}"
+    stamp = (
+        f"{MODEL_LAYOUT}|{sorted(DEFAULT_MODEL.items())}|{path.toString()}|{summary.getLength()}|"
+        f"{summary.getFileCount()}|{fs.getFileStatus(path).getModificationTime()}"
+    )
     digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
     return f"{model_root(spark)}/fare_model-{digest}"
 
