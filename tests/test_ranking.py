@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tripframe.operators import ranking
 
 
-def _reference(values, p):
+def _interpolated(values, p):
     v = np.sort(np.asarray(values, dtype=float))
     h = (len(v) - 1) * p
     lo = int(np.floor(h))
@@ -33,11 +33,11 @@ def test_exact_quantiles_many_buckets(spark, monkeypatch, target):
     for g in range(3):
         ref = [x for gg, x in rows if gg == g and x is not None and not np.isnan(x)]
         for p in probs:
-            assert got[(g, p)] == pytest.approx(_reference(ref, p), abs=1e-12)
+            assert got[(g, p)] == pytest.approx(_interpolated(ref, p), abs=1e-12)
     overall = {r["prob"]: r["value"] for r in ranking.exact_quantiles(df, "x", probs).collect()}
     allv = [x for _, x in rows if x is not None and not np.isnan(x)]
     for p in probs:
-        assert overall[p] == pytest.approx(_reference(allv, p), abs=1e-12)
+        assert overall[p] == pytest.approx(_interpolated(allv, p), abs=1e-12)
 
 
 def test_global_index_gap_free_with_hot_key(spark):

@@ -583,7 +583,7 @@ WHERE (list = 'dear_short' AND rank <= 30) OR (list <> 'dear_short' AND rank <=
 
 def fare_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored year of metro-clean trips: trips, mean fare, median fare per km and its change
-    from the previous year present, to judge whether a model trained on earlier years transfers."""
+    from the previous year present, to see whether a model trained on earlier years transfers."""
     m = metro_trips(spark, tables_dir).where(F.col("year").isNotNull())
     per_km = m.select("year", "fare_amount", (F.col("fare_amount") / F.col("distance")).alias("fpk"))
     main = per_km.groupBy("year").agg(F.count(F.lit(1)).cast("long").alias("trips"), F.avg("fare_amount").alias("mean_fare"))
