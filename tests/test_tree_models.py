@@ -40,3 +40,11 @@ def test_reload_gives_identical_predictions(spark, sf001):
     assert rows
     for r in rows:
         assert r["pred_before"] == pytest.approx(r["pred_after"], rel=1e-12)
+
+
+def test_draw_candidates_seeded_and_in_range():
+    space = {"a": ("int", 3, 9), "b": ("log_uniform", 0.03, 0.3), "c": ("choice", ["x", "y"]), "d": ("uniform", 0.3, 1.0)}
+    one = tm.draw_candidates(20, 7, space)
+    assert one == tm.draw_candidates(20, 7, space) and one != tm.draw_candidates(20, 8, space)
+    for c in one:
+        assert 3 <= c["a"] <= 9 and 0.03 <= c["b"] <= 0.3 and c["c"] in ("x", "y") and 0.3 <= c["d"] <= 1.0

@@ -306,19 +306,25 @@ SEARCH_SPACE = {
 }
 
 
-def draw_candidates(n: int, seed: int) -> list[dict]:
-    """Seeded draws from integer, uniform and log-uniform ranges."""
+def draw_candidates(n: int, seed: int, space: dict | None = None) -> list[dict]:
+    """Seeded draws from a search space of lists (``("choice", [...])``) and integer, uniform and
+    log-uniform ranges (``("int" | "uniform" | "log_uniform", lo, hi)``)."""
     rng = random.Random(seed)
     out = []
     for _ in range(n):
         c = {}
-        for k, (kind, lo, hi) in SEARCH_SPACE.items():
-            if kind == "int":
-                c[k] = rng.randint(lo, hi)
+        for k, spec in (space or SEARCH_SPACE).items():
+            kind = spec[0]
+            if kind == "choice":
+                c[k] = rng.choice(list(spec[1]))
+            elif kind == "int":
+                c[k] = rng.randint(spec[1], spec[2])
             elif kind == "log_uniform":
-                c[k] = math.exp(rng.uniform(math.log(lo), math.log(hi)))
+                c[k] = math.exp(rng.uniform(math.log(spec[1]), math.log(spec[2])))
+            elif kind == "uniform":
+                c[k] = rng.uniform(spec[1], spec[2])
             else:
-                c[k] = rng.uniform(lo, hi)
+                raise ValueError(f"unknown distribution {kind!r}")
         out.append(c)
     return out
 
