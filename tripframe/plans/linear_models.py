@@ -148,8 +148,11 @@ def category_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with a parseable pickup time, numbered in time order, with their CV block."""
-    rows = _train(spark, tables_dir).withColumn("pickup_ts", parse_export_ts(F.col("pickup_datetime")))
+    rows = _train(spark, tables_dir).select(
+        "row_id", *OLS_FEATURES, LABEL, *CATEGORY_FEATURES, parse_export_ts(F.col("pickup_datetime")).alias("pickup_ts")
+    )
     rows = rows.where(F.col("pickup_ts").isNotNull())
+    # Only the columns the folds use are numbered and checkpointed.
     return global_index(rows, [F.col("pickup_ts"), F.col("row_id")], "pos")
 
 
