@@ -71,7 +71,7 @@ def fare_pipeline(model, log_target: bool = True, feature_set: str = "airport")
         raise ValueError(f"unknown feature set {feature_set!r}")
     stages += [
         DropFirstOneHot(CATEGORY_FEATURES, dropInputs=False),
-        Imputer(inputCols=numeric, outputCols=[f"{c}__num" for c in numeric], strategy="median", relativeError=0.0001),
+        Imputer(inputCols=numeric, outputCols=[f"{c}__num" for c in numeric], strategy="median", relativeError=0.001),
         FeatureAssembler([f"{c}__num" for c in numeric], CATEGORY_FEATURES, "features"),
         model,
     ]

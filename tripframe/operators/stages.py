@@ -224,11 +224,12 @@ def learn_labels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     The distinct label table is small (labels, not rows) and is the only thing collected.
     """
     arr = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
-    rows = df.select(F.inline(arr)).where(F.col("v").isNotNull()).distinct().orderBy("c", "v").collect()
+    rows = df.select(F.inline(arr)).where(F.col("v").isNotNull()).distinct().collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         out[r["c"]].append(r["v"])
-    return out
+    # Spark orders strings by their UTF-8 bytes; sort the same way.
+    return {c: sorted(v, key=lambda x: x.encode("utf-8")) for c, v in out.items()}
 
 
 class FeatureAssembler(Transformer, DefaultParamsReadable, DefaultParamsWritable):
