@@ -273,23 +273,52 @@ def default_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """The default fare model of a tables folder: trained and saved once, then loaded from its folder."""
-    path = default_model_path(spark, tables_dir)
-    key = (spark.sparkContext.applicationId, path)
+    """The default fare model of a tables folder: trained and saved once, then loaded.
+
+    Each save goes to a new subfolder of the model's folder; loading takes the first complete one
+    (a save interrupted by a failure leaves an incomplete subfolder that is simply passed over).
+    """
+    import uuid
+
+    root = default_model_path(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, root)
     if key in _FITTED:
-        return _FITTED[key], path
-    if not _exists(spark, path):
+        return _FITTED[key], root
+    found = _complete_models(spark, root)
+    if found:
+        path = found[0]
+    else:
         model = fit_fare_model(_train(spark, tables_dir), regressor("gbt", **DEFAULT_MODEL), log_target=True)
-        model.write().overwrite().save(path)
+        path = f"{root}/{uuid.uuid4().hex}"
+        model.write().save(path)
+        _mark_complete(spark, path)
     _FITTED[key] = PipelineModel.load(path)
     return _FITTED[key], path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+_COMPLETE = "_MODEL_COMPLETE"
+
+
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    """Write a marker once every stage of a saved model is on disk."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path, "metadata"))
+    marker = jvm.org.apache.hadoop.fs.Path(path, _COMPLETE)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def _complete_models(spark: SparkSession, root: str) -> list[str]:
+    """Subfolders of ``root`` holding a completely saved pipeline (marker present), in name order."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for st in fs.listStatus(base):
+        p = st.getPath()
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, _COMPLETE)):
+            out.append(p.toString())
+    return sorted(out)
 
 
 def train_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +384,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model = fit_fare_model(_train(spark, tables_dir), regressor("linear"), log_target=True)
     path = work_path(spark, "ols_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     reloaded = PipelineModel.load(path)
     test = test_trips(spark, tables_dir).drop("fare_amount")
     cols = test.columns

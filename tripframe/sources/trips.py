@@ -159,7 +159,10 @@ def ingest_trips(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as parquet and return a DataFrame reading it back (lineage cut at the write)."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as parquet and return a DataFrame reading it back (lineage cut at the write).
+
+    By default an existing path is an error: the analyses always write to fresh folders.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
