@@ -63,3 +63,25 @@ def test_column_pipeline_persists(spark, sf0001, tmp_path):
     assert a == b
     means = model.transform(train).agg(*[F.avg(c).alias(c) for c in pp.PLAIN_ROUTE]).first()
     assert all(abs(means[c]) < 1e-9 for c in pp.PLAIN_ROUTE)
+
+
+def test_label_encoder_matches_learned_codes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tripframe.operators.stages import CATEGORY_FEATURES, label_encoder
+    from tripframe.plans.common import trips
+
+    raw = trips(spark, sf001)
+    train = raw.where(F.col("year") <= 2014)
+    model = label_encoder().fit(train)
+    codes = {(r["column_name"], r["label"]): r["label_code"] for r in pp.encode_categories(spark, sf001).collect()}
+    out = model.transform(raw.where(F.col("year") <= 2015)).select(
+        *CATEGORY_FEATURES, *[f"{c}_code" for c in CATEGORY_FEATURES]
+    ).distinct().collect()
+    for r in out:
+        for c in CATEGORY_FEATURES:
+            if r[c] is None:
+                continue
+            learned = codes[(c, r[c])]
+            if learned is not None:
+                assert int(r[f"{c}_code"]) == learned

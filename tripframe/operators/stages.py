@@ -425,3 +425,14 @@ class KeepColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         prefixes = self.getOrDefault(self.prefixes)
         extra = [c for c in df.columns if any(c.startswith(p) for p in prefixes)]
         return df.select(*self.getOrDefault(self.columns), *extra)
+
+
+def label_encoder(cols: list[str] | None = None, suffix: str = "_code"):
+    """Alphabetical label codes from 0 learned on the fitting rows (MLlib's ``StringIndexer``);
+    a label not seen in fitting, or a null, gets the extra code equal to the number of labels."""
+    from pyspark.ml.feature import StringIndexer
+
+    cols = cols or list(CATEGORY_FEATURES)
+    return StringIndexer(
+        inputCols=cols, outputCols=[f"{c}{suffix}" for c in cols], stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
