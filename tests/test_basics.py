@@ -88,3 +88,17 @@ def test_column_scaler(spark, tmp_path, method):
     assert got[4] is None
     assert np.allclose(got[:4], exp)
     assert all(r["c"] == 0.0 for r in out)  # a constant column scales to 0
+
+
+def test_ordinal_encoder_unknown_modes(spark):
+    from tripframe.operators.stages import OrdinalEncoder
+
+    # Made-up labels for the test: listed, unlisted and missing.
+    df = spark.createDataFrame([("Bad",), ("Excellent",), ("great",), (None,)], "car string")
+    order = {"car": ["Bad", "Good", "Very Good", "Excellent"]}
+    code = [r["car_ord"] for r in OrdinalEncoder(order, "code").transform(df).collect()]
+    assert code == [0, 3, -1, None]
+    nul = [r["car_ord"] for r in OrdinalEncoder(order, "null").transform(df).collect()]
+    assert nul == [0, 3, None, None]
+    with pytest.raises(Exception, match="great"):
+        OrdinalEncoder(order, "error").transform(df).collect()

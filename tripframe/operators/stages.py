@@ -436,3 +436,33 @@ def label_encoder(cols: list[str] | None = None, suffix: str = "_code"):
     return StringIndexer(
         inputCols=cols, outputCols=[f"{c}{suffix}" for c in cols], stringOrderType="alphabetAsc", handleInvalid="keep"
     )
+
+
+class OrdinalEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Codes labels by a given order (position from 0). ``unknown`` decides other non-null labels:
+    ``code`` gives -1, ``null`` gives null, ``error`` fails the job naming the label."""
+
+    ordersJson = Param(Params._dummy(), "ordersJson", "label order per column, JSON", TypeConverters.toString)
+    unknown = Param(Params._dummy(), "unknown", "code, null or error", TypeConverters.toString)
+    suffix = Param(Params._dummy(), "suffix", "output column suffix", TypeConverters.toString)
+
+    def __init__(self, orders: dict[str, list[str]] | None = None, unknown: str = "code", suffix: str = "_ord"):
+        super().__init__()
+        self._setDefault(ordersJson="{}", unknown="code", suffix="_ord")
+        self._set(ordersJson=json.dumps(orders or {}), unknown=unknown, suffix=suffix)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        from tripframe.functions.labels import ordinal_code
+
+        mode = self.getOrDefault(self.unknown)
+        out = {}
+        for c, order in json.loads(self.getOrDefault(self.ordersJson)).items():
+            code = ordinal_code(F.col(c), order, -1)
+            if mode == "null":
+                code = F.when(code >= 0, code)
+            elif mode == "error":
+                code = F.when(
+                    code < 0, F.raise_error(F.concat(F.lit(f"unknown {c} label: "), F.col(c))).cast("int")
+                ).otherwise(code)
+            out[f"{c}{self.getOrDefault(self.suffix)}"] = code
+        return df.withColumns(out)
