@@ -85,3 +85,7 @@ def test_label_encoder_matches_learned_codes(spark, sf001):
             learned = codes[(c, r[c])]
             if learned is not None:
                 assert int(r[f"{c}_code"]) == learned
+
+
+def test_auto_scale_plan_matches_sql(spark, sf001):
+    check_against_sql(spark, sf001, pp.auto_scale_plan, pp.AUTO_SCALE_PLAN_SQL)

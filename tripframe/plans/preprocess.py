@@ -172,6 +172,18 @@ def auto_scale_plan(spark: SparkSession, tables_dir: str, outlier_pct_limit: flo
     return st.select("column_name", "distinct", "iqr", "outlier_pct", scaler.alias("scaler"))
 
 
+AUTO_SCALE_PLAN_SQL = f"WITH {METRO_CTE_SQL}, t AS (SELECT * FROM metro WHERE year <= 2014)\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, s.d AS distinct, s.q3 - s.q1 AS iqr,
+       100.0 * (SELECT count(*) FROM t WHERE {c} < s.q1 - 1.5 * (s.q3 - s.q1) OR {c} > s.q3 + 1.5 * (s.q3 - s.q1)) / s.n AS outlier_pct,
+       CASE WHEN s.d <= 2 THEN 'none' WHEN s.q3 - s.q1 = 0 THEN 'standard'
+            WHEN 100.0 * (SELECT count(*) FROM t WHERE {c} < s.q1 - 1.5 * (s.q3 - s.q1) OR {c} > s.q3 + 1.5 * (s.q3 - s.q1)) / s.n > 1.5
+            THEN 'robust' ELSE 'standard' END AS scaler
+FROM (SELECT count(DISTINCT {c}::DOUBLE)::BIGINT AS d, quantile_cont({c}::DOUBLE, 0.25) AS q1, quantile_cont({c}::DOUBLE, 0.75) AS q3,
+             count({c}) AS n FROM t) s"""
+    for c in NUMERIC_FEATURES
+)
+
+
 WINSOR_BOUNDS = [
     ("fare_amount", None, 0.99, False),
     ("distance", None, 0.99, False),
