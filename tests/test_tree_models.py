@@ -48,3 +48,19 @@ def test_draw_candidates_seeded_and_in_range():
     assert one == tm.draw_candidates(20, 7, space) and one != tm.draw_candidates(20, 8, space)
     for c in one:
         assert 3 <= c["a"] <= 9 and 0.03 <= c["b"] <= 0.3 and c["c"] in ("x", "y") and 0.3 <= c["d"] <= 1.0
+
+
+def test_boosting_training_loss_never_rises(spark, sf0001):
+    from pyspark.ml import PipelineModel
+
+    from tripframe.operators.models import fit_fare_model, regressor, regressor_stage, with_label
+    from tripframe.plans.common import training_trips
+
+    train = training_trips(spark, sf0001)
+    model = fit_fare_model(train, regressor("gbt", maxIter=20, maxDepth=3, stepSize=0.1), log_target=False)
+    gbt = regressor_stage(model)
+    # The fitted stages in front of the regressor turn trips into its feature vectors.
+    features = PipelineModel(stages=model.stages[: model.stages.index(gbt)])
+    losses = gbt.evaluateEachIteration(features.transform(with_label(train, False)), "squared")
+    assert len(losses) == 20
+    assert all(b <= a + 1e-9 for a, b in zip(losses, losses[1:]))
