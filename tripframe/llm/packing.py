@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.text import column, read_documents
-from tripframe.llm.tokens import TextEncoder, encoded
+from tripframe.llm.tokens import encoded, encoder
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
@@ -109,7 +109,7 @@ class Packer:
 
 def _packed(path: str, size: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, stop = TextEncoder(path, keep_space=False), end.to_bytes(4, "little")
+        encode, stop = encoder(path, word_level=True), end.to_bytes(4, "little")
         rows, number = [], TaskContext.get().partitionId() << 33
 
         def emit(pieces: list) -> None:
@@ -129,7 +129,7 @@ def _packed(path: str, size: int, end: int) -> Callable[[Iterator[pa.RecordBatch
             return out
 
         packer = Packer(emit, size)
-        for doc, ids in encoded(batches, encoder):
+        for doc, ids in encoded(batches, encode):
             packer.add((doc, ids + stop), len(ids) // 4 + 1)
             if packer.tokens >= POOL_TOKENS:
                 packer.flush()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.text import column, read_documents
-from tripframe.llm.tokens import TextEncoder, encoded
+from tripframe.llm.tokens import encoded, encoder
 from tripframe.session import work_path
 
 SEQUENCE = 2048
@@ -89,13 +89,13 @@ def read_tokens(folder: str, name: str) -> Callable[[int, int], np.ndarray]:
 
 def _writer(folder: str, tokenizer: str, size: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, context = TextEncoder(tokenizer, keep_space=True), TaskContext.get()
+        encode, context = encoder(tokenizer, word_level=False), TaskContext.get()
         part = context.partitionId()
         name = f"tokens-{part:06d}-{context.taskAttemptId()}.arrow"
         out, rows = None, []
-        width = np.dtype(np.uint16 if encoder.vocabulary <= 1 << 16 else np.uint32)
+        width = np.dtype(np.uint16 if encode.vocabulary <= 1 << 16 else np.uint32)
         stop = np.array([end], dtype=np.uint32)
-        for doc, ids in encoded(batches, encoder):
+        for doc, ids in encoded(batches, encode):
             out = out or SequenceFile(folder, name, width, size)
             rows.append((doc, name, part, out.tokens, len(ids) // 4 + 1))
             out.add(np.concatenate([np.frombuffer(ids, "<u4"), stop]))

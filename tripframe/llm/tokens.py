@@ -4,54 +4,75 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
-import numpy as np
-
-#: White space other than space and line feed, as Python sees it (a superset of Unicode's).
-_ODD_SPACE = re.compile(r"[^\S \n]")
-_WITH_SPACE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Texts of these characters are split here: no combining marks, one way to write each letter.
+_PLAIN = re.compile(r"[^\x00-\x1b\x20-ȳ]")
+_LETTER, _DIGIT = r"a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ʯ", r"0-9\xb2\xb3\xb9\xbc-\xbe"
+_ENDINGS = r"'s|'t|'re|'ve|'m|'ll|'d"
+#: How the two kinds of tokenizer files split a text into words before merging.
+_BYTE_LEVEL = re.compile(rf"{_ENDINGS}| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
+_WORD_LEVEL = re.compile(rf"{_ENDINGS}|[{_LETTER}]+|[{_DIGIT}]|[^\s{_LETTER}{_DIGIT}]+")
+#: Byte-level vocabularies write each byte as a printable character.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_AS_CHARACTER = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class TextEncoder:
-    """Token ids of texts, with the ids of words that were seen before taken from memory.
+    """Token ids of texts; each distinct word is merged once and then remembered.
 
-    Byte-level and word-level BPE never merge across the place where a word ends and white space
-    begins, so a text is cut there and each distinct piece is encoded once. ``keep_space`` says
-    whether white space belongs to the tokens (byte-level BPE) or is dropped. Texts with tabs or
-    other rare white space are encoded whole. Strings of special tokens in a text are plain text.
+    ``word_level`` tells the lower-casing files with word ends, which drop white space, from the
+    byte-level ones. Texts with characters outside the Latin blocks are encoded whole by the
+    tokenizer, with the same result. Strings of special tokens in a text are plain text. Memory is
+    bounded: of the words seen, two generations of ``remember`` words each are kept.
     """
 
-    def __init__(self, path: str, keep_space: bool, remember: int = 200_000) -> None:
+    def __init__(self, path: str, word_level: bool, remember: int = 150_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._keep_space, self._remember = keep_space, remember
+        self._word_level, self._remember = word_level, remember
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        texts = list(texts)
-        for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(one.ids, dtype="<u4").tobytes()
+    def _words(self, text: str) -> list[str]:
+        return _WORD_LEVEL.findall(text.lower()) if self._word_level else _BYTE_LEVEL.findall(text)
+
+    def _learn(self, words: set[str]) -> None:
+        new = words - self._ids.keys()
+        if len(self._ids) + len(new) > self._remember:
+            self._older, self._ids, new = self._ids, {}, words
+        for word in new:
+            ids = self._older.get(word)
+            if ids is None:
+                characters = word.encode().decode("latin-1").translate(_AS_CHARACTER)
+                ids = array("I", [token.id for token in self._merge(characters)]).tobytes()
+            self._ids[word] = ids
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        cut = _WITH_SPACE.findall if self._keep_space else str.split
-        pieces = [None if t and _ODD_SPACE.search(t) else cut(t or "") for t in texts]
-        seen = set().union(*filter(None, pieces))
-        new = seen - self._ids.keys()
-        if len(self._ids) + len(new) > self._remember:
-            self._ids, new = {}, seen
-        new = list(new)
-        self._ids.update(zip(new, self._encode(new)))
+        split = [None if _PLAIN.search(t or "") else self._words(t or "") for t in texts]
+        self._learn(set().union(*filter(None, split)))
         ids = self._ids.__getitem__
-        return [next(self._encode([t])) if p is None else b"".join(map(ids, p)) for t, p in zip(texts, pieces)]
+        return [self._whole(t) if words is None else b"".join(map(ids, words)) for t, words in zip(texts, split)]
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str, word_level: bool) -> TextEncoder:
+    """One encoder per worker process, so that later tasks find the words of earlier ones."""
+    return TextEncoder(path, word_level)
 
 
-def encoded(batches: Iterable, encoder: TextEncoder, chars: int = 2_000_000) -> Iterator[tuple[object, bytes]]:
+def encoded(batches: Iterable, encode: TextEncoder, chars: int = 2_000_000) -> Iterator[tuple[object, bytes]]:
     """(id, token ids) for the rows (id, text) of Arrow batches, about ``chars`` characters at a time."""
     ids, texts, size = [], [], 0
     for batch in batches:
@@ -60,6 +81,6 @@ def encoded(batches: Iterable, encoder: TextEncoder, chars: int = 2_000_000) ->
             texts.append(text.as_py())
             size += len(texts[-1] or "")
             if size >= chars:
-                yield from zip(ids, encoder(texts))
+                yield from zip(ids, encode(texts))
                 ids, texts, size = [], [], 0
-    yield from zip(ids, encoder(texts))
+    yield from zip(ids, encode(texts))
