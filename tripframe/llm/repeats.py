@@ -34,6 +34,9 @@ CHUNK_BYTES = 2_000_000
 RUN = "chunk int, range int, run binary"
 FIRST_SEEN, REPEATED, UNSETTLED = 0, 1, 2
 
+#: Anchors and units are told apart by their upper 48 bits. Anchors that meet there by chance have
+#: different units, whose windows are then settled one by one.
+_UPPER = np.uint64(0xFFFF_FFFF_FFFF_0000)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
@@ -86,7 +89,7 @@ def _pack(sorted_values: np.ndarray, *others: np.ndarray) -> bytes:
         return b""
     steps = np.diff(sorted_values)
     width = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
-    planes = np.ascontiguousarray(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+    planes = steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T  # by byte, which compresses best
     head = np.array([len(sorted_values), width, sorted_values[0]], "<u8").tobytes()
     return head + planes.tobytes() + b"".join(x.tobytes() for x in others)
 
@@ -94,7 +97,7 @@ def _pack(sorted_values: np.ndarray, *others: np.ndarray) -> bytes:
 def _unpack(run: bytes, other: np.dtype | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     n, width, start = (int(x) for x in np.frombuffer(run, "<u8", 3))
     steps = np.zeros((n, 8), np.uint8)
-    steps[1:, :width] = np.frombuffer(run, np.uint8, (n - 1) * width, 24).reshape(-1, width)
+    steps[1:, :width] = np.frombuffer(run, np.uint8, (n - 1) * width, 24).reshape(width, -1).T
     values = steps.view("<u8").ravel()
     values[0] = start
     rest = np.frombuffer(run, other, n, 24 + (n - 1) * width) if other else None
@@ -154,6 +157,7 @@ class Chunk:
 
     def __init__(self, windows: Windows) -> None:
         w = self.windows = windows
+        w.anchors = w.anchors & _UPPER
         n = len(w.prints)
         new = np.ones(n, bool)
         new[1:] = (w.anchors[1:] != w.anchors[:-1]) | (w.document[1:] != w.document[:-1])
@@ -161,7 +165,7 @@ class Chunk:
         self.sizes = np.diff([*start, n])
         self.document = w.document[start]
         content = (np.add.reduceat(w.prints, start) if n else w.prints) + self.sizes.astype(np.uint64) * _ODD
-        content = mix(content) | np.uint64(1)
+        content = mix(content) & _UPPER | np.uint64(1 << 16)
         # the anchors in order, each with the fingerprint of its unit, or 0 if it has several
         order = np.argsort(w.anchors[start], kind="stable")
         anchors = w.anchors[start][order]
