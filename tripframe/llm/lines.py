@@ -62,6 +62,9 @@ def _without(text: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
 
+_without = _without.asNondeterministic()  # so that a filter on the result doesn't cut the text again
+
+
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, starts): the first lines of the windows that repeat an earlier one.
 

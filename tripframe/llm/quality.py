@@ -59,6 +59,9 @@ def measures(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(x) for x in rows.T.copy()], MEASURES)
 
 
+measures = measures.asNondeterministic()  # so that a filter on a measure doesn't measure the text again
+
+
 def _base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
