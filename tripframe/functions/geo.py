@@ -183,7 +183,10 @@ def airport_flag(
     """1 when either end (radians) is strictly within ``km`` of JFK, EWR or LGA, else 0; null when unknown."""
     points = [landmarks[a] for a in AIRPORTS]
     flag = near_any(pickup[0], pickup[1], points, km) | near_any(dropoff[0], dropoff[1], points, km)
-    return flag.cast("int")
+    known = F.lit(True)
+    for c in (*pickup, *dropoff):
+        known = known & _c(c).isNotNull()
+    return F.when(known, flag.cast("int"))
 
 
 def in_box_deg(lat_deg: Column, lon_deg: Column, box: str | tuple[float, float, float, float]) -> Column:

@@ -12,14 +12,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXPORT_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC$"
+EXPORT_TS_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC\z"
 
 # Accepted request datetime forms.
-ISO_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
-SPACE_SECOND_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-SPACE_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-TIME_PATTERN = r"^(\d{2}):(\d{2})$"
+ISO_MINUTE_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})\z"
+SPACE_SECOND_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+SPACE_MINUTE_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})\z"
+DATE_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})\z"
+TIME_PATTERN = r"\A(\d{2}):(\d{2})\z"
 
 # Time flag variants (hours of the day).
 NIGHT_HOURS = {"default": [22, 23, 0, 1, 2, 3, 4, 5], "late": [23, 0, 1, 2, 3, 4, 5]}

@@ -96,7 +96,9 @@ def _sedan(open_fare: bool = False) -> list[Step]:
     fare = rule_range("fare_amount", 2.5, None) if open_fare else rule_range("fare_amount", 2.5, 150)
     return [
         Step("identifiers", "drop identifier and personal-data columns", None, IDENTIFIER_COLUMNS),
-        Step("nulls", "dropoff point present", not_missing("dropoff_latitude", "dropoff_longitude")),
+        Step("nulls", "no missing value", None)
+        if open_fare
+        else Step("nulls", "dropoff point present", not_missing("dropoff_latitude", "dropoff_longitude")),
         Step("fare", "fare_amount 2.5-150" if not open_fare else "fare_amount >= 2.5", fare),
         Step("box", "both ends in the city box", rule_box("city")),
         Step("passengers", "passenger_count 1-4", rule_range("passenger_count", 1, 4)),
@@ -116,6 +118,7 @@ def _coarse() -> list[Step]:
 
 def _hemisphere() -> list[Step]:
     return [
+        Step("nulls", "no missing value", None),
         Step("fare", "fare_amount > 0", rule_range("fare_amount", 0, None, "neither")),
         Step("passengers", "passenger_count > 0", rule_range("passenger_count", 0, None, "neither")),
         Step("distance", "stored distance in (0, 500)", rule_range("distance", 0, 500, "neither")),
@@ -184,8 +187,7 @@ def _rule_or_all_present(step: Step, columns: list[str]) -> Column | None:
 def not_missing_any(columns: list[str]) -> Column:
     out = F.lit(True)
     for c in columns:
-        col = F.col(c)
-        out = out & col.isNotNull()
+        out = out & F.col(c).isNotNull() & (F.col(c).cast("string") != "NaN")
     return out
 
 
@@ -297,7 +299,7 @@ def repair_mixed_units(df: DataFrame, count_col: str | None = "repaired") -> Dat
     out = df
     if count_col:
         limit = {"lon": math.pi, "lat": math.pi / 2.0}
-        n = sum(F.coalesce((F.abs(F.col(c)) > limit[k]).cast("int"), F.lit(0)) for c, k in kinds.items())
+        n = sum(F.coalesce((~F.isnan(c) & (F.abs(F.col(c)) > limit[k])).cast("int"), F.lit(0)) for c, k in kinds.items())
         out = out.withColumn(count_col, n.cast("int"))
     return out.withColumns(repaired)
 

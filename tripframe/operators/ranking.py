@@ -98,8 +98,10 @@ def value_buckets(vals: DataFrame, value_col: str, n_rows: int) -> tuple[DataFra
     edges: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        accuracy = max(10_000, 10 * buckets)
-        q = vals.agg(F.percentile_approx(F.col(value_col), probs, accuracy).alias("q")).first()["q"] or []
+        # edges may be rough: small sketches are merged in groups of tasks first, then once
+        parts = vals.groupBy((F.spark_partition_id() % 256).alias("_p")).agg(F.kll_sketch_agg_double(F.col(value_col).cast("double")).alias("s"))
+        sketch = parts.agg(F.kll_merge_agg_double("s").alias("s"))
+        q = sketch.select(F.kll_sketch_get_quantile_double("s", F.array(*map(F.lit, probs))).alias("q")).first()["q"] or []
         edges = sorted({float(x) for x in q if x is not None and not math.isnan(x)})
     splits = [float("-inf"), *edges, float("inf")]
     if not edges:

@@ -184,8 +184,9 @@ SELECT row_id, fare_amount, car_condition, weather, traffic_condition,
        sin(hour * (2 * pi() / 24)) AS hour_sin, cos(hour * (2 * pi() / 24)) AS hour_cos,
        sin(weekday * (2 * pi() / 7)) AS weekday_sin, cos(weekday * (2 * pi() / 7)) AS weekday_cos,
        (weekday IN (5, 6))::INTEGER AS is_weekend,
-       ({" OR ".join(
-           f"{_point_sql(f'{e}_latitude', f'{e}_longitude', geo.LANDMARKS_FITTED[a])} < 2.0"
-           for e in ("pickup", "dropoff") for a in geo.AIRPORTS)})::INTEGER AS is_airport_trip
+       CASE WHEN pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL
+            THEN ({" OR ".join(
+                f"{_point_sql(f'{e}_latitude', f'{e}_longitude', geo.LANDMARKS_FITTED[a])} < 2.0"
+                for e in ("pickup", "dropoff") for a in geo.AIRPORTS)})::INTEGER END AS is_airport_trip
 FROM t
 """

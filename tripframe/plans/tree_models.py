@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-import os
 import random
 
 import numpy as np
@@ -27,17 +26,17 @@ from tripframe.operators.ranking import global_index
 from tripframe.operators.sampling import hash_fold, hash_unit
 from tripframe.operators.stages import AIRPORT_FEATURES, CATEGORY_FEATURES, TripFeatures
 from tripframe.plans.common import test_trips, training_trips
-from tripframe.session import model_root, spread, work_path
+from tripframe.session import model_root, place_rows, work_path
 
 _FITTED: dict[tuple, PipelineModel] = {}
 
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(training_trips(spark, tables_dir))
+    return place_rows(training_trips(spark, tables_dir))
 
 
 def _cached_fit(spark: SparkSession, tables_dir: str, name: str, kind: str, log_target: bool, **params) -> PipelineModel:
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), name)
+    key = (spark.sparkContext.applicationId, default_model_path(spark, tables_dir), name)
     if key not in _FITTED:
         _FITTED[key] = fit_fare_model(_train(spark, tables_dir), regressor(kind, **params), log_target=log_target)
     return _FITTED[key]
@@ -79,7 +78,7 @@ def fit_histogram_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = _train(spark, tables_dir).withColumn("_holdout", hash_unit("row_id", 7) < 0.1)
     model = fit_fare_model(
         train,
-        regressor("gbt", maxIter=300, maxDepth=5, stepSize=0.08, maxBins=255, validationIndicatorCol="_holdout", validationTol=0.0001),
+        regressor("gbt", maxIter=300, maxDepth=4, stepSize=0.08, maxBins=255, validationIndicatorCol="_holdout", validationTol=0.0001),
         log_target=False,
     )
     rounds = len(regressor_stage(model).trees)
