@@ -17,6 +17,7 @@ from tripframe.functions import geo
 from tripframe.functions.labels import normalize_label
 from tripframe.functions.temporal import parse_export_ts
 from tripframe.operators import cleaning as cl
+from tripframe.operators.ranking import exact_quantiles, long_values
 from tripframe.plans.common import METRO_WHERE_SQL, trips
 from tripframe.session import work_path
 from tripframe.sources.trips import TRIP_COLUMNS, ingest_trips, write_table
@@ -127,6 +128,47 @@ def clean_trips_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, work_path(spark, "trips_verified"))
 
 
+LABELS = ["car_condition", "weather", "traffic_condition"]
+IMPUTED = [
+    "fare_amount", *COORDS, "passenger_count", "hour", "day", "month", "weekday", "year",
+    "jfk_dist", "ewr_dist", "lga_dist", "sol_dist", "nyc_dist", "distance", "bearing",
+]
+
+
+def clean_trips_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair instead of removal: missing numbers become their column's median, then repeats go.
+
+    A coordinate of exactly zero is missing too. Of trips that are equal in every column but the line
+    number, the lowest line stays. No other row is removed.
+    """
+    raw = trips(spark, tables_dir)
+    present = {c: F.when(~F.isnan(F.col(c).cast("double")) & ((F.col(c) != 0) | F.lit(c not in COORDS)), F.col(c).cast("double")) for c in IMPUTED}
+    typed = raw.select("row_id", parse_export_ts(F.col("pickup_datetime")).alias("pickup_ts"), *LABELS, *[v.alias(c) for c, v in present.items()])
+    medians = exact_quantiles(long_values(typed, IMPUTED), "value", [0.5], ["column_name"]).collect()
+    filled = typed.fillna({r["column_name"]: r["value"] for r in medians})
+    others = [c for c in filled.columns if c != "row_id"]
+    kept = filled.groupBy(*others).agg(F.min("row_id").alias("row_id")).select("row_id", *others)
+    return write_table(kept, work_path(spark, "trips_imputed"))
+
+
+def _present_sql(c: str) -> str:
+    zero = f" OR {c} = 0" if c in COORDS else ""
+    return f"CASE WHEN {c}::VARCHAR LIKE '%nan'{zero} THEN NULL ELSE {c}::DOUBLE END"
+
+
+CLEAN_TRIPS_IMPUTED_SQL = f"""
+WITH t AS (
+    SELECT row_id, CASE WHEN regexp_matches(pickup_datetime, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} UTC$')
+                        THEN try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') END AS pickup_ts,
+           {", ".join(LABELS)}, {", ".join(f"{_present_sql(c)} AS {c}" for c in IMPUTED)}
+    FROM trip_records
+),
+m AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in IMPUTED)} FROM t),
+f AS (SELECT row_id, pickup_ts, {", ".join(LABELS)}, {", ".join(f"coalesce({c}, m_{c}) + 0.0 AS {c}" for c in IMPUTED)} FROM t, m)
+SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM f GROUP BY ALL
+"""
+
+
 def _repair_sql(c: str) -> str:
     limit = math.pi if c.endswith("longitude") else math.pi / 2
     return f"CASE WHEN abs({c}) > {limit!r} THEN radians({c}) ELSE {c} END"

@@ -359,6 +359,40 @@ SELECT floor(degrees(pickup_latitude) / 0.01)::INTEGER AS cell_lat, floor(degree
 FROM metro GROUP BY 1, 2
 """
 
+
+
+def route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, median fare and commonest fare from each 0.01-degree pickup cell to each dropoff cell.
+
+    A busy route whose commonest fare makes up nearly all trips has a flat rate. Equal fares of a
+    route are counted first, so a busy route is small before its median is taken.
+    """
+    cell = lambda end, axis: F.floor(F.degrees(f"{end}_{axis}") / 0.01).cast("int")
+    route = {f"{end}_cell_{short}": cell(end, axis) for end in ("pickup", "dropoff") for short, axis in (("lat", "latitude"), ("lon", "longitude"))}
+    fares = metro_trips(spark, tables_dir).select(*[c.alias(n) for n, c in route.items()], "fare_amount")
+    counted = fares.groupBy(*route, "fare_amount").agg(F.count(F.lit(1)).alias("n"))
+    common = F.struct("n", -F.col("fare_amount"))
+    return counted.groupBy(*route).agg(
+        F.sum("n").alias("trips"),
+        F.percentile("fare_amount", F.lit(0.5), F.col("n")).alias("median_fare"),
+        F.max_by("fare_amount", common).alias("common_fare"),
+        (F.max("n") / F.sum("n")).alias("common_share"),
+    )
+
+
+ROUTE_FARES_SQL = f"""
+WITH {METRO_CTE_SQL},
+r AS (SELECT floor(degrees(pickup_latitude) / 0.01)::INTEGER AS pickup_cell_lat, floor(degrees(pickup_longitude) / 0.01)::INTEGER AS pickup_cell_lon,
+             floor(degrees(dropoff_latitude) / 0.01)::INTEGER AS dropoff_cell_lat, floor(degrees(dropoff_longitude) / 0.01)::INTEGER AS dropoff_cell_lon,
+             fare_amount FROM metro),
+n AS (SELECT * EXCLUDE (fare_amount), fare_amount, count(*) AS n FROM r GROUP BY ALL),
+c AS (SELECT * EXCLUDE (fare_amount, n), fare_amount AS common_fare, n FROM n
+      QUALIFY row_number() OVER (PARTITION BY pickup_cell_lat, pickup_cell_lon, dropoff_cell_lat, dropoff_cell_lon ORDER BY n DESC, fare_amount) = 1),
+m AS (SELECT * EXCLUDE (fare_amount), count(*)::BIGINT AS trips, median(fare_amount) AS median_fare FROM r GROUP BY ALL)
+SELECT m.*, common_fare, n / trips AS common_share
+FROM m JOIN c USING (pickup_cell_lat, pickup_cell_lon, dropoff_cell_lat, dropoff_cell_lon)
+"""
+
 # ---------------------------------------------------------------------------------------------
 # Correlation
 

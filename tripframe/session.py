@@ -8,6 +8,7 @@ it is read from the session and used as given. Only a local-mode session without
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -106,3 +107,8 @@ def place_rows(df: DataFrame, key: str = "row_id", rows_each: int = 50_000) -> D
     """
     parts = max(8, -(-df.count() // rows_each))
     return df.repartition(parts, key).sortWithinPartitions(key)
+
+
+def stream_path(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a stream over ``source``, so that a later run finds its checkpoint."""
+    return os.path.join(shared_root(spark), "tripframe-streams", f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
