@@ -142,6 +142,8 @@ def solve_elastic_net(g: Gram, alpha: float, l1_ratio: float, tol: float = 1e-13
             w[j] = new
         if delta < tol:
             break
+    else:
+        raise ArithmeticError(f"coordinate descent has not converged after {max_iter} sweeps (last change {delta:g})")
     return float(ym - xm @ w), w
 
 

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from tripframe.session import checkpoint, shuffle_partitions
 
-# Rows of a broadcast side are bounded by this; larger offset tables are joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 _PID = "_tf_pid"
 _LOCAL = "_tf_local"
 _TIE = "_tf_tie"
@@ -52,10 +49,6 @@ def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
     return checkpoint(ranged)
 
 
-def _maybe_broadcast(small: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(small) if rows <= BROADCAST_ROW_LIMIT else small
-
-
 def global_index(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -73,8 +66,7 @@ def global_index(
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a window without partitioning is fine on this small table.
     offsets = counts.select(_PID, "_first", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_offset"))
-    nparts = ranged.rdd.getNumPartitions()
-    out = ranged.join(_maybe_broadcast(offsets, nparts), _PID)
+    out = ranged.join(F.broadcast(offsets), _PID)
     out = out.withColumn(index_col, F.col("_offset") + F.col(_LOCAL) - F.col("_first"))
     return out.drop(_PID, _LOCAL, "_offset", "_first")
 
