@@ -23,7 +23,7 @@ from tripframe.llm.text import column, read_documents
 
 UNITS = 8
 PIECE, LEAD = 120, 8
-#: Texts per language that the network is fitted to, chosen by a hash of the text.
+#: Texts per language, about, that the network is fitted to; drawn with a fixed seed.
 SAMPLE_PER_LANGUAGE = 400
 STEPS, BATCH, RATE = 300, 256, 0.02
 UNKNOWN = "und"
