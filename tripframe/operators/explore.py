@@ -52,9 +52,7 @@ def value_counts(df: DataFrame, col: str, share: bool = True) -> DataFrame:
     """Frequency per non-null value, with the share of the column's non-null count."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("long").alias("rows"))
     if share:
-        total = Window.partitionBy(F.lit(1))
-        # The counts table has one row per distinct value; a global window over it is small.
-        counts = counts.withColumn("share", F.col("rows") / F.sum("rows").over(total))
+        counts = counts.withColumn("share", F.col("rows") / counts.agg(F.sum("rows")).scalar())
     return counts
 
 
@@ -136,35 +134,33 @@ def with_average_rank(df: DataFrame, col: str, rank_col: str) -> DataFrame:
 def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, id_col: str) -> DataFrame:
     """The first ``k`` distinct rows in ``order`` (rows sharing ``id_col`` are copies), ranked from 1.
 
-    Each attempt is a distributed top-L (a per-partition heap merged on one task, never a full
-    sort). Copies are adjacent in the order, so when the top L rows hold fewer than k distinct ids,
-    L doubles until they do or the table is exhausted: exact without removing copies table-wide.
+    Copies are removed by an aggregate that already combines them in the tasks that read them; the rest
+    is one distributed top-k.
     """
-    limit = k
-    while True:
-        top = df.orderBy(*order).limit(limit).dropDuplicates([id_col])
-        got = top.count()
-        if got >= k or limit >= df.count():
-            break
-        limit *= 2
-    rows = top.orderBy(*order).limit(k)
+    rows = df.dropDuplicates([id_col]).orderBy(*order).limit(k)
     # At most k rows: numbering them needs no partitioning.
     return rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def value_frequencies(df: DataFrame, by: str, col: str) -> DataFrame:
+    """Rows per non-null group and value, as ``by, _v, _rows``: all that order statistics and densities need."""
+    base = df.select(by, F.col(col).alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
+    return base.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5, method: str = "exact") -> DataFrame:
     """Quartiles, whiskers (furthest data within k·IQR) and outlier count per non-null group."""
     base = df.select(by, F.col(col).alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
     q = quantile_columns(base, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by], method)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("_lo", F.col("q1") - k * F.col("iqr")).withColumn("_hi", F.col("q3") + k * F.col("iqr"))
-    # One row per group; adaptive execution broadcasts it when its measured size allows.
-    joined = base.join(q.select(by, "_lo", "_hi"), by)
+    # Equal values are counted first, so that no group of rows travels to the join on its label.
+    joined = value_frequencies(df, by, col).join(q.select(by, "_lo", "_hi"), by)
     whisk = joined.groupBy(by).agg(
-        F.count(F.lit(1)).cast("long").alias("trips"),
+        F.sum("_rows").cast("long").alias("trips"),
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).cast("long").alias("outliers"),
+        F.sum(F.when((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi")), F.col("_rows")).otherwise(0)).cast("long").alias("outliers"),
     )
     return whisk.join(q, by).select(by, "trips", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
 
@@ -175,8 +171,8 @@ def density_curve(
     """Gaussian kernel density per group on a fixed grid (the table behind a violin plot).
 
     Bandwidth per group: h = 0.9·min(s, IQR/1.34)·n^(-1/5), or s·n^(-1/5) when that is 0. The
-    density at x is the mean over the group of φ((x - f)/h)/h. The grid is exploded per row and
-    reduced by a partial aggregate, so each task holds only its rows times the grid.
+    density at x is the mean over the group of φ((x - f)/h)/h, taken over distinct values weighted by
+    their counts.
     """
     base = df.select(by, F.col(col).alias("_v")).where(F.col(by).isNotNull() & F.col("_v").isNotNull())
     q = quantile_columns(base, "_v", {"_q1": 0.25, "_q3": 0.75}, [by], method)
@@ -186,10 +182,10 @@ def density_curve(
     h0 = F.lit(0.9) * F.least(F.col("_s"), (F.col("_q3") - F.col("_q1")) / 1.34) * scale
     bw = bw.select(by, F.when(h0 > 0, h0).otherwise(F.col("_s") * scale).alias("bandwidth"))
     grid_arr = F.array(*[F.lit(float(x)) for x in grid])
-    joined = base.join(bw, by).select(by, "_v", "bandwidth", F.explode(grid_arr).alias("x"))
+    joined = value_frequencies(df, by, col).join(bw, by).select(by, "_v", "_rows", "bandwidth", F.explode(grid_arr).alias("x"))
     z = (F.col("x") - F.col("_v")) / F.col("bandwidth")
     kern = F.exp(-z * z / 2.0) / (F.col("bandwidth") * F.lit(math.sqrt(2.0 * math.pi)))
-    return joined.groupBy(by, "x").agg(F.first("bandwidth").alias("bandwidth"), F.avg(kern).alias("density"))
+    return joined.groupBy(by, "x").agg(F.first("bandwidth").alias("bandwidth"), (F.sum(kern * F.col("_rows")) / F.sum("_rows")).alias("density"))
 
 
 def right_closed_bins(x: Column, edges: Sequence[float]) -> tuple[Column, Column]:
