@@ -85,7 +85,23 @@ def test_ablation_base_equals_cv(spark, sf001):
     cv = {r["fold"]: r for r in lm.cross_validate_ols(spark, sf001).collect()}
     ab = {r["variant"]: r for r in lm.ablation_categories(spark, sf001).collect()}
     assert abs(ab["base"]["mean_mae"] - cv["mean"]["mae"]) < 1e-9
-    assert ab["with_categories"]["mean_mae"] > 0
+    # Categories carry no signal here; fitting their columns on the first, small folds costs about 2%.
+    assert abs(ab["with_categories"]["mean_mae"] / ab["base"]["mean_mae"] - 1) < 0.03
+
+
+def test_label_summary_equals_indicator_columns(spark):
+    # Made-up trips with a missing label.
+    numbers = [[(i * k) % 7 + 0.5 * k for k in range(1, 7)] for i in range(30)]
+    cats = [("good" if i % 3 else "bad", ["sunny", "stormy", None][i % 3 if i % 4 else 2], "a" if i % 5 else "b") for i in range(30)]
+    names = [*lm.OLS_FEATURES, lm.LABEL]
+    schema = ", ".join([f"{c} double" for c in names] + [f"{c} string" for c in lm.CATEGORY_FEATURES] + ["block int"])
+    df = spark.createDataFrame([(*n[: len(names)], *c, 0) for n, c in zip(numbers, cats)], schema)
+    labels = sorted({(c, row[j]) for row in cats for j, c in enumerate(lm.CATEGORY_FEATURES) if row[j]})
+    got = lm._grams_with_labels(df, labels)[0]
+    x = np.array([[*n[: len(names) - 1], *[float(c[lm.CATEGORY_FEATURES.index(k)] == v) for k, v in labels]] for n, c in zip(numbers, cats)])
+    y = np.array([n[len(names) - 1] for n in numbers])
+    assert np.allclose(got.cxx, np.cov(x.T, bias=True) * len(x)) and np.allclose(got.xm, x.mean(axis=0))
+    assert np.allclose(got.cxy, (x - x.mean(axis=0)).T @ (y - y.mean()))
 
 
 def test_tune_on_sample_one_choice(spark, sf001):

@@ -10,6 +10,8 @@ involved) followed by a tiny solve on the driver; predictions are native column
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -103,15 +105,6 @@ def what_if_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _onehot_columns(labels: dict[str, list[str]]) -> list[tuple[str, str, str]]:
-    """(feature name, column, label) of drop-first one-hot columns over learned labels."""
-    return [(f"{c}__{i}", c, lab[i]) for c, lab in labels.items() for i in range(1, len(lab))]
-
-
-def _with_onehot(df: DataFrame, cols: list[tuple[str, str, str]]) -> DataFrame:
-    return df.withColumns({name: F.coalesce((F.col(c) == F.lit(label)).cast("double"), F.lit(0.0)) for name, c, label in cols})
-
-
 CONTRASTS = [
     ("traffic", "traffic_condition", "Flow Traffic", "Congested Traffic"),
     ("weather", "weather", "sunny", "stormy"),
@@ -122,24 +115,18 @@ CONTRASTS = [
 def category_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean predicted fare change when one category moves between two labels, other inputs fixed."""
     train = _train(spark, tables_dir)
-    oh = _onehot_columns(learn_labels(train, CATEGORY_FEATURES))
-    feats = [*OLS_FEATURES, *[n for n, _, _ in oh]]
-    b0, w = lin.solve_ridge(lin.gram(_with_onehot(train, oh), feats, LABEL), 0.0)
-    test = _test(spark, tables_dir)
-    variants = F.array(
-        *[F.struct(F.lit(name).alias("contrast"), F.lit(col).alias("col"), F.lit(a).alias("first"), F.lit(b).alias("second")) for name, col, a, b in CONTRASTS]
-    )
-    rows = test.select(*OLS_FEATURES, *CATEGORY_FEATURES, F.inline(variants))
-
-    def predict_with(which: str) -> F.Column:
-        set_cols = {c: F.when(F.col("col") == F.lit(c), F.col(which)).otherwise(F.col(c)) for c in CATEGORY_FEATURES}
-        out = lin.prediction(OLS_FEATURES, b0, w[: len(OLS_FEATURES)])
-        for (name, c, label), wi in zip(oh, w[len(OLS_FEATURES):]):
-            out = out + F.lit(float(wi)) * F.coalesce((set_cols[c] == F.lit(label)).cast("double"), F.lit(0.0))
-        return out
-
-    change = predict_with("second") - predict_with("first")
-    return rows.groupBy("contrast").agg(F.count(F.lit(1)).cast("long").alias("rows"), F.avg(change).alias("mean_change"))
+    learned = learn_labels(train, CATEGORY_FEATURES)
+    labels = [(c, v) for c, values in learned.items() for v in values]
+    used = [(c, v) for c, values in learned.items() for v in values[1:]]
+    p = len(OLS_FEATURES)
+    summary = _grams_with_labels(train.withColumn("block", F.lit(0)), labels).get(0, lin.Gram.zero(p + len(labels)))
+    _, w = lin.solve_ridge(summary.select([*range(p), *[p + labels.index(x) for x in used]]), 0.0)
+    effect = dict(zip(used, w[p:]))
+    # The model is linear, so a change of label moves the fare of every row by the same amount.
+    changes = [(name, float(effect.get((c, second), 0.0) - effect.get((c, first), 0.0))) for name, c, first, second in CONTRASTS]
+    moves = F.array(*[F.struct(F.lit(name).alias("contrast"), F.lit(change).alias("change")) for name, change in changes])
+    rows = _test(spark, tables_dir).select(F.inline(moves))
+    return rows.groupBy("contrast").agg(F.count(F.lit(1)).cast("long").alias("rows"), F.avg("change").alias("mean_change"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -193,6 +180,59 @@ def cross_validate_ols(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return spark.createDataFrame(rows, "fold string, train_rows bigint, valid_rows bigint, mae double, rmse double, r2 double")
 
 
+def _grams_with_labels(df: DataFrame, labels: list[tuple[str, str]]) -> dict[int, lin.Gram]:
+    """Per block, the summary of the numeric features followed by one 0/1 column per (category, label).
+
+    The products of 0/1 columns are counts and sums per label, so rows are first reduced to one per
+    block and combination of labels; no 0/1 column is ever built.
+    """
+    measures = [*OLS_FEATURES, LABEL]
+    numeric = lin.gram_by(df, "block", OLS_FEATURES, LABEL)
+    sums = [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(measures)]
+    cells = lin.complete_rows(df, measures).groupBy("block", *CATEGORY_FEATURES).agg(F.count(F.lit(1)).alias("n"), *sums).persist()
+    entry = {c: F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in CATEGORY_FEATURES}
+    single = cells.select("*", F.explode(F.array(*entry.values())).alias("e")).where(F.col("e.v").isNotNull())
+    single = single.groupBy("block", "e").agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(len(measures))])
+    both = [F.struct(entry[a].alias("a"), entry[b].alias("b")) for a, b in combinations(CATEGORY_FEATURES, 2)]
+    pairs = cells.select("block", "n", F.inline(F.array(*both))).where(F.col("a.v").isNotNull() & F.col("b.v").isNotNull())
+    singles, pairs = single.collect(), pairs.groupBy("block", "a", "b").agg(F.sum("n").alias("n")).collect()
+    cells.unpersist()
+
+    p = len(OLS_FEATURES)
+    slot = {label: p + j for j, label in enumerate(labels)}
+    out = {}
+    for block, g in numeric.items():
+        together = np.zeros((p + len(labels), p + len(labels)))  # rows that have both labels
+        xm, cxy, cxx = np.zeros(len(together)), np.zeros(len(together)), np.zeros_like(together)
+        xm[:p], cxy[:p] = g.xm, g.cxy
+        for r in singles:
+            if r["block"] == block:
+                j, n = slot[tuple(r["e"])], r["n"]
+                together[j, j] = n
+                xm[j] = n / g.n
+                cxx[j, :p] = cxx[:p, j] = [r[f"s{i}"] - n * g.xm[i] for i in range(p)]
+                cxy[j] = r[f"s{p}"] - n * g.ym
+        for r in pairs:
+            if r["block"] == block:
+                a, b = slot[tuple(r["a"])], slot[tuple(r["b"])]
+                together[a, b] = together[b, a] = r["n"]
+        cxx[p:, p:] = together[p:, p:] - g.n * np.outer(xm[p:], xm[p:])
+        cxx[:p, :p] = g.cxx
+        out[block] = lin.Gram(g.n, xm, g.ym, cxx, cxy, g.cyy)
+    return out
+
+
+def _label_effects(labels: list[tuple[str, str]], weights: Sequence[float]) -> F.Column:
+    """The sum of the weights of a row's labels; labels without a weight add nothing."""
+    total = F.lit(0.0)
+    for c in CATEGORY_FEATURES:
+        known = [(v, w) for (name, v), w in zip(labels, weights) if name == c]
+        if known:
+            effects = F.create_map(*[F.lit(x) for v, w in known for x in (v, float(w))])
+            total = total + F.coalesce(F.try_element_at(effects, F.col(c)), F.lit(0.0))
+    return total
+
+
 def ablation_categories(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Expanding-window CV MAE of least squares with and without drop-first category columns."""
     df, n, m = _blocks(_cv_rows(spark, tables_dir), k)
@@ -203,24 +243,22 @@ def ablation_categories(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
         .distinct()
         .collect()
     )
-    all_labels = {c: sorted({r["v"] for r in lab_rows if r["c"] == c}) for c in CATEGORY_FEATURES}
-    full = [(f"{c}__{j}", c, v) for c, labs in all_labels.items() for j, v in enumerate(labs)]
-    feats = [*OLS_FEATURES, *[name for name, _, _ in full]]
-    grams = lin.gram_by(_with_onehot(df, full), "block", feats, LABEL)
+    labels = sorted({(r["c"], r["v"]) for r in lab_rows})
+    grams = _grams_with_labels(df, labels)
+    p = len(OLS_FEATURES)
     out = []
     for variant in ("base", "with_categories"):
         preds = {}
-        acc = lin.Gram.zero(len(feats))
+        acc = lin.Gram.zero(p + len(labels))
         for fold in range(k):
-            acc = acc + grams.get(fold, lin.Gram.zero(len(feats)))
-            idx = list(range(len(OLS_FEATURES)))
+            acc = acc + grams.get(fold, lin.Gram.zero(p + len(labels)))
+            used = []
             if variant == "with_categories":
-                seen = {c: sorted({r["v"] for r in lab_rows if r["c"] == c and r["block"] <= fold}) for c in CATEGORY_FEATURES}
-                keep = {(c, v) for c, labs in seen.items() for v in labs[1:]}
-                idx += [len(OLS_FEATURES) + j for j, (_, c, v) in enumerate(full) if (c, v) in keep]
-            b0, w = lin.solve_ridge(acc.select(idx), 0.0)
-            preds[fold] = lin.prediction([feats[i] for i in idx], b0, w)
-        errs = _fold_errors(_with_onehot(df, full), preds, k)
+                for c in CATEGORY_FEATURES:
+                    used += sorted({(c, r["v"]) for r in lab_rows if r["c"] == c and r["block"] <= fold})[1:]
+            b0, w = lin.solve_ridge(acc.select([*range(p), *[p + labels.index(x) for x in used]]), 0.0)
+            preds[fold] = lin.prediction(OLS_FEATURES, b0, w[:p]) + _label_effects(used, w[p:])
+        errs = _fold_errors(df, preds, k)
         maes = [errs[f][1] for f in range(k) if f in errs]
         out.append((variant, float(np.mean(maes)), float(np.std(maes))))
     return spark.createDataFrame(out, "variant string, mean_mae double, std_mae double")
