@@ -2,8 +2,11 @@
 a fixed seed, and predict identically after a reload."""
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tests.conftest import duck
+from tripframe.operators.boosting import fit_boosted_trees
 from tripframe.plans import tree_models as tm
 from tripframe.plans.common import METRO_CTE_SQL
 
@@ -28,11 +31,10 @@ def test_forest_beats_mean_and_tree(spark, sf001, mean_predictor_mae):
 def test_importances(spark, sf001):
     imp = tm.model_importance(spark, sf001).collect()
     assert len(imp) == 19 and abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9
-    assert imp[0]["feature"] in {"distance", "jfk_dist", "nyc_dist", "ewr_dist", "lga_dist", "sol_dist"}
+    assert imp[0]["feature"] == "distance"
     perm = tm.permutation_importance(spark, sf001).collect()
     assert len(perm) == 19
-    top = [r["feature"] for r in perm[:3]]
-    assert "distance" in top
+    assert perm[0]["feature"] == "distance"
 
 
 def test_reload_gives_identical_predictions(spark, sf001):
@@ -64,3 +66,38 @@ def test_boosting_training_loss_never_rises(spark, sf0001):
     losses = gbt.evaluateEachIteration(features.transform(with_label(train, False)), "squared")
     assert len(losses) == 20
     assert all(b <= a + 1e-9 for a, b in zip(losses, losses[1:]))
+
+
+@pytest.fixture(scope="module")
+def points(spark):
+    """Made-up rows whose label depends on the first of three inputs only."""
+    rows = [(i, Vectors.dense([i % 17, (i * 7) % 11, (i * 5) % 13]), float(3 * (i % 17)), i % 10 == 0) for i in range(400)]
+    return spark.createDataFrame(rows, ["row_id", "features", "label", "held"])
+
+
+def test_boosting_stops_when_held_out_rows_stop_improving(points):
+    noisy = points.withColumn("label", F.col("label") + F.pmod(F.hash("row_id"), F.lit(7)))
+    model = fit_boosted_trees(noisy, ["a", "b", "c"], rounds=30, rate=0.7, max_depth=5, holdout="held", patience=2)
+    errors = model.evaluateEachIteration(noisy.where("held"), "squared")[1:]  # the first tree is the mean
+    assert len(errors) < 30 and errors.index(min(errors)) == len(errors) - 3
+
+
+def test_each_tree_sees_its_share_of_features(points):
+    model = fit_boosted_trees(
+        points, ["a", "b", "b"], rounds=5, rate=0.5, max_depth=3, row_share=0.8, feature_share=0.5, rounds_per_checkpoint=2
+    )
+    used = [{i for i, v in enumerate(t.featureImportances.toArray()) if v > 0} for t in model.trees[1:]]
+    assert len(used) == 5 and all(u <= {0} or u <= {1, 2} for u in used)
+
+
+def test_leaderboard_has_one_winner(spark, sf0001):
+    quick = [("linear", "linear", {}), ("boosting", "gbt", dict(maxIter=5, maxDepth=3, stepSize=0.5))]
+    rows = tm.compare_fare_models(spark, sf0001, candidates=quick).collect()
+    assert [r["winner"] for r in sorted(rows, key=lambda r: r["rank"])] == [True, False]
+    assert min(rows, key=lambda r: r["cv_mae"])["winner"] and all(r["test_rmse"] >= r["test_mae"] for r in rows)
+
+
+def test_boosting_reports_its_rounds(spark, sf0001):
+    rows = {r["split"]: r for r in tm.fit_histogram_boosting(spark, sf0001, rounds=3).collect()}
+    assert rows["rounds"]["rows"] == 3 and rows["rounds"]["mae"] is None
+    assert rows["test"]["rmse"] >= rows["test"]["mae"] > 0

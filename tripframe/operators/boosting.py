@@ -1,0 +1,100 @@
+"""Boosted regression trees grown round by round.
+
+MLlib's own booster draws features anew at every node and stops by a tolerance. This one grows each
+tree with MLlib on a seeded part of the rows and of the features, and can stop once held-out rows have
+not improved for some rounds. The result is an ordinary ``GBTRegressionModel``.
+"""
+
+from __future__ import annotations
+
+import random
+from collections.abc import Sequence
+
+from pyspark import SparkContext
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripframe.operators.sampling import hash_unit
+from tripframe.session import checkpoint
+
+
+def ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float], output: str = "prediction") -> GBTRegressionModel:
+    """The weighted sum of ``trees`` as one model on the column ``features``."""
+    gateway = SparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    shares = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        members[i] = tree._java_obj
+        shares[i] = float(weight)
+    model = GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{trees[-1].uid}", members, shares))
+    return model.setFeaturesCol("features").setPredictionCol(output)
+
+
+def fit_boosted_trees(
+    data: DataFrame,
+    groups: Sequence[str],
+    rounds: int,
+    rate: float,
+    max_depth: int,
+    max_bins: int = 64,
+    row_share: float = 1.0,
+    feature_share: float = 1.0,
+    holdout: str | None = None,
+    patience: int = 10,
+    seed: int = 42,
+    key: str = "row_id",
+    rounds_per_checkpoint: int = 20,
+) -> GBTRegressionModel:
+    """Squared-loss boosting of ``label`` on the vector ``features``.
+
+    The model starts from the mean label; each round adds ``rate`` times a tree fitted to what is
+    left. A tree sees the rows whose seeded hash of ``key`` falls into ``row_share`` and
+    ``feature_share`` of the distinct names in ``groups``, which names the input behind each slot of
+    the vector. Rows where ``holdout`` is true are never fitted; growth stops when their squared error
+    has not reached a new low for ``patience`` rounds.
+
+    What is left of each label is written to the shared checkpoint folder every
+    ``rounds_per_checkpoint`` rounds, so that a round only evaluates the trees grown since.
+    """
+    rng = random.Random(seed)
+    names = sorted(set(groups))
+    used = max(1, round(feature_share * len(names)))
+    held = F.col(holdout) if holdout else F.lit(False)
+    base = checkpoint(data.select(F.col(key).alias("_key"), "features", F.col("label").alias("_left"), held.alias("_held"))).persist()
+    start = DecisionTreeRegressor(featuresCol="features", labelCol="_left", maxDepth=0).fit(base.where(~F.col("_held")))
+    trees, weights = [start], [1.0]
+    written = 0  # trees already taken off the column _left
+    lowest, lowest_round = float("inf"), 0
+    for number in range(1, rounds + 1):
+        recent = ensemble(trees[written:], weights[written:], "_recent").transform(base)
+        left = recent.select("_key", "features", (F.col("_left") - F.col("_recent")).alias("_left"), "_held")
+        if len(trees) - written >= rounds_per_checkpoint:
+            previous, base = base, checkpoint(left).persist()
+            previous.unpersist()
+            left, written = base, len(trees)
+        rows = left.where(~F.col("_held"))
+        if row_share < 1:
+            rows = rows.where(hash_unit("_key", seed + number) < row_share)
+        vector = "features"
+        if used < len(names):
+            chosen = set(rng.sample(names, used))
+            # A slot set to zero everywhere can't be split on, and the others keep their positions.
+            mask = Vectors.dense([float(name in chosen) for name in groups])
+            rows = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="_part").transform(rows)
+            vector = "_part"
+        tree = DecisionTreeRegressor(featuresCol=vector, labelCol="_left", maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(rows)
+        trees.append(tree)
+        weights.append(rate)
+        if holdout:
+            scored = tree.setFeaturesCol("features").setPredictionCol("_new").transform(left.where("_held"))
+            error = scored.agg(F.avg((F.col("_left") - rate * F.col("_new")) ** 2)).first()[0]
+            if error is not None and error < lowest:
+                lowest, lowest_round = error, number
+            elif number - lowest_round >= patience:
+                break
+    base.unpersist()
+    return ensemble(trees, weights)

@@ -12,6 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -20,6 +23,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.operators.boosting import fit_boosted_trees
 from tripframe.operators.evaluation import regression_metrics
 from tripframe.operators.models import fare_pipeline, feature_names, fit_fare_model, regressor, regressor_stage, with_label
 from tripframe.operators.ranking import global_index
@@ -72,29 +76,38 @@ def fit_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_metrics(model, spark, tables_dir)
 
 
-def fit_histogram_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Binned boosting (255 bins, trees of at most 31 leaves, rate 0.08, up to 300 rounds) with early
-    stopping on a held-out tenth of the training rows."""
-    train = _train(spark, tables_dir).withColumn("_holdout", hash_unit("row_id", 7) < 0.1)
-    model = fit_fare_model(
-        train,
-        regressor("gbt", maxIter=300, maxDepth=4, stepSize=0.08, maxBins=255, validationIndicatorCol="_holdout", validationTol=0.0001),
-        log_target=False,
-    )
-    rounds = len(regressor_stage(model).trees)
+def _boosting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows in few, larger partitions: each boosting round is a chain of short jobs."""
+    return place_rows(training_trips(spark, tables_dir), rows_each=200_000, least=2)
+
+
+def _boosted(train: DataFrame, **params) -> PipelineModel:
+    """A fare pipeline whose trees are grown one by one (see ``fit_boosted_trees``)."""
+    data = with_label(train, log_target=False)
+    # A depth-0 tree closes the pipeline while the stages before it are fitted; the boosted trees replace it.
+    prepared = fit_fare_model(train, regressor("decision_tree", maxDepth=0), log_target=False)
+    stages = prepared.stages[:-1]
+    groups = [_category_of(name) for name in feature_names(prepared)]
+    return PipelineModel(stages=[*stages, fit_boosted_trees(PipelineModel(stages=stages).transform(data), groups, **params)])
+
+
+def fit_histogram_boosting(spark: SparkSession, tables_dir: str, rounds: int = 300) -> DataFrame:
+    """Binned boosting (255 bins, trees of at most 31 leaves, rate 0.08, up to 300 rounds) that stops when
+    a held-out tenth of the training rows has not improved for ten rounds."""
+    train = _boosting_rows(spark, tables_dir).withColumn("_holdout", hash_unit("row_id", 7) < 0.1)
+    # Four levels have 16 leaves; five could have 32.
+    model = _boosted(train, rounds=rounds, rate=0.08, max_depth=4, max_bins=255, holdout="_holdout", patience=10)
+    used = len(regressor_stage(model).trees) - 1  # the first tree is the mean
     metrics = split_metrics(model, spark, tables_dir)
-    extra = spark.createDataFrame([("rounds", rounds)], "split string, rows bigint").select(
+    extra = spark.createDataFrame([("rounds", used)], "split string, rows bigint").select(
         "split", "rows", *[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "r2")]
     )
     return metrics.unionByName(extra)
 
 
-def fit_stochastic_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deep boosting with subsampling: 500 rounds, rate 0.05, depth 8, 80% of rows and of features."""
-    model = _cached_fit(
-        spark, tables_dir, "stochastic", "gbt", False,
-        maxIter=500, stepSize=0.05, maxDepth=8, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
-    )
+def fit_stochastic_boosting(spark: SparkSession, tables_dir: str, rounds: int = 500) -> DataFrame:
+    """Deep boosting (500 rounds, rate 0.05, depth 8), each tree on a seeded 80% of rows and of features."""
+    model = _boosted(_boosting_rows(spark, tables_dir), rounds=rounds, rate=0.05, max_depth=8, row_share=0.8, feature_share=0.8, seed=42)
     return split_metrics(model, spark, tables_dir)
 
 
@@ -187,9 +200,17 @@ GRID_DEPTHS = [10, None]
 GRID_MIN_SPLIT = [2, 5]
 
 
+def _keep_winner(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:
+    """Save the refitted winner of a search beside the default model of the same trips."""
+    path = f"{default_model_path(spark, tables_dir)}-{name}/{uuid.uuid4().hex}"
+    model.write().save(path)
+    _mark_complete(spark, path)
+    return path
+
+
 def grid_search_forest(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Every forest setting of a 2×2×2 grid scored by 5-fold CV R² on a seeded 10% sample; the best
-    is refitted on all training rows.
+    is refitted on all training rows and saved.
 
     An unlimited depth is MLlib's maximum (30); a minimum split size s is expressed as at least
     s // 2 rows per child.
@@ -204,9 +225,8 @@ def grid_search_forest(spark: SparkSession, tables_dir: str, fraction: float = 0
     scores = _cv(sample, rf, grid, "r2", "_fold", log_target=False, folds=5, parallelism=len(grid))
     order = sorted(range(len(combos)), key=lambda i: (-scores[i], combos[i][0], combos[i][1] if combos[i][1] is not None else 10**9, combos[i][2]))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    best = combos[order[0]]
-    fit_fare_model(train, regressor("random_forest", numTrees=best[0], maxDepth=best[1] or 30, minInstancesPerNode=max(1, best[2] // 2),
-                                    featureSubsetStrategy="all", seed=seed, maxBins=32, cacheNodeIds=True, maxMemoryInMB=2048), log_target=False)
+    winner = rf.copy(grid[order[0]])
+    _keep_winner(spark, tables_dir, "forest", fit_fare_model(train, winner, log_target=False))
     rows = [(t, d, s, float(scores[i]), rank[i], rank[i] == 1) for i, (t, d, s) in enumerate(combos)]
     return spark.createDataFrame(rows, "n_trees int, max_depth int, min_split int, mean_r2 double, rank int, best boolean")
 
@@ -215,30 +235,41 @@ LEADERBOARD = [
     ("linear", "linear", {}),
     ("decision_tree", "decision_tree", TREE),
     ("random_forest", "random_forest", FOREST),
-    ("boosting", "gbt", dict(maxIter=40, maxDepth=5, stepSize=0.2, maxBins=255)),
+    ("boosting", "gbt", dict(maxIter=300, maxDepth=4, stepSize=0.08, maxBins=255)),
 ]
 
 
-def compare_fare_models(spark: SparkSession, tables_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
+def compare_fare_models(
+    spark: SparkSession, tables_dir: str, folds: int = 3, seed: int = 42, candidates: Sequence[tuple] = tuple(LEADERBOARD)
+) -> DataFrame:
     """Linear, tree, forest and boosting fare models (log target) ranked by 3-fold CV MAE on the
     training rows; test metrics are reported but never used for the choice.
 
-    The candidates are independent, so their cross-validations and refits are submitted from
-    separate driver threads and run as concurrent Spark jobs.
+    The fits of all candidates and folds are independent, so they are submitted from separate driver
+    threads and run as concurrent Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    train = _train(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds))
-
-    def evaluate(candidate):
-        name, kind, params = candidate
-        cv_mae = _cv(train, regressor(kind, **params), [{}], "mae", "_fold", log_target=True, folds=folds)[0]
-        model = fit_fare_model(train.drop("_fold"), regressor(kind, **params), log_target=True)
-        m = {r["split"]: r for r in split_metrics(model, spark, tables_dir).collect()}["test"]
-        return (name, float(cv_mae), m["mae"], m["rmse"], m["r2"])
-
-    with ThreadPoolExecutor(max_workers=len(LEADERBOARD)) as pool:
-        rows = list(pool.map(evaluate, LEADERBOARD))
+    train = _train(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds)).persist()
+
+    def fold_error(kind: str, params: dict, fold: int) -> float:
+        model = fit_fare_model(train.where(F.col("_fold") != fold), regressor(kind, **params), log_target=True)
+        miss = F.abs(F.col("fare_amount") - F.col("prediction"))
+        return model.transform(train.where(F.col("_fold") == fold)).agg(F.avg(miss)).first()[0]
+
+    def test_metrics(kind: str, params: dict):
+        model = fit_fare_model(train, regressor(kind, **params), log_target=True)
+        return {r["split"]: r for r in split_metrics(model, spark, tables_dir).collect()}["test"]
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        # The longest fits (the last candidates) start first.
+        started = [
+            (name, [pool.submit(fold_error, kind, params, f) for f in range(folds)], pool.submit(test_metrics, kind, params))
+            for name, kind, params in reversed(candidates)
+        ]
+        rows = []
+        for name, errors, test in started:
+            m = test.result()
+            rows.append((name, float(np.mean([e.result() for e in errors])), m["mae"], m["rmse"], m["r2"]))
+    train.unpersist()
     order = sorted(range(len(rows)), key=lambda i: (rows[i][1], rows[i][0]))
     rank = {i: r + 1 for r, i in enumerate(order)}
     out = [(*r, rank[i], rank[i] == 1) for i, r in enumerate(rows)]
@@ -277,8 +308,6 @@ def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineMo
     Each save goes to a new subfolder of the model's folder; loading takes the first complete one
     (a save interrupted by a failure leaves an incomplete subfolder that is simply passed over).
     """
-    import uuid
-
     root = default_model_path(spark, tables_dir)
     key = (spark.sparkContext.applicationId, root)
     if key in _FITTED:
@@ -358,14 +387,16 @@ def draw_candidates(n: int, seed: int, space: dict | None = None) -> list[dict]:
 
 
 def tune_fare_model(spark: SparkSession, tables_dir: str, candidates: int = 3, folds: int = 3, seed: int = 42) -> DataFrame:
-    """Random search of boosted-tree settings by 3-fold CV MAE (log target), best refitted on all rows."""
+    """Random search of boosted-tree settings by 3-fold CV MAE (log target); the best is refitted on all
+    training rows and saved."""
     train = _train(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds))
     draws = draw_candidates(candidates, seed)
     est = regressor("gbt", seed=seed)
     grid = [{getattr(est, k): v for k, v in d.items()} for d in draws]
     scores = _cv(train, est, grid, "mae", "_fold", log_target=True, folds=folds)
     best = min(range(len(draws)), key=lambda i: (scores[i], i))
-    fit_fare_model(train.drop("_fold"), regressor("gbt", seed=seed, **draws[best]), log_target=True)
+    winner = fit_fare_model(train.drop("_fold"), regressor("gbt", seed=seed, **draws[best]), log_target=True)
+    _keep_winner(spark, tables_dir, "search", winner)
     rows = [
         (i, float(d["stepSize"]), int(d["maxIter"]), int(d["maxDepth"]), int(d["minInstancesPerNode"]), float(scores[i]), i == best)
         for i, d in enumerate(draws)

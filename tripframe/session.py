@@ -99,13 +99,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def place_rows(df: DataFrame, key: str = "row_id", rows_each: int = 50_000) -> DataFrame:
+def place_rows(df: DataFrame, key: str = "row_id", rows_each: int = 50_000, least: int = 8) -> DataFrame:
     """``df`` dealt by a hash of ``key`` and sorted by it, the same on every cluster.
 
     Learners that draw samples per partition then see the same rows in the same places, however the
     input was laid out and however many cores there are.
     """
-    parts = max(8, -(-df.count() // rows_each))
+    parts = max(least, -(-df.count() // rows_each))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
