@@ -75,6 +75,19 @@ def test_quality_fences_follow_the_source(spark):
     assert kept == {*range(60), *range(100, 160)}
 
 
+def test_junk_does_not_raise_its_own_limit(spark):
+    # all texts are made up; junk has symbols between its words
+    text = lambda i, symbols: " ".join(f"w{i}x{k}" + "#" * (k < symbols) for k in range(60))
+    good = [(i, text(i, 0), "aa", f"s{i % 15}") for i in range(90)]
+    alone = [(100, text(100, 40), "aa", "alone"), (101, text(101, 40), "zz", "alone"), (102, text(102, 40), None, None)]
+    part = [(110 + i, text(i, 40), "aa", "s1") for i in range(3)]
+    hot = [(200 + i, text(i, 30 + i % 30), "aa", "hot") for i in range(60)]
+    schema = "doc_id long, text string, lang string, source string"
+    for junk in (alone, part, hot, alone + part + hot):
+        kept = quality.filter_documents(spark.createDataFrame(good + junk, schema)).collect()
+        assert {r["doc_id"] for r in kept} == set(range(90))
+
+
 def test_repeated_lines_go_but_for_the_first(docs, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):

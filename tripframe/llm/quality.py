@@ -3,8 +3,9 @@
 Every document is measured once (words, symbols, repeated lines, repeated phrases). Two fixed
 base rules reject texts that are too short or mostly repetition. The remaining rules have no fixed
 cut-off: mergeable quantile sketches of each measure are built per language and source, and a
-document fails when it lies far above the usual spread both of its own source and of its whole
-language. Asking for both keeps documents of small or unusual sources.
+document fails when it lies far above the usual spread of its language. A source whose own spread is
+wider gets a higher limit, the more documents it has, but never more than ``MAX_EXCESS`` times that of
+its language: a source full of junk can't make junk usual.
 """
 
 from __future__ import annotations
@@ -27,6 +28,13 @@ MAX_REPEAT_PERCENT = 50
 RATES = {"symbols": 0.1, "duplicate_lines": 0.5, "repeats": 0.4}
 #: How many interquartile ranges above the third quartile a fence lies.
 SPREAD = 3.0
+#: A source counts as this many documents of its language at most, so that none sets the language's fence.
+SOURCE_WEIGHT = 12
+#: Documents like the lower three quarters of the corpus that are added to each language, and the number
+#: of documents with which a source gets half of its own excess over the language's fence.
+BACKING = 10
+#: How many times the language's fence a source's limit may be.
+MAX_EXCESS = 2.0
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
@@ -75,29 +83,53 @@ def _rate(m: Column, name: str) -> Column:
     return F.coalesce(part / F.nullif(whole, F.lit(0)), F.lit(0.0)).cast("double")
 
 
+def _fence(sketch: str) -> Column:
+    q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    return q3 + SPREAD * (q3 - q1)
+
+
+def _typical(n: int, highest: float = 1.0) -> Column:
+    """``n`` evenly spaced quantiles up to ``highest`` of each rate's sketch, as an array of structs of the rates."""
+    ranks = F.array(*[F.lit(highest * (i + 0.5) / n) for i in range(n)])
+    return F.arrays_zip(*[F.kll_sketch_get_quantile_double(r, ranks).alias(r) for r in RATES])
+
+
+def _language_fences(sources: DataFrame) -> DataFrame:
+    """(of_lang, lang_<rate>): the fence of each language, from the typical documents of its sources."""
+    sketches = [F.kll_sketch_agg_double(r).alias(r) for r in RATES]
+    # of a source with fewer documents than quantiles, as many quantiles as documents
+    share = lambda i: F.floor(i * F.least("n", F.lit(SOURCE_WEIGHT)) / SOURCE_WEIGHT)
+    own = sources.select("lang", "n", F.posexplode("typical").alias("i", "rates"))
+    own = own.filter(share(F.col("i") + 1) > share(F.col("i"))).select("lang", *[F.col("rates")[r].alias(r) for r in RATES])
+    corpus = own.groupBy(F.lit(0).alias("all")).agg(*sketches).select(F.inline(_typical(BACKING, 0.75)).alias(*RATES))
+    added = sources.select("lang").distinct().crossJoin(corpus)
+    by_lang = own.union(added).groupBy("lang").agg(*sketches)
+    return by_lang.select(
+        F.col("lang").alias("of_lang"), *[F.greatest(_fence(r), F.lit(least)).alias(f"lang_{r}") for r, least in RATES.items()]
+    )
+
+
 def learn_fences(measured: DataFrame, m: str, lang: str, source: str) -> DataFrame:
-    """One row per language and source: the upper fence of each rate, from merged sketches.
+    """One row per language and source: the upper limit of each rate, from merged sketches.
 
     Sketches are built per language and source, combined inside each task before the shuffle, so
-    that a source with a third of all rows costs no more than another. Language sketches are
-    merged from them, not from the rows. Only documents that pass the base rules are learned from.
+    that a source with a third of all rows costs no more than another. Languages are learned from a
+    few quantiles of each source, not from the rows. Only documents that pass the base rules are
+    learned from.
     """
     rows = measured.filter(~_base_failed(column(m)))
     by_source = rows.groupBy(column(lang).alias("lang"), column(source).alias("source")).agg(
-        *[F.kll_sketch_agg_double(_rate(column(m), r)).alias(r) for r in RATES]
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(_rate(column(m), r)).alias(r) for r in RATES]
     )
+    sources = checkpoint(by_source.select("lang", "source", "n", _typical(SOURCE_WEIGHT).alias("typical"), *[_fence(r).alias(r) for r in RATES]))
+    joined = sources.join(_language_fences(sources), F.col("lang").eqNullSafe(F.col("of_lang")))
 
-    def fence(sketch: str) -> Column:
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return q3 + SPREAD * (q3 - q1)
+    def limit(r: str) -> Column:
+        usual = F.col(f"lang_{r}")
+        excess = F.greatest(F.least(F.col(r), MAX_EXCESS * usual) - usual, F.lit(0.0))
+        return usual + excess * F.col("n") / (F.col("n") + BACKING)
 
-    by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATES])
-    by_lang = by_lang.select(F.col("lang").alias("of_lang"), *[fence(r).alias(f"lang_{r}") for r in RATES])
-    joined = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
-    return joined.select(
-        "lang", "source",
-        *[F.greatest(fence(r), F.col(f"lang_{r}"), F.lit(least)).alias(r) for r, least in RATES.items()],
-    )
+    return joined.select("lang", "source", *[limit(r).alias(r) for r in RATES])
 
 
 def with_verdict(measured: DataFrame, fences: DataFrame, m: str, lang: str, source: str, kept: str) -> DataFrame:
