@@ -102,6 +102,12 @@ def test_repeated_lines_go_but_for_the_first(docs, texts):
     assert {i: (r["text"], r["cut"]) for i, r in got.items()} == expected
 
 
+def test_short_texts_go_when_an_earlier_one_is_the_same(spark):
+    texts = ["one line", "two\nlines", "one line", "two\nlines", "two", "one line\ntwo\nlines", " \n", " \n", "", "", None]
+    got = by_id(lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), removed="cut"))
+    assert {i: (r["text"], r["cut"]) for i, r in got.items()} == dict(enumerate((t, 0) for t in texts)) | {2: ("", 1), 3: ("", 2)}
+
+
 def test_simhash_groups(docs, texts):
     prints = {}
     for i, text in enumerate(texts):

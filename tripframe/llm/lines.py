@@ -1,6 +1,6 @@
 """Removal of line passages that repeat anywhere in the corpus.
 
-A window is three consecutive lines. A window that occurs again later (in a document with a larger
+A window is three consecutive lines, or the whole text if it has fewer. A window that occurs again later (in a document with a larger
 id, or further down in the same document) is a repeat; the lines that repeats cover are removed.
 Windows overlap, so a repeated passage of any length from three lines is removed whole.
 """
@@ -25,7 +25,7 @@ def line_windows(text: str | None) -> list[tuple[int, bytes]]:
     """(first line, 128-bit hash) of every window that holds anything but white space."""
     lines = text.split("\n") if text else []
     found = []
-    for i in range(len(lines) - WINDOW + 1):
+    for i in range(max(len(lines) - WINDOW, 0) + 1):
         passage = "\n".join(lines[i : i + WINDOW])
         if passage and not passage.isspace():
             found.append((i, xxhash.xxh3_128_digest(passage.encode())))
@@ -52,8 +52,8 @@ def _without(text: pa.Array, starts: pa.Array) -> pa.Array:
     for one, at in zip(text, starts):
         one, at = one.as_py(), at.as_py()
         if at:
-            covered = {i + k for i in at for k in range(WINDOW)}
             lines = one.split("\n")
+            covered = {k for i in at for k in range(i, min(i + WINDOW, len(lines)))}
             one = "\n".join(x for i, x in enumerate(lines) if i not in covered)
             removed.append(len(covered))
         else:
@@ -88,9 +88,10 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; every row and column stays.
 
-    ``removed`` names an extra column for the number of lines cut from each row. Null and empty
-    texts, texts of fewer than three lines and rows without an id stay as they are. Rows that share
-    an id count as one document and lose the same lines. An empty table gives an empty table.
+    ``removed`` names an extra column for the number of lines cut from each row. A text of fewer than
+    three lines is cut whole if an earlier one is the same. Null and blank texts and rows without an
+    id stay as they are. Rows that share an id count as one document and lose the same lines. An empty
+    table gives an empty table.
     """
     names = [free_name(docs, x) for x in ("repeat_of", "repeat_starts", "repeat_cut")]
     starts = repeated_windows(docs, doc_id, text).toDF(*names[:2])
