@@ -168,6 +168,17 @@ def test_repeated_substrings_and_phrases(docs, texts, chunk, monkeypatch):
     assert {i: tuple(r)[1:] for i, r in got.items()} == expected
 
 
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, c), (2, c), (3, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for found in (substrings.remove_repeated_substrings(docs), phrases.remove_repeated_phrases(docs)):
+        kept = Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in found.collect())
+        assert kept == Counter([(1, a), (1, a), (1, b), (2, ""), (2, c), (2, c), (3, "")])
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == sorted([(1, a), (1, b), (2, c)])
+
+
 @pytest.fixture(scope="module")
 def tokenizer_files():
     folder = os.environ["TOKENIZER_DIR"]

@@ -155,7 +155,8 @@ def _merge_windows(table: pa.Table) -> pa.Table:
 class Chunk:
     """The units of a chunk's windows, and what becomes of each window."""
 
-    def __init__(self, windows: Windows) -> None:
+    def __init__(self, windows: Windows, ids: np.ndarray) -> None:
+        """``ids`` are the sorted ids of the rows; rows that share an id become one document."""
         w = self.windows = windows
         w.anchors = w.anchors & _UPPER
         n = len(w.prints)
@@ -163,6 +164,7 @@ class Chunk:
         new[1:] = (w.anchors[1:] != w.anchors[:-1]) | (w.document[1:] != w.document[:-1])
         start = np.flatnonzero(new)
         self.sizes = np.diff([*start, n])
+        w.document = np.unique(ids, return_inverse=True)[1][w.document]
         self.document = w.document[start]
         content = (np.add.reduceat(w.prints, start) if n else w.prints) + self.sizes.astype(np.uint64) * _ODD
         content = mix(content) & _UPPER | np.uint64(1 << 16)
@@ -225,7 +227,7 @@ def remove_repeats(
     def load(table: pa.Table) -> tuple[Chunk, Callable, pa.ChunkedArray]:
         table = table.sort_by("doc_id")
         windows, finish = read([(x.as_py() or "").encode() for x in table["text"]])
-        return Chunk(windows), finish, table["doc_id"]
+        return Chunk(windows, table["doc_id"].to_numpy()), finish, table["doc_id"]
 
     def send_units(key: tuple, table: pa.Table) -> pa.Table:
         chunk, _, _ = load(table)

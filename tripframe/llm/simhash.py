@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.llm.components import connected_components
-from tripframe.llm.text import column, free_name, read_documents
+from tripframe.llm.text import column, free_name, read_documents, row_key
 from tripframe.session import checkpoint
 
 SHINGLE_WORDS = 3
@@ -82,13 +82,20 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the least id of every group of near-duplicates; all columns stay as they are.
+    """``docs`` with one row of every group of near-duplicates; all columns stay as they are.
 
-    Rows without an id are kept, since they can't be compared by id.
+    It is the row with the least id. Of rows that share this id one is kept, and a row without an id
+    only if no row of its group has one.
     """
-    name = free_name(docs, "surplus")
-    surplus = duplicate_groups(docs, doc_id, text, distance).filter("doc_id != component_id")
-    return docs.join(surplus.select(F.col("doc_id").alias(name)), column(doc_id) == column(name), "left_anti")
+    key, name = free_name(docs, "row_key"), free_name(docs, "other_key")
+    keyed = docs.withColumn(key, row_key(doc_id, text))
+    groups = checkpoint(duplicate_groups(keyed, key, text, distance))
+    among = lambda keys: (keys.select(F.col("doc_id").alias(name)), column(key) == column(name))
+    kept = keyed.join(*among(groups.filter("doc_id != component_id")), "left_anti")
+    copied = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1")
+    if not copied.isEmpty():  # rows with the same id and text
+        kept = kept.join(*among(copied), "left_anti").union(kept.join(*among(copied), "left_semi").dropDuplicates([key]))
+    return kept.select(*[column(c) for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,15 @@ def column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """A key for rows whose ids may be missing or repeated: by id, rows without one last, then by text.
+
+    Only rows with the same id and the same text share a key.
+    """
+    one = column(doc_id)
+    return F.struct(one.isNull().alias("no_id"), one.alias("id"), F.xxhash64(column(text)).alias("text_hash"))
+
+
 def words(text: str | None) -> list[bytes]:
     """Runs of anything but ASCII white space, as UTF-8; none for null."""
     return text.encode().split() if text else []
