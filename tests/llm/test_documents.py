@@ -250,7 +250,17 @@ def test_contamination_finds_copies_and_close_copies(spark):
     found = {(r["doc_id"], r["item_id"]): r for r in contamination.find_contamination(docs, benchmark).collect()}
     assert set(found) == {(0, 0), (1, 0), (2, 1), (8, 4)}
     assert found[0, 0]["similarity"] == 1 and found[0, 0]["first_word"] == 40 and 0.8 <= found[1, 0]["similarity"] < 1
-    assert {r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()} == {4, 5, 6, 7, None}
+    assert {r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()} == {4, 5, 6, 7}
+
+
+def test_rows_without_an_id_are_checked(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(3))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (None, c), (1, a), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, a)], "item_id long, text string")
+    rest = contamination.drop_contaminated(docs, benchmark)
+    assert Counter(map(tuple, rest.collect())) == Counter([(None, b), (None, b), (1, c), (None, c), (None, None)])
+    assert Counter(map(tuple, simhash.drop_near_duplicates(rest).collect())) == Counter([(None, b), (1, c), (None, None)])
 
 
 def test_language_is_learned_and_held_out(spark):

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.llm.text import column, free_name, read_documents
+from tripframe.llm.text import column, free_name, read_documents, row_key
 from tripframe.session import work_path
 
 SHINGLE_WORDS = 5
@@ -102,10 +102,14 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns stay as they are."""
-    name = free_name(docs, "contaminated")
-    found = find_contamination(docs, benchmark, doc_id, text).select(F.col("doc_id").alias(name))
-    return docs.join(found, column(doc_id) == column(name), "left_anti")
+    """``docs`` without the documents that contain a benchmark item; all columns stay as they are.
+
+    Every row is judged by its own text, also if its id is missing or repeated.
+    """
+    key, name = free_name(docs, "row_key"), free_name(docs, "contaminated")
+    keyed = docs.withColumn(key, row_key(doc_id, text))
+    found = find_contamination(keyed, benchmark, key, text).select(F.col("doc_id").alias(name))
+    return keyed.join(found, column(key) == column(name), "left_anti").select(*[column(c) for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
