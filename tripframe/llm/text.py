@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,18 @@ def row_key(doc_id: str, text: str) -> Column:
 def words(text: str | None) -> list[bytes]:
     """Runs of anything but ASCII white space, as UTF-8; none for null."""
     return text.encode().split() if text else []
+
+
+def text_chunks(batches: Iterable, chars: int = 2_000_000) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts (null: empty) of Arrow batches with columns (id, text), about ``chars`` characters at a time."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1)):
+            ids.append(key.as_py())
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= chars:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts

@@ -41,6 +41,12 @@ class TextEncoder:
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id of a byte-level file stands for."""
+        bytes_of = {chr(code): byte for byte, code in _AS_CHARACTER.items()}
+        names = (self._tokenizer.id_to_token(i) for i in range(self.vocabulary))
+        return [bytes(bytes_of.get(c, ord(c)) for c in name) for name in names]
+
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
