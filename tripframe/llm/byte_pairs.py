@@ -171,7 +171,7 @@ def byte_pairs(path: str, split: str) -> BytePairs:
 def _encoding(path: str, split: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_pairs(path, split).encode
-        for ids, texts in text_chunks(batches, chars=8_000_000):
+        for ids, texts in text_chunks(batches, chars=3_000_000):
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(encode(texts), pa.binary())], names=["doc_id", "ids"])
 
     return run
