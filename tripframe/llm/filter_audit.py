@@ -79,7 +79,8 @@ def _count(key: tuple, frames: Iterable[pd.DataFrame], state) -> Iterator[pd.Dat
         overtaken = rows[rows["held"] & ~first]
         as_copies = rows[~first].assign(failed=rows["failed"] + COPY)
         changes = pd.concat([rows[first & ~rows["held"]], overtaken.assign(n=-overtaken["n"]), as_copies])
-        yield changes.groupby(_GROUP, as_index=False)["n"].sum()
+        if len(changes):
+            yield changes.groupby(_GROUP, as_index=False)["n"].sum()
     if holders is not None:
         stored = BytesIO()
         holders.reset_index(drop=True).to_feather(stored)
@@ -95,7 +96,7 @@ def stream_counts(docs: DataFrame, labels: DataFrame, folder: str, buckets: int)
     """
     spark = docs.sparkSession
     measured = docs.select("doc_id", "part", "text").mapInArrow(_measure, MEASURED)
-    known = measured.join(labels, "doc_id", "left").select(
+    known = measured.join(labels.hint("merge"), "doc_id", "left").select(
         F.pmod(F.xxhash64("text_key"), F.lit(buckets)).alias("bucket"),
         "text_key",
         F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"),
