@@ -29,6 +29,7 @@ from tripframe.operators.stages import (
     FeatureAssembler,
     TripFeatures,
 )
+from tripframe.operators.trees import fit_boosted_trees, fit_forest
 
 LABEL = "label"
 # The stored-column layout (20 columns) used by pre-featurised scoring rows.
@@ -120,3 +121,34 @@ def regressor_stage(model: PipelineModel):
         if hasattr(st, "featureImportances") or hasattr(st, "coefficients"):
             return st
     raise ValueError("pipeline has no regressor")
+
+
+def prepare_features(train: DataFrame, log_target: bool, held: str | None = None) -> tuple[PipelineModel, DataFrame, list[str]]:
+    """The fitted stages before the regressor, the rows with ``features`` and ``label``, and the input behind each slot.
+
+    Rows in ``held`` are transformed, but nothing is learned from them.
+    """
+    data = with_label(train, log_target)
+    stages = fare_pipeline(regressor("linear"), log_target=False).getStages()[:-1]
+    prepared = Pipeline(stages=stages).fit(data.where(~F.col(held)) if held else data)
+    groups = [next((c for c in CATEGORY_FEATURES if name.startswith(f"{c}__")), name) for name in feature_names(prepared)]
+    return prepared, prepared.transform(data), groups
+
+
+def fare_model(prepared: PipelineModel, model, log_target: bool) -> PipelineModel:
+    """One pipeline of feature stages and a fitted regressor, with predictions in dollars."""
+    if not log_target:
+        return PipelineModel(stages=[*prepared.stages, model.setPredictionCol("prediction")])
+    return PipelineModel(stages=[*prepared.stages, model.setPredictionCol("log_prediction"), Expm1Prediction("log_prediction", "prediction")])
+
+
+def fit_boosted_model(train: DataFrame, log_target: bool, held: str | None = None, **settings) -> PipelineModel:
+    """A fare pipeline with boosted trees; ``settings`` are those of ``fit_boosted_trees``."""
+    prepared, data, groups = prepare_features(train, log_target, held)
+    return fare_model(prepared, fit_boosted_trees(data, groups, held=held, **settings), log_target)
+
+
+def fit_forest_model(train: DataFrame, log_target: bool, **settings) -> PipelineModel:
+    """A fare pipeline with a forest; ``settings`` are those of ``fit_forest``."""
+    prepared, data, groups = prepare_features(train, log_target)
+    return fare_model(prepared, fit_forest(data, len(groups), **settings), log_target)

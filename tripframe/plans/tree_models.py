@@ -18,17 +18,23 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.operators.boosting import fit_boosted_trees
 from tripframe.operators.evaluation import regression_metrics
-from tripframe.operators.models import fare_pipeline, feature_names, fit_fare_model, regressor, regressor_stage, with_label
+from tripframe.operators.models import (
+    feature_names,
+    fit_boosted_model,
+    fit_fare_model,
+    fit_forest_model,
+    prepare_features,
+    regressor,
+    regressor_stage,
+)
 from tripframe.operators.ranking import global_index
 from tripframe.operators.sampling import hash_fold, hash_unit
 from tripframe.operators.stages import AIRPORT_FEATURES, CATEGORY_FEATURES, TripFeatures
+from tripframe.operators.trees import boosting_error, forest_fits
 from tripframe.plans.common import test_trips, training_trips
 from tripframe.session import model_root, place_rows, work_path
 
@@ -76,27 +82,13 @@ def fit_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_metrics(model, spark, tables_dir)
 
 
-def _boosting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows in few, larger partitions: each boosting round is a chain of short jobs."""
-    return place_rows(training_trips(spark, tables_dir), rows_each=200_000, least=2)
-
-
-def _boosted(train: DataFrame, **params) -> PipelineModel:
-    """A fare pipeline whose trees are grown one by one (see ``fit_boosted_trees``)."""
-    data = with_label(train, log_target=False)
-    # A depth-0 tree closes the pipeline while the stages before it are fitted; the boosted trees replace it.
-    prepared = fit_fare_model(train, regressor("decision_tree", maxDepth=0), log_target=False)
-    stages = prepared.stages[:-1]
-    groups = [_category_of(name) for name in feature_names(prepared)]
-    return PipelineModel(stages=[*stages, fit_boosted_trees(PipelineModel(stages=stages).transform(data), groups, **params)])
-
-
 def fit_histogram_boosting(spark: SparkSession, tables_dir: str, rounds: int = 300) -> DataFrame:
     """Binned boosting (255 bins, trees of at most 31 leaves, rate 0.08, up to 300 rounds) that stops when
     a held-out tenth of the training rows has not improved for ten rounds."""
-    train = _boosting_rows(spark, tables_dir).withColumn("_holdout", hash_unit("row_id", 7) < 0.1)
-    # Four levels have 16 leaves; five could have 32.
-    model = _boosted(train, rounds=rounds, rate=0.08, max_depth=4, max_bins=255, holdout="_holdout", patience=10)
+    train = training_trips(spark, tables_dir).withColumn("_holdout", hash_unit("row_id", 7) < 0.1)
+    model = fit_boosted_model(
+        train, False, held="_holdout", rounds=rounds, rate=0.08, max_depth=30, max_leaves=31, min_leaf=20, max_bins=255, patience=10
+    )
     used = len(regressor_stage(model).trees) - 1  # the first tree is the mean
     metrics = split_metrics(model, spark, tables_dir)
     extra = spark.createDataFrame([("rounds", used)], "split string, rows bigint").select(
@@ -107,7 +99,8 @@ def fit_histogram_boosting(spark: SparkSession, tables_dir: str, rounds: int = 3
 
 def fit_stochastic_boosting(spark: SparkSession, tables_dir: str, rounds: int = 500) -> DataFrame:
     """Deep boosting (500 rounds, rate 0.05, depth 8), each tree on a seeded 80% of rows and of features."""
-    model = _boosted(_boosting_rows(spark, tables_dir), rounds=rounds, rate=0.05, max_depth=8, row_share=0.8, feature_share=0.8, seed=42)
+    train = training_trips(spark, tables_dir)
+    model = fit_boosted_model(train, False, rounds=rounds, rate=0.05, max_depth=8, row_share=0.8, feature_share=0.8, seed=42)
     return split_metrics(model, spark, tables_dir)
 
 
@@ -180,24 +173,10 @@ def permutation_importance(spark: SparkSession, tables_dir: str, repeats: int =
 # Searches and the leaderboard
 
 
-def _cv(train: DataFrame, model, grid, metric: str, folds_col: str, log_target: bool, folds: int, parallelism: int = 4):
-    """Cross-validated metric per param map with Spark's tuner on precomputed fold ids."""
-    pipe = fare_pipeline(model, log_target=log_target)
-    evaluator = RegressionEvaluator(labelCol="fare_amount", predictionCol="prediction", metricName=metric)
-    cv = CrossValidator(
-        estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol=folds_col, numFolds=folds, parallelism=parallelism, seed=42
-    )
-    data = with_label(train, log_target).persist()
-    try:
-        fitted = cv.fit(data)
-    finally:
-        data.unpersist()
-    return fitted.avgMetrics
-
-
 GRID_TREES = [100, 200]
 GRID_DEPTHS = [10, None]
 GRID_MIN_SPLIT = [2, 5]
+UNLIMITED_DEPTH = 30
 
 
 def _keep_winner(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:
@@ -212,21 +191,27 @@ def grid_search_forest(spark: SparkSession, tables_dir: str, fraction: float = 0
     """Every forest setting of a 2×2×2 grid scored by 5-fold CV R² on a seeded 10% sample; the best
     is refitted on all training rows and saved.
 
-    An unlimited depth is MLlib's maximum (30); a minimum split size s is expressed as at least
-    s // 2 rows per child.
+    One forest per fold is grown to the full size and depth, and cut back to each smaller setting. A
+    node with fewer than ``min_split`` rows is never split; an unlimited depth ends at 30, as in MLlib.
     """
-    train = _train(spark, tables_dir)
-    sample = train.where(hash_unit("row_id", seed) < fraction).withColumn("_fold", hash_fold("row_id", seed + 1, 5))
-    rf = regressor("random_forest", featureSubsetStrategy="all", seed=seed, maxBins=32, cacheNodeIds=True, maxMemoryInMB=2048)
+    train = training_trips(spark, tables_dir)
+    sample = train.where(hash_unit("row_id", seed) < fraction).withColumn("_fold", hash_fold("row_id", seed + 1, 5)).persist()
+    cuts = [(d or UNLIMITED_DEPTH, s) for d in GRID_DEPTHS for s in GRID_MIN_SPLIT]
+
+    def fold_fits(fold: int) -> dict[tuple, float]:
+        _, data, _ = prepare_features(sample.withColumn("_held", F.col("_fold") == fold), False, "_held")
+        return forest_fits(data, "_held", GRID_TREES, cuts, seed=seed)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        fits = list(pool.map(fold_fits, range(5)))
+    sample.unpersist()
     combos = [(t, d, s) for t in GRID_TREES for d in GRID_DEPTHS for s in GRID_MIN_SPLIT]
-    grid = [
-        {rf.numTrees: t, rf.maxDepth: d if d is not None else 30, rf.minInstancesPerNode: max(1, s // 2)} for t, d, s in combos
-    ]
-    scores = _cv(sample, rf, grid, "r2", "_fold", log_target=False, folds=5, parallelism=len(grid))
+    scores = [float(np.mean([fit[t, d or UNLIMITED_DEPTH, s] for fit in fits])) for t, d, s in combos]
     order = sorted(range(len(combos)), key=lambda i: (-scores[i], combos[i][0], combos[i][1] if combos[i][1] is not None else 10**9, combos[i][2]))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    winner = rf.copy(grid[order[0]])
-    _keep_winner(spark, tables_dir, "forest", fit_fare_model(train, winner, log_target=False))
+    trees, depth, split = combos[order[0]]
+    winner = fit_forest_model(train, False, trees=trees, max_depth=depth or UNLIMITED_DEPTH, min_split=split, seed=seed)
+    _keep_winner(spark, tables_dir, "forest", winner)
     rows = [(t, d, s, float(scores[i]), rank[i], rank[i] == 1) for i, (t, d, s) in enumerate(combos)]
     return spark.createDataFrame(rows, "n_trees int, max_depth int, min_split int, mean_r2 double, rank int, best boolean")
 
@@ -234,11 +219,20 @@ def grid_search_forest(spark: SparkSession, tables_dir: str, fraction: float = 0
 LEADERBOARD = [
     ("linear", "linear", {}),
     ("decision_tree", "decision_tree", TREE),
-    ("random_forest", "random_forest", FOREST),
-    ("boosting", "gbt", dict(maxIter=300, maxDepth=4, stepSize=0.08, maxBins=255)),
+    ("random_forest", "forest", dict(trees=50, max_depth=10, seed=42)),
+    ("boosting", "boosted", dict(rounds=300, rate=0.08, max_depth=30, max_leaves=31, min_leaf=20, max_bins=255)),
 ]
 
 
+def _fit_candidate(train: DataFrame, kind: str, params: dict) -> PipelineModel:
+    """A fare pipeline on the log target of one of the grown kinds or of MLlib's."""
+    if kind == "boosted":
+        return fit_boosted_model(train, True, **params)
+    if kind == "forest":
+        return fit_forest_model(train, True, **params)
+    return fit_fare_model(train, regressor(kind, **params), log_target=True)
+
+
 def compare_fare_models(
     spark: SparkSession, tables_dir: str, folds: int = 3, seed: int = 42, candidates: Sequence[tuple] = tuple(LEADERBOARD)
 ) -> DataFrame:
@@ -251,12 +245,12 @@ def compare_fare_models(
     train = _train(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds)).persist()
 
     def fold_error(kind: str, params: dict, fold: int) -> float:
-        model = fit_fare_model(train.where(F.col("_fold") != fold), regressor(kind, **params), log_target=True)
+        model = _fit_candidate(train.where(F.col("_fold") != fold), kind, params)
         miss = F.abs(F.col("fare_amount") - F.col("prediction"))
         return model.transform(train.where(F.col("_fold") == fold)).agg(F.avg(miss)).first()[0]
 
     def test_metrics(kind: str, params: dict):
-        model = fit_fare_model(train, regressor(kind, **params), log_target=True)
+        model = _fit_candidate(train, kind, params)
         return {r["split"]: r for r in split_metrics(model, spark, tables_dir).collect()}["test"]
 
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -281,10 +275,10 @@ def compare_fare_models(
 # ---------------------------------------------------------------------------------------------
 # The default fare model
 
-DEFAULT_MODEL = dict(maxIter=364, stepSize=0.0837, maxDepth=7, minInstancesPerNode=94, maxBins=64, seed=42)
+DEFAULT_MODEL = dict(rounds=364, rate=0.0837, max_depth=7, min_leaf=94, max_bins=64, seed=42)
 # Part of the saved model's key: raise it whenever the pipeline's stages or settings change, so a
 # model saved by an earlier layout is never reloaded.
-MODEL_LAYOUT = 1
+MODEL_LAYOUT = 2
 
 
 def default_model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -316,7 +310,7 @@ def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineMo
     if found:
         path = found[0]
     else:
-        model = fit_fare_model(_train(spark, tables_dir), regressor("gbt", **DEFAULT_MODEL), log_target=True)
+        model = fit_boosted_model(training_trips(spark, tables_dir), True, **DEFAULT_MODEL)
         path = f"{root}/{uuid.uuid4().hex}"
         model.write().save(path)
         _mark_complete(spark, path)
@@ -356,10 +350,10 @@ def train_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SEARCH_SPACE = {
-    "stepSize": ("log_uniform", 0.03, 0.3),
-    "maxIter": ("int", 10, 40),
-    "maxDepth": ("int", 3, 7),
-    "minInstancesPerNode": ("int", 20, 99),
+    "rate": ("log_uniform", 0.03, 0.3),
+    "rounds": ("int", 150, 499),
+    "max_depth": ("int", 3, 7),
+    "min_leaf": ("int", 20, 99),
 }
 
 
@@ -386,21 +380,21 @@ def draw_candidates(n: int, seed: int, space: dict | None = None) -> list[dict]:
     return out
 
 
-def tune_fare_model(spark: SparkSession, tables_dir: str, candidates: int = 3, folds: int = 3, seed: int = 42) -> DataFrame:
+def tune_fare_model(
+    spark: SparkSession, tables_dir: str, candidates: int = 20, folds: int = 3, seed: int = 42, space: dict | None = None
+) -> DataFrame:
     """Random search of boosted-tree settings by 3-fold CV MAE (log target); the best is refitted on all
     training rows and saved."""
-    train = _train(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds))
-    draws = draw_candidates(candidates, seed)
-    est = regressor("gbt", seed=seed)
-    grid = [{getattr(est, k): v for k, v in d.items()} for d in draws]
-    scores = _cv(train, est, grid, "mae", "_fold", log_target=True, folds=folds)
+    train = training_trips(spark, tables_dir).withColumn("_fold", hash_fold("row_id", seed, folds)).persist()
+    draws = draw_candidates(candidates, seed, space)
+    rows_of = [prepare_features(train.withColumn("_held", F.col("_fold") == fold), True, "_held")[1:] for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        errors = [[pool.submit(boosting_error, data, groups, "_held", seed=seed, **draw) for data, groups in rows_of] for draw in draws]
+        scores = [float(np.mean([error.result() for error in fold_errors])) for fold_errors in errors]
+    train.unpersist()
     best = min(range(len(draws)), key=lambda i: (scores[i], i))
-    winner = fit_fare_model(train.drop("_fold"), regressor("gbt", seed=seed, **draws[best]), log_target=True)
-    _keep_winner(spark, tables_dir, "search", winner)
-    rows = [
-        (i, float(d["stepSize"]), int(d["maxIter"]), int(d["maxDepth"]), int(d["minInstancesPerNode"]), float(scores[i]), i == best)
-        for i, d in enumerate(draws)
-    ]
+    _keep_winner(spark, tables_dir, "search", fit_boosted_model(train.drop("_fold"), True, seed=seed, **draws[best]))
+    rows = [(i, d["rate"], d["rounds"], d["max_depth"], d["min_leaf"], scores[i], i == best) for i, d in enumerate(draws)]
     return spark.createDataFrame(
         rows, "candidate int, learning_rate double, rounds int, max_depth int, min_leaf int, cv_mae double, chosen boolean"
     )
