@@ -111,16 +111,16 @@ class Grower:
         return self._exchange.add(np.stack(sums).reshape(2, len(groups), features, self._bins).swapaxes(0, 1))
 
     def _best(self, histograms: np.ndarray, min_leaf: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Gain, feature and bin of the best split of each node; gain 0 where none is possible."""
+        """Gain, feature and bin of the best split of each node; no positive gain where none is possible."""
         left = np.cumsum(histograms, axis=3)
         n, total = left[:, 0], left[:, 1]
-        all_n, all_total = n[:, :, -1:], total[:, :, -1:]
+        others, rest = n[:, :, -1:] - n, total[:, :, -1:] - total
+        possible = (n >= min_leaf) & (others >= min_leaf) & allowed[:, :, None]
         with np.errstate(divide="ignore", invalid="ignore"):
-            gain = total**2 / n + (all_total - total) ** 2 / (all_n - n) - all_total**2 / all_n
-        possible = (n >= min_leaf) & (all_n - n >= min_leaf) & allowed[:, :, None]
-        gain = np.where(possible, gain, 0).reshape(len(gain), -1)
-        best = gain.argmax(axis=1)
-        return gain[np.arange(len(gain)), best], best // self._bins, best % self._bins
+            score = np.where(possible, total**2 / n + rest**2 / others, -1).reshape(len(n), -1)
+            best = score.argmax(axis=1)
+            gain = score[np.arange(len(n)), best] - total[:, 0, -1] ** 2 / n[:, 0, -1]
+        return gain, best // self._bins, best % self._bins
 
     def grow(
         self,
@@ -158,40 +158,49 @@ class Grower:
             """Queue new nodes (number, depth, rows, cuts) that can be split."""
             gains, chosen, bins = self._best(histograms, min_leaf, allowed(len(added)))
             for (node, depth, of, open_cuts), gain, feature, edge, histogram in zip(added, gains, chosen, bins, histograms):
-                if gain > 1e-12 * max(1.0, nodes[node][4]) and depth < max_depth and nodes[node][2] >= min_split:
+                if gain > 1e-12 * max(1.0, nodes[node][4]):
                     heappush(waiting, (-gain if max_leaves else depth, node, gain, int(feature), int(edge), depth, of, open_cuts, histogram))
 
         open_cuts = list(range(len(values)))
-        consider([(add(moments, rows, open_cuts), 0, rows, open_cuts)], self._histograms([rows], weight, label))
+        root = add(moments, rows, open_cuts)
+        if max_depth and moments[0] >= max(min_split, 2 * min_leaf):
+            consider([(root, 0, rows, open_cuts)], self._histograms([rows], weight, label))
         leaves = 1
         while waiting and (max_leaves is None or leaves < max_leaves):
             batch = [heappop(waiting) for _ in range(1 if max_leaves else min(len(waiting), NODES_AT_ONCE))]
-            halves, smaller = [], []
-            for _, node, gain, feature, edge, depth, of, _, histogram in batch:
+            halves = []
+            for _, _, _, feature, edge, _, of, _, _ in batch:
                 below = self._codes[of, feature] <= feature * self._bins + edge
                 halves.append((of[below], of[~below]))
-                n_left = histogram[0, feature, : edge + 1].sum()
-                smaller.append(int(2 * n_left > nodes[node][2]))
             squares = self._exchange.add(np.array([weight[left] @ label[left] ** 2 for left, _ in halves]))
-            counted = self._histograms([pair[side] for pair, side in zip(halves, smaller)], weight, label)
-            added, histograms = [], []
-            for (_, node, gain, feature, edge, depth, _, open_cuts, histogram), pair, side, part, square in zip(batch, halves, smaller, counted, squares):
-                both = [histogram - part, part] if side else [part, histogram - part]
+            pairs = []
+            for (_, node, gain, feature, edge, depth, _, open_cuts, histogram), pair, square in zip(batch, halves, squares):
                 going_on = [c for c in open_cuts if not cuts or (depth < cuts[c][0] and nodes[node][2] >= cuts[c][1])]
-                children = []
-                for of, h, s in zip(pair, both, (square, nodes[node][4] - square)):
-                    children.append(add(np.array([*h[:, 0].sum(axis=1), s]), of, going_on))
-                    added.append((children[-1], depth + 1, of, going_on))
-                histograms += both
+                left = np.array([*histogram[:, feature, : edge + 1].sum(axis=1), square])
+                moments = left, np.array(nodes[node][2:5]) - left
+                children = [add(m, of, going_on) for m, of in zip(moments, pair)]
                 nodes[node][5:] = [float(gain / nodes[node][2]), *children, feature, float(self._edges[feature][edge])]
+                go_on = [depth + 1 < max_depth and m[0] >= max(min_split, 2 * min_leaf) for m in moments]
+                if any(go_on):
+                    pairs.append((pair, children, depth + 1, going_on, histogram, int(left[0] > moments[1][0]), go_on))
             leaves += len(batch)
-            consider(added, np.stack(histograms))
+            if pairs:
+                # The smaller half of each node is counted; the other is the rest of its parent's histogram.
+                counted = self._histograms([pair[side] for pair, *_, side, _ in pairs], weight, label)
+                added, histograms = [], []
+                for (pair, children, depth, going_on, histogram, side, go_on), part in zip(pairs, counted):
+                    both = (histogram - part, part) if side else (part, histogram - part)
+                    for of, child, h, goes_on in zip(pair, children, both, go_on):
+                        if goes_on:
+                            added.append((child, depth, of, going_on))
+                            histograms.append(h)
+                consider(added, np.stack(histograms))
         return nodes, values if cuts else values[0]
 
 
 def row_draws(keys: np.ndarray, seed: int) -> np.ndarray:
     """A number from 0 to 1 for each key, the same wherever its row lies."""
-    x = keys.astype(np.uint64) + np.uint64(seed % 2**32 + 1) * np.uint64(0x9E3779B97F4A7C15)
+    x = keys.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     return (x ^ (x >> np.uint64(31))) / 2.0**64
