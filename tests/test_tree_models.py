@@ -1,12 +1,14 @@
 """Laws of the MLlib fare models: they beat the mean predictor, rank distance first, repeat under
 a fixed seed, and predict identically after a reload."""
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.conftest import duck
-from tripframe.operators.boosting import fit_boosted_trees
+from tripframe.operators import trees
+from tripframe.operators.trees import fit_boosted_trees
 from tripframe.plans import tree_models as tm
 from tripframe.plans.common import METRO_CTE_SQL
 
@@ -77,14 +79,14 @@ def points(spark):
 
 def test_boosting_stops_when_held_out_rows_stop_improving(points):
     noisy = points.withColumn("label", F.col("label") + F.pmod(F.hash("row_id"), F.lit(7)))
-    model = fit_boosted_trees(noisy, ["a", "b", "c"], rounds=30, rate=0.7, max_depth=5, holdout="held", patience=2)
+    model = fit_boosted_trees(noisy, ["a", "b", "c"], rounds=30, rate=0.7, max_depth=5, held="held", patience=2)
     errors = model.evaluateEachIteration(noisy.where("held"), "squared")[1:]  # the first tree is the mean
     assert len(errors) < 30 and errors.index(min(errors)) == len(errors) - 3
 
 
 def test_each_tree_sees_its_share_of_features(points):
     model = fit_boosted_trees(
-        points, ["a", "b", "b"], rounds=5, rate=0.5, max_depth=3, row_share=0.8, feature_share=0.5, rounds_per_checkpoint=2
+        points, ["a", "b", "b"], rounds=5, rate=0.5, max_depth=3, row_share=0.8, feature_share=0.5
     )
     used = [{i for i, v in enumerate(t.featureImportances.toArray()) if v > 0} for t in model.trees[1:]]
     assert len(used) == 5 and all(u <= {0} or u <= {1, 2} for u in used)
@@ -101,3 +103,87 @@ def test_boosting_reports_its_rounds(spark, sf0001):
     rows = {r["split"]: r for r in tm.fit_histogram_boosting(spark, sf0001, rounds=3).collect()}
     assert rows["rounds"]["rows"] == 3 and rows["rounds"]["mae"] is None
     assert rows["test"]["rmse"] >= rows["test"]["mae"] > 0
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Made-up rows whose label depends on four of five inputs, with some noise."""
+    draw = np.random.default_rng(1)
+    x = np.round(draw.random((1500, 5)) * 36) / 4
+    x[:, 4] = x[:, 4] > 6
+    y = 2 * x[:, 0] + 5 * (x[:, 1] > 4) + x[:, 2] * x[:, 4] + draw.normal(size=len(x)) / 3
+    rows = [(i, Vectors.dense(v), float(t), i % 5 == 0) for i, (v, t) in enumerate(zip(x.tolist(), y))]
+    return spark.createDataFrame(rows, ["row_id", "features", "label", "held"])
+
+
+def grower(noisy):
+    rows = noisy.orderBy("row_id").collect()
+    x, y = np.array([r["features"].toArray() for r in rows]), np.array([r["label"] for r in rows])
+    alone = trees.Exchange("", 0, 1)
+    return trees.Grower(x, trees.bin_edges(x, 32, alone, 0, 1), alone), x, y
+
+
+def test_several_tasks_grow_the_trees_of_one(noisy):
+    """Four tasks exchange histograms; with few distinct values per input their bins are those of one task."""
+    fits = []
+    for rows_each in (10_000, 400):
+        model = fit_boosted_trees(noisy, list("abcde"), rate=0.2, rounds=20, max_depth=4, held="held", rows_each=rows_each)
+        fits.append(np.array([r["prediction"] for r in model.transform(noisy).orderBy("row_id").collect()]))
+    assert np.mean(np.abs(fits[0] - fits[1]) < 1e-6) > 0.99
+
+
+def test_fits_repeat_under_another_row_layout(noisy):
+    predictions = [
+        {r["row_id"]: r["prediction"] for r in fit_boosted_trees(rows, list("abcde"), rate=0.3, rounds=5, max_depth=3, row_share=0.8).transform(noisy).collect()}
+        for rows in (noisy, noisy.orderBy(F.hash("row_id")).repartition(5))
+    ]
+    assert predictions[0] == predictions[1]
+
+
+def test_leaf_budget_takes_the_best_splits(noisy):
+    grow, _, y = grower(noisy)
+    whole, _ = grow.grow(y, np.ones(len(y)), max_depth=30, min_leaf=5)
+    nodes, values = grow.grow(y, np.ones(len(y)), max_depth=30, min_leaf=5, max_leaves=12)
+    assert sum(node[6] < 0 for node in nodes) == 12 < sum(node[6] < 0 for node in whole)
+    gain = lambda node: node[5] * node[2]
+    taken = {(node[2], node[3]) for node in nodes if node[6] >= 0}
+    leaves = {(node[2], node[3]) for node in nodes if node[6] < 0}
+    left_out = [gain(node) for node in whole if (node[2], node[3]) in leaves]
+    last = nodes[max(n[6] for n in nodes)]  # a child of the last split
+    parent = next(node for node in nodes if last[0] in node[6:8])
+    assert len(taken) == 11 and max(left_out) <= gain(parent) + 1e-9
+    assert np.unique(values).size == 12
+
+
+def test_a_tree_cut_back_equals_one_grown_smaller(noisy):
+    grow, _, y = grower(noisy)
+    weight = (np.arange(len(y)) % 4 > 0) * (1.0 + np.arange(len(y)) % 2)
+    cuts = [(30, 2), (4, 2), (30, 40), (4, 40)]
+    nodes, values = grow.grow(y, weight, 30, cuts=cuts)
+    for (depth, split), cut in zip(cuts, values):
+        smaller, alone = grow.grow(y, weight, depth, min_split=split)
+        assert np.allclose(cut, alone)
+        assert all(node[2] >= split for node in smaller if node[6] >= 0)
+
+
+def test_forest_predicts_the_mean_of_its_trees(noisy):
+    forest = trees.fit_forest(noisy, 5, trees=9, max_depth=6, feature_share=0.6, min_split=5)
+    point = noisy.first()["features"]
+    assert forest.predict(point) == pytest.approx(np.mean([tree.predict(point) for tree in forest.trees]))
+    assert len({tree.toDebugString.split("numNodes")[1] for tree in forest.trees}) > 1
+
+
+def test_searches_choose_the_best_score(spark, sf0001):
+    grid = tm.grid_search_forest(spark, sf0001, fraction=0.5).collect()
+    assert len(grid) == 8 and [r["rank"] for r in grid if r["best"]] == [1]
+    assert all(r["mean_r2"] <= max(g["mean_r2"] for g in grid if g["best"]) <= 1 for r in grid)
+    space = {"rate": ("log_uniform", 0.05, 0.3), "rounds": ("int", 5, 9), "max_depth": ("int", 2, 4), "min_leaf": ("int", 5, 9)}
+    tuned = tm.tune_fare_model(spark, sf0001, candidates=3, space=space).collect()
+    assert min(tuned, key=lambda r: r["cv_mae"])["chosen"] and sum(r["chosen"] for r in tuned) == 1
+
+
+@pytest.mark.parametrize("fit", [tm.train_fare_model, tm.fit_gradient_boosting, lambda *a: tm.fit_stochastic_boosting(*a, rounds=40)])
+def test_fitted_models_beat_the_mean(spark, sf0001, fit):
+    rows = {r["split"]: r for r in fit(spark, sf0001).collect()}
+    mean = duck(sf0001, f"WITH {METRO_CTE_SQL} SELECT avg(abs(fare_amount - (SELECT avg(fare_amount) FROM metro WHERE year <= 2014))) AS mae FROM metro WHERE year = 2015")
+    assert rows["test"]["mae"] < mean["mae"][0] and rows["train"]["rmse"] >= rows["train"]["mae"]

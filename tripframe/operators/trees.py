@@ -324,14 +324,15 @@ def load_ensemble(nodes: DataFrame, features: int, rate: float | None) -> GBTReg
     nodes.select(F.col("tree").alias("treeID"), node.alias("nodeData")).write.parquet(f"{folder}/data")
     trees = spark.read.parquet(f"{folder}/data").agg(F.max("treeID")).first()[0] + 1
 
-    def metadata(of: str, uid: str, **more) -> str:
+    def metadata(of: str, uid: str, params: dict, **more) -> str:
         about = {"class": f"org.apache.spark.ml.regression.{of}RegressionModel", "timestamp": int(time.time() * 1000), "sparkVersion": spark.version}
-        return json.dumps({**about, "uid": uid, "paramMap": {"impurity": "variance"}, "defaultParamMap": {}, **more})
+        return json.dumps({**about, "uid": uid, "paramMap": {"impurity": "variance", **params}, "defaultParamMap": {}, **more})
 
     uid = f"{kind}_{folder[-12:]}"
-    members = [(i, metadata("DecisionTree", f"{uid}_{i}", numFeatures=features), rate if rate and i else 1.0) for i in range(trees)]
+    members = [(i, metadata("DecisionTree", f"{uid}_{i}", {}, numFeatures=features), rate if rate and i else 1.0) for i in range(trees)]
     spark.createDataFrame(members, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{folder}/treesMetadata")
-    spark.createDataFrame([(metadata(kind, uid, numFeatures=features, numTrees=trees),)], "value string").coalesce(1).write.text(f"{folder}/metadata")
+    size = {"numTrees": trees} if rate is None else {"maxIter": trees}
+    spark.createDataFrame([(metadata(kind, uid, size, numFeatures=features, numTrees=trees),)], "value string").coalesce(1).write.text(f"{folder}/metadata")
     return (GBTRegressionModel if rate is not None else RandomForestRegressionModel).load(folder)
 
 
