@@ -112,3 +112,10 @@ def place_rows(df: DataFrame, key: str = "row_id", rows_each: int = 50_000, leas
 def stream_path(spark: SparkSession, name: str, source: str) -> str:
     """The lasting folder of a stream over ``source``, so that a later run finds its checkpoint."""
     return os.path.join(shared_root(spark), "tripframe-streams", f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+
+
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file; empty for a folder, whose files may only be added to."""
+    of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = of.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(of)
+    return f"{status.getLen()}|{status.getModificationTime()}" if status.isFile() else ""
