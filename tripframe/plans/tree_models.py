@@ -297,7 +297,7 @@ def default_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """The default fare model of a tables folder: trained and saved once, then loaded.
+    """The default fare model of a tables folder and where it is kept: trained and saved once, then loaded.
 
     Each save goes to a new subfolder of the model's folder; loading takes the first complete one
     (a save interrupted by a failure leaves an incomplete subfolder that is simply passed over).
@@ -315,7 +315,7 @@ def default_fare_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineMo
         model.write().save(path)
         _mark_complete(spark, path)
     _FITTED[key] = PipelineModel.load(path)
-    return _FITTED[key], path
+    return _FITTED[key], root
 
 
 _COMPLETE = "_MODEL_COMPLETE"
