@@ -308,3 +308,17 @@ def test_empty_tables(empty, tokenizer_files, tmp_path):
 def test_checksums_of_what_is_kept(docs):
     kept = by_id(phrases.remove_repeated_phrases(docs).withColumn("sum", F.sha2("kept", 256)))
     assert all(r["sum"] == hashlib.sha256(r["kept"]).hexdigest() for r in kept.values())
+
+
+def test_lines_of_rows_that_share_or_lack_an_id(spark):
+    """Made-up rows: a passage stays once, and text that occurs nowhere else always stays."""
+    shared = "p\nq\nr"
+    rows = [
+        (1, f"{shared}\nfirst"), (2, f"one\n{shared}"), (2, "s\nt\nu"), (2, None), (2, "s\nt\nu"), (None, f"{shared}\nlast"),
+        (None, "a\nb\nc"), (None, "a\nb\nc\nd"), (3, "v\nw\nx\nv\nw\nx"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((r["doc_id"], r["text"]) for r in lines.remove_repeated_lines(docs).collect())
+    certain = [(1, f"{shared}\nfirst"), (2, "one"), (2, "s\nt\nu"), (2, None), (2, "s\nt\nu"), (None, "last"), (3, "v\nw\nx")]
+    either = [[(None, "a\nb\nc"), (None, "d")], [(None, ""), (None, "a\nb\nc\nd")]]
+    assert got in [Counter(certain + rest) for rest in either]
