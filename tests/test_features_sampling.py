@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import check_against_sql, duck
 from tripframe.plans import features as fe
@@ -82,7 +83,11 @@ def test_missing_feature_inputs_named(spark, sf001):
         TripFeatures().transform(trips(spark, sf001).drop("weather"))
 
 
-@pytest.mark.parametrize("name,width", [("airport", 19), ("flags", 23), ("cyclic", 16), ("dropoff", 18)])
+@pytest.mark.parametrize(
+    "name,width",
+    [("airport", 19), ("flags", 23), ("cyclic", 16), ("dropoff", 18), ("logged", 24), ("stored_flags", 23),
+     ("one_landmark_jfk", 17), ("one_landmark_nyc", 17), ("dummies", 22)],
+)
 def test_feature_sets(spark, sf0001, name, width):
     from tripframe.operators.models import fit_fare_model, regressor
     from tripframe.operators.stages import TripFeatures
@@ -95,6 +100,19 @@ def test_feature_sets(spark, sf0001, name, width):
     assert scored.count() > 0
 
 
+def test_coded_and_logged_features(spark, sf0001):
+    from tripframe.operators.stages import TripFeatures
+    from tripframe.plans.common import metro_trips
+
+    trips = metro_trips(spark, sf0001).where("weather IS NOT NULL").select("*", F.col("weather").alias("label"), F.col("distance").alias("km"))
+    row = TripFeatures(keepColumns=["label", "km"], featureSet="logged").transform(trips)
+    for r in row.limit(50).collect():
+        assert [x for x in ("rainy", "stormy", "sunny", "windy") if r[f"weather_{x}"]] == [x for x in [r["label"]] if x != "cloudy"]
+        assert r["car_condition_code"] in (0, 1, 2, 3, None) and r["weekday_sin"] ** 2 + r["weekday_cos"] ** 2 == pytest.approx(1)
+    close = row.where(F.abs(F.expm1("distance") - F.col("km")) < 0.01 * F.col("km")).count()
+    assert close > 0.9 * row.count()
+
+
 def test_contiguous_folds(spark, sf0001):
     from tripframe.operators.sampling import balanced_folds
     from tripframe.plans.common import metro_trips

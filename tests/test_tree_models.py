@@ -3,6 +3,7 @@ a fixed seed, and predict identically after a reload."""
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.conftest import duck
 from tripframe.operators import trees
 from tripframe.operators.trees import fit_boosted_trees
 from tripframe.plans import tree_models as tm
-from tripframe.plans.common import METRO_CTE_SQL
+from tripframe.plans.common import METRO_CTE_SQL, trips
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +56,6 @@ def test_draw_candidates_seeded_and_in_range():
 
 
 def test_boosting_training_loss_never_rises(spark, sf0001):
-    from pyspark.ml import PipelineModel
-
     from tripframe.operators.models import fit_fare_model, regressor, regressor_stage, with_label
     from tripframe.plans.common import training_trips
 
@@ -173,6 +172,24 @@ def test_forest_predicts_the_mean_of_its_trees(noisy):
     assert len({tree.toDebugString.split("numNodes")[1] for tree in forest.trees}) > 1
 
 
+def test_forest_error_is_that_of_a_forest_without_the_held_rows(noisy):
+    settings = dict(trees=7, max_depth=8, feature_share=0.6, min_leaf=2, min_split=6, max_bins=64)
+    model = trees.fit_forest(noisy.where("NOT held"), 5, **settings)
+    miss = model.transform(noisy.where("held")).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    assert trees.forest_error(noisy, "held", **settings) == pytest.approx(miss, rel=1e-6)
+
+
+def test_verified_forest_is_searched_compared_and_saved(spark, sf0001):
+    space = {**tm.FOREST_SPACE, "trees": ("int", 5, 12)}
+    rows = {r["candidate"]: r for r in tm.train_verified_forest(spark, sf0001, candidates=3, space=space).collect()}
+    chosen = [i for i, r in rows.items() if r["chosen"]]
+    assert len(rows) == 4 and chosen == [min((1, 2, 3), key=lambda i: (rows[i]["cv_mae"], i))]
+    assert {i for i, r in rows.items() if r["test_mae"] is not None} == {0, *chosen}
+    saved = tm._complete_models(spark, f"{tm.default_model_path(spark, sf0001)}-verified-forest")
+    fares = PipelineModel.load(saved[-1]).transform(trips(spark, sf0001)).where("prediction > 0")
+    assert fares.count() > 0
+
+
 def test_searches_choose_the_best_score(spark, sf0001):
     grid = tm.grid_search_forest(spark, sf0001, fraction=0.5).collect()
     assert len(grid) == 8 and [r["rank"] for r in grid if r["best"]] == [1]

@@ -58,22 +58,24 @@ def regressor(kind: str, **params):
 
 
 def fare_pipeline(model, log_target: bool = True, feature_set: str = "airport") -> Pipeline:
-    """Feature stage (airport set) or stored columns, encoders, median imputation, assembly, model."""
+    """Feature stage or stored columns, encoders of the set's labels, median imputation, assembly, model."""
     pred = "log_prediction" if log_target else "prediction"
     model = model.copy({model.predictionCol: pred})
     if feature_set in FEATURE_SETS:
         names = list(FEATURE_SETS[feature_set]())
         numeric = [c for c in names if c not in CATEGORY_FEATURES]
+        labels = [c for c in CATEGORY_FEATURES if c in names]
         stages = [TripFeatures(featureSet=feature_set)]
     elif feature_set == "stored":
-        numeric = list(STORED_NUMERIC)
+        numeric, labels = list(STORED_NUMERIC), CATEGORY_FEATURES
         stages = []
     else:
         raise ValueError(f"unknown feature set {feature_set!r}")
+    if labels:
+        stages.append(DropFirstOneHot(labels, dropInputs=False))
     stages += [
-        DropFirstOneHot(CATEGORY_FEATURES, dropInputs=False),
         Imputer(inputCols=numeric, outputCols=[f"{c}__num" for c in numeric], strategy="median", relativeError=0.001),
-        FeatureAssembler([f"{c}__num" for c in numeric], CATEGORY_FEATURES, "features"),
+        FeatureAssembler([f"{c}__num" for c in numeric], labels, "features"),
         model,
     ]
     if log_target:
@@ -123,13 +125,13 @@ def regressor_stage(model: PipelineModel):
     raise ValueError("pipeline has no regressor")
 
 
-def prepare_features(train: DataFrame, log_target: bool, held: str | None = None) -> tuple[PipelineModel, DataFrame, list[str]]:
+def prepare_features(train: DataFrame, log_target: bool, held: str | None = None, feature_set: str = "airport") -> tuple[PipelineModel, DataFrame, list[str]]:
     """The fitted stages before the regressor, the rows with ``features`` and ``label``, and the input behind each slot.
 
     Rows in ``held`` are transformed, but nothing is learned from them.
     """
     data = with_label(train, log_target)
-    stages = fare_pipeline(regressor("linear"), log_target=False).getStages()[:-1]
+    stages = fare_pipeline(regressor("linear"), log_target=False, feature_set=feature_set).getStages()[:-1]
     prepared = Pipeline(stages=stages).fit(data.where(~F.col(held)) if held else data)
     groups = [next((c for c in CATEGORY_FEATURES if name.startswith(f"{c}__")), name) for name in feature_names(prepared)]
     return prepared, prepared.transform(data), groups
@@ -148,7 +150,7 @@ def fit_boosted_model(train: DataFrame, log_target: bool, held: str | None = Non
     return fare_model(prepared, fit_boosted_trees(data, groups, held=held, **settings), log_target)
 
 
-def fit_forest_model(train: DataFrame, log_target: bool, **settings) -> PipelineModel:
+def fit_forest_model(train: DataFrame, log_target: bool, feature_set: str = "airport", **settings) -> PipelineModel:
     """A fare pipeline with a forest; ``settings`` are those of ``fit_forest``."""
-    prepared, data, groups = prepare_features(train, log_target)
+    prepared, data, groups = prepare_features(train, log_target, feature_set=feature_set)
     return fare_model(prepared, fit_forest(data, len(groups), **settings), log_target)

@@ -9,6 +9,7 @@ reloaded by a scoring job without the training code path).
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.functions import geo
-from tripframe.functions.temporal import cyclical, is_weekend
+from tripframe.functions.labels import CAR_CONDITIONS, DOMAINS, TRAFFIC_CONDITIONS, ordinal_code
+from tripframe.functions.temporal import cyclical, is_night, is_rush, is_weekend
 
 CATEGORY_FEATURES = ["car_condition", "weather", "traffic_condition"]
 # The ordered airport feature set (19 columns) shared by training and scoring.
@@ -75,8 +77,6 @@ def _coords_rad(coordinate_unit: str) -> tuple[F.Column, F.Column, F.Column, F.C
 
 def flags_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
     """The 23-column ``flags`` set: pickup-only landmarks, month cycle from 1, long rush, late night."""
-    from tripframe.functions.temporal import is_night, is_rush
-
     plat, plon, dlat, dlon = _coords_rad(coordinate_unit)
     out: dict[str, F.Column] = {"car_condition": F.col("car_condition"), "traffic_condition": F.col("traffic_condition")}
     out.update({"pickup_longitude": plon, "pickup_latitude": plat, "dropoff_longitude": dlon, "dropoff_latitude": dlat})
@@ -141,11 +141,68 @@ def dropoff_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Col
     return out
 
 
+def recomputed_columns(coordinate_unit: str = "radians", radius: float = geo.EARTH_RADIUS_KM) -> dict[str, F.Column]:
+    """The 20 stored trip columns, with landmark sums, distance and bearing computed from the coordinates."""
+    plat, plon, dlat, dlon = _coords_rad(coordinate_unit)
+    out: dict[str, F.Column] = {c: F.col(c) for c in CATEGORY_FEATURES}
+    out.update({"pickup_longitude": plon, "pickup_latitude": plat, "dropoff_longitude": dlon, "dropoff_latitude": dlat})
+    out.update({c: F.col(c).cast("double") for c in ("passenger_count", "hour", "day", "month", "weekday", "year")})
+    out.update(geo.landmark_distances(pickup=(plat, plon), dropoff=(dlat, dlon), radius=radius))
+    out["distance"] = geo.haversine(plat, plon, dlat, dlon, radius)
+    out["bearing"] = geo.trip_bearing(plat, plon, dlat, dlon, "stored")
+    return out
+
+
+def logged_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
+    """The 24-column ``logged`` set: coded labels, weekday cycle, log(1 + x) of the five most skewed columns."""
+    out = recomputed_columns(coordinate_unit, geo.EARTH_RADIUS_KM_ALT)
+    car, weather, traffic, weekday = (out.pop(c) for c in [*CATEGORY_FEATURES, "weekday"])
+    out.update({c: F.log1p(out[c]) for c in ("passenger_count", "jfk_dist", "ewr_dist", "nyc_dist", "distance")})
+    out["car_condition_code"] = ordinal_code(car, CAR_CONDITIONS)
+    out["weekday_sin"], out["weekday_cos"] = cyclical(weekday, 7)
+    out["traffic_condition_code"] = ordinal_code(traffic, TRAFFIC_CONDITIONS)
+    out.update({f"weather_{label}": (weather == label).cast("int") for label in ("rainy", "stormy", "sunny", "windy")})
+    return out
+
+
+def stored_flags_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
+    """The 23-column ``stored_flags`` set: labels coded alphabetically, and weekend, night and rush flags."""
+    out = recomputed_columns(coordinate_unit)
+    codes = {f"{c}_code": ordinal_code(out.pop(c), sorted(DOMAINS[c])) for c in CATEGORY_FEATURES}
+    hour = F.col("hour")
+    return {**codes, **out, "is_weekend": is_weekend(F.col("weekday")), "is_night": is_night(hour), "rush_hour": is_rush(hour)}
+
+
+def one_landmark_feature_columns(coordinate_unit: str = "radians", landmark: str = "jfk") -> dict[str, F.Column]:
+    """The 17-column ``one_landmark`` sets: an hour cycle and the distances to a single landmark."""
+    out = recomputed_columns(coordinate_unit)
+    hour = out.pop("hour")
+    out = {c: x for c, x in out.items() if not c.endswith("_dist") or c == f"{landmark}_dist"}
+    out["hour_sin"], out["hour_cos"] = cyclical(hour, 24)
+    return out
+
+
+def dummies_feature_columns(coordinate_unit: str = "radians") -> dict[str, F.Column]:
+    """The 22-column ``dummies`` set: indicators of weather and traffic without their first label; no day or weekday."""
+    out = recomputed_columns(coordinate_unit)
+    for c in ("day", "weekday"):
+        del out[c]
+    for c in ("weather", "traffic_condition"):
+        label = out.pop(c)
+        out.update({f"{c}_{x.split()[0].lower()}": (label == x).cast("int") for x in sorted(DOMAINS[c])[1:]})
+    return {"car_condition_code": ordinal_code(out.pop("car_condition"), CAR_CONDITIONS), **out}
+
+
 FEATURE_SETS = {
     "airport": airport_feature_columns,
     "flags": flags_feature_columns,
     "cyclic": cyclic_feature_columns,
     "dropoff": dropoff_feature_columns,
+    "logged": logged_feature_columns,
+    "stored_flags": stored_flags_feature_columns,
+    "one_landmark_jfk": one_landmark_feature_columns,
+    "one_landmark_nyc": partial(one_landmark_feature_columns, landmark="nyc"),
+    "dummies": dummies_feature_columns,
 }
 
 
@@ -158,7 +215,7 @@ class TripFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     keepColumns = Param(Params._dummy(), "keepColumns", "input columns kept before the features", TypeConverters.toListString)
     coordinateUnit = Param(Params._dummy(), "coordinateUnit", "radians or degrees", TypeConverters.toString)
-    featureSet = Param(Params._dummy(), "featureSet", "airport, flags, cyclic or dropoff", TypeConverters.toString)
+    featureSet = Param(Params._dummy(), "featureSet", "a name in FEATURE_SETS", TypeConverters.toString)
 
     def __init__(self, keepColumns: list[str] | None = None, coordinateUnit: str = "radians", featureSet: str = "airport"):
         super().__init__()
@@ -166,8 +223,8 @@ class TripFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(keepColumns=keepColumns or [], coordinateUnit=coordinateUnit, featureSet=featureSet)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        enforce_columns(df, TRIP_FEATURE_INPUTS)
         feats = FEATURE_SETS[self.getOrDefault(self.featureSet)](self.getOrDefault(self.coordinateUnit))
+        enforce_columns(df, [*TRIP_FEATURE_INPUTS, *(c for c in ("day",) if c in feats)])
         keep = self.getOrDefault(self.keepColumns) or [c for c in df.columns if c not in feats]
         enforce_columns(df, keep)
         return df.select(*[F.col(c) for c in keep], *[v.alias(k) for k, v in feats.items()])

@@ -14,6 +14,7 @@ import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from heapq import heappop, heappush
+from itertools import batched
 from uuid import uuid4
 
 import numpy as np
@@ -299,9 +300,9 @@ def on_shared_rows(
         width = int(exchange.add(np.eye(1, tasks, task)[0] * (len(flat) // max(1, len(keys)))).max())
         values = flat.reshape(len(keys), width)
         grower = Grower(values, bin_edges(values, max_bins, exchange, task, tasks), exchange)
-        rows = [row for row in work(grower, exchange, keys, label, out) if task == 0]
-        for start in range(0, len(rows), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[start : start + 100_000]), arrow.types)], schema=arrow)
+        rows = (row for row in work(grower, exchange, keys, label, out) if task == 0)
+        for part in batched(rows, 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), arrow.types)], schema=arrow)
 
     dealt = named.repartition(tasks, "key").sortWithinPartitions("key", "label")
     # Spark repeats a barrier stage that lost a task only if a shuffle follows.
@@ -371,6 +372,20 @@ def boosting_error(data: DataFrame, groups: Sequence[str], held: str, max_bins:
     return miss / rows
 
 
+def forest_error(data: DataFrame, held: str, max_bins: int = 32, **settings) -> float:
+    """Mean absolute error of a forest on the label, over the rows in ``held``; ``settings`` are those of ``forest``."""
+
+    def work(grower: Grower, exchange: Exchange, keys: np.ndarray, label: np.ndarray, out: np.ndarray) -> Iterator[list]:
+        total = np.zeros(len(label))
+        for _, values in forest(grower, keys, label, out, **settings):
+            total += values
+        miss = np.abs(label - total / settings["trees"])[out]
+        yield exchange.add(np.array([miss.sum(), out.sum()])).tolist()
+
+    miss, rows = on_shared_rows(data, work, "miss double, n double", max_bins, held).first()
+    return miss / rows
+
+
 def forest_fits(data: DataFrame, held: str, sizes: Sequence[int], cuts: Sequence[tuple[int, int]], max_bins: int = 32, **settings) -> dict[tuple, float]:
     """R squared over the rows in ``held`` for each number of trees and each (depth, least rows to split).
 

@@ -109,8 +109,9 @@ FROM trip_records WHERE {SEDAN_WHERE_SQL}
 """
 
 
-def clean_trips_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unit-repaired coordinates, borough box, and stored distance within 20% of the recomputed one."""
+def verified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with unit-repaired coordinates in the borough box whose stored distance agrees with the
+    recomputed one within 20%, with all their columns."""
     raw = trips(spark, tables_dir)
     fixed = cl.repair_mixed_units(raw, count_col=None)
     rules = (
@@ -121,8 +122,12 @@ def clean_trips_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
         & cl.rule_box("boroughs")
     )
     kept = fixed.where(F.coalesce(rules, F.lit(False)))
-    checked = cl.distance_consistency(kept, 20.0, geo.EARTH_RADIUS_KM_ALT, keep=True)
-    out = checked.select(*COORDS, "row_id", "fare_amount", "passenger_count", "distance", "recomputed_km", "pct_diff").select(
+    return cl.distance_consistency(kept, 20.0, geo.EARTH_RADIUS_KM_ALT, keep=True)
+
+
+def clean_trips_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verified trips with their coordinates, both distances and the difference, written as a table."""
+    out = verified_trips(spark, tables_dir).select(
         "row_id", *COORDS, "fare_amount", "passenger_count", "distance", "recomputed_km", "pct_diff"
     )
     return write_table(out, work_path(spark, "trips_verified"))

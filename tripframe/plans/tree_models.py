@@ -18,9 +18,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.functions.temporal import calendar_parts, parse_export_ts
 from tripframe.operators.evaluation import regression_metrics
 from tripframe.operators.models import (
     feature_names,
@@ -32,9 +33,10 @@ from tripframe.operators.models import (
     regressor_stage,
 )
 from tripframe.operators.ranking import global_index
-from tripframe.operators.sampling import hash_fold, hash_unit
+from tripframe.operators.sampling import exact_split, hash_fold, hash_unit, time_ordered
 from tripframe.operators.stages import AIRPORT_FEATURES, CATEGORY_FEATURES, TripFeatures
-from tripframe.operators.trees import boosting_error, forest_fits
+from tripframe.operators.trees import boosting_error, forest_error, forest_fits
+from tripframe.plans.cleaning import verified_trips
 from tripframe.plans.common import test_trips, training_trips
 from tripframe.session import model_root, place_rows, work_path
 
@@ -400,6 +402,66 @@ def tune_fare_model(
     )
 
 
+UNTUNED_FOREST = dict(trees=50, max_depth=10, min_leaf=1, min_split=2, feature_share=1.0)
+FOREST_SPACE = {
+    "trees": ("int", 100, 499),
+    "max_depth": ("int", 8, 29),
+    "min_leaf": ("int", 1, 9),
+    "min_split": ("int", 2, 19),
+    "feature_share": ("uniform", 0.3, 1.0),
+}
+
+
+def train_verified_forest(
+    spark: SparkSession, tables_dir: str, candidates: int = 5, folds: int = 5, seed: int = 42, space: dict | None = None
+) -> DataFrame:
+    """Random search of forest settings on verified trips, compared with an untuned forest (candidate 0).
+
+    A fifth of the trips is held out before anything is fitted. On the rest, each setting is scored by its mean
+    absolute error of log(1 + fare) over expanding folds: it learns from the earlier trips and is judged on the next ones.
+    The best draw is refitted on all training rows and saved with its feature preparation; only then are the held-out
+    trips scored.
+    """
+    time = parse_export_ts(F.col("pickup_datetime"))
+    trips = verified_trips(spark, tables_dir).withColumn("_time", time).where(F.col("_time").isNotNull()).dropDuplicates(["row_id"])
+    split = exact_split(trips.withColumns(calendar_parts(F.col("_time"))), "row_id", 0.2, seed)
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    ordered = time_ordered(train, [F.col("_time"), F.col("row_id")], "_at")
+    rows = ordered.count()
+    size = rows // (folds + 1)
+    starts = [rows - (folds - i) * size for i in range(folds)]
+    data = [
+        prepare_features(ordered.where(F.col("_at") < start + size).withColumn("_held", F.col("_at") >= start), True, "_held", "logged")[1]
+        for start in starts
+    ]
+    draws = [UNTUNED_FOREST, *draw_candidates(candidates, seed, space or FOREST_SPACE)]
+
+    def refit(draw: dict) -> tuple[PipelineModel, Row]:
+        model = fit_forest_model(train, True, "logged", seed=seed, **draw)
+        return model, regression_metrics(model.transform(test), "fare_amount", "prediction", ["split"], with_mse=False).first()
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        # The longest fits start first.
+        order = sorted(range(len(draws)), key=lambda i: -draws[i]["trees"])
+        errors = {i: [pool.submit(forest_error, part, "_held", seed=seed, **draws[i]) for part in reversed(data)] for i in order}
+        untuned = pool.submit(refit, UNTUNED_FOREST)
+        scores = [float(np.mean([e.result() for e in errors[i]])) for i in range(len(draws))]
+        best = min(range(1, len(draws)), key=lambda i: (scores[i], i))
+        model, tuned = refit(draws[best])
+        metrics = {0: untuned.result()[1], best: tuned}
+    _keep_winner(spark, tables_dir, "verified-forest", model)
+    out = [
+        (i, *(d[k] for k in ("trees", "max_depth", "min_leaf", "min_split", "feature_share")), scores[i], i == best,
+         *(metrics[i][m] if i in metrics else None for m in ("mae", "rmse", "r2")))
+        for i, d in enumerate(draws)
+    ]
+    return spark.createDataFrame(
+        out,
+        "candidate int, n_trees int, max_depth int, min_leaf int, min_split int, feature_share double, cv_mae double, "
+        "chosen boolean, test_mae double, test_rmse double, test_r2 double",
+    )
+
+
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on the airport features (log target), saved whole, reloaded, and both scored.
 
