@@ -51,3 +51,18 @@ def test_top_k_and_sketch_median(frames):
     for h, g in pdf.dropna(subset=["hour"]).groupby("hour"):
         vals = np.sort(g["fare_amount"].to_numpy())
         assert med[int(h)] in vals
+
+
+def test_correlations_with_gaps_constants_and_large_values(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(400, 4))
+    x[:, 1] = x[:, 0] / 100 + 2_000_000  # hardly any spread for its size
+    x[:, 3] = 0.1
+    gaps = np.where(draw.random(x.shape) < [0.3, 0.1, 0.5, 0], np.nan, x)
+    rows = [[None if np.isnan(v) and i % 2 else float(v) for v in row] for i, row in enumerate(gaps)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    for r in ex.correlation_pairs(df, list("abcd")).collect():
+        both = gaps[~np.isnan(gaps[:, [r["ia"], r["ib"]]]).any(axis=1)][:, [r["ia"], r["ib"]]]
+        assert r["n"] == len(both)
+        assert r["r"] is None if r["ib"] == 3 else r["r"] == pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-6)
+    assert all(r["n"] == 0 and r["r"] is None for r in ex.correlation_pairs(df.limit(0), ["a", "b"]).collect())

@@ -9,8 +9,10 @@ wanted ranks sorted; see ``ranking``) or ``method="approx"`` (a mergeable sketch
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,27 +204,42 @@ def right_closed_bins(x: Column, edges: Sequence[float]) -> tuple[Column, Column
 def correlation_pairs(df: DataFrame, cols: Sequence[str], upper: bool = True) -> DataFrame:
     """Pearson r and pairwise-complete n for every pair (column_a before column_b).
 
-    Each row is stacked into one (pair, x, y) record per pair with both values present and the
-    records are reduced per pair: a narrow aggregate (four moments per pair, partially combined
-    per task) rather than one very wide row of hundreds of aggregates. ``ia``/``ib`` are the
+    Each task multiplies the matrix of its values, and that of which values are present, with each
+    other. That gives the sums over the complete rows of all pairs at once, whatever is missing; only
+    these sums are shuffled. Null, NaN and infinite values count as missing. ``ia``/``ib`` are the
     columns' positions in ``cols``.
     """
+    spark = df.sparkSession
     pairs = [(i, j) for i in range(len(cols)) for j in range(len(cols)) if (j > i if upper else j != i)]
-    arr = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("ia"), F.lit(j).alias("ib"),
-                F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"),
-            )
-            for i, j in pairs
-        ]
-    )
-    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("ia", "ib").agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("x", "y").alias("r"))
+    a, b = np.array(pairs, dtype=np.int32).reshape(-1, 2).T
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    # Sums are taken from a typical value, so that large values of little spread lose no digits.
+    typical = values.limit(1000).agg(*[F.percentile_approx(F.nanvl(c, F.lit(None)), 0.5) for c in values.columns]).first()
+    origin = np.nan_to_num(np.array(typical, dtype=float), posinf=0, neginf=0)
+    sums = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(sums), len(a)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - origin
+            there = np.isfinite(x)
+            x, there = np.where(there, x, 0.0), there.astype(float)
+            s, squares = x.T @ there, (x * x).T @ there
+            total += [(there.T @ there)[a, b], s[a, b], s[b, a], squares[a, b], squares[b, a], (x.T @ x)[a, b]]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (a, b, *total)], ["ia", "ib", *sums])
+
+    parts = values.mapInArrow(add_up, "ia int, ib int, " + ", ".join(f"{c} double" for c in sums))
+    total = parts.groupBy("ia", "ib").agg(*[F.sum(c).alias(c) for c in sums])
+
+    def spread(square: str, one: str, other: str) -> Column:
+        return F.col(square) - F.try_divide(F.col(one) * F.col(other), F.col("n"))
+
+    # What rounding leaves of a constant column is no spread.
+    varies = (spread("sxx", "sx", "sx") > 1e-14 * F.col("sxx")) & (spread("syy", "sy", "sy") > 1e-14 * F.col("syy"))
+    r = F.when(varies, spread("sxy", "sx", "sy") / F.sqrt(spread("sxx", "sx", "sx") * spread("syy", "sy", "sy")))
     # Every pair appears, with n = 0 and a null r when no row has both values.
-    spark = df.sparkSession
     grid = spark.createDataFrame([(i, j, cols[i], cols[j]) for i, j in pairs], "ia int, ib int, column_a string, column_b string")
-    out = grid.join(F.broadcast(agg), ["ia", "ib"], "left")
+    out = grid.join(F.broadcast(total.select("ia", "ib", F.col("n").cast("long").alias("n"), r.alias("r"))), ["ia", "ib"], "left")
     return out.select("column_a", "column_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r", "ia", "ib")
 
 

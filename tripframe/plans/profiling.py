@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.functions.labels import DOMAINS
-from tripframe.functions.stats import safe_corr
 from tripframe.operators.ranking import long_values, quantile_columns
 from tripframe.plans.common import trips
 from tripframe.sources.trips import TRIP_COLUMNS, TRIP_SCHEMA
@@ -143,26 +142,25 @@ NULL_PATTERNS_SQL = (
 
 
 def null_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlation and disagreement of null indicators for every pair of columns that have nulls."""
+    """Correlation and disagreement of null indicators for every pair of columns that have nulls.
+
+    Rows are counted once per pattern of missing columns; the pairs are derived from that small table.
+    """
     df = trips(spark, tables_dir)
-    counts = df.agg(*[F.count_if(_is_missing(df, c)).alias(c) for c in df.columns]).first()
-    cols = [c for c in df.columns if counts[c] > 0]
-    ind = df.select(*[_is_missing(df, c).cast("double").alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    if not pairs:
-        schema = "column_a string, column_b string, r double, disagree bigint"
-        return spark.createDataFrame([], schema)
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [safe_corr(a, b).alias(f"r{i}"), F.count_if(F.col(a) != F.col(b)).cast("long").alias(f"d{i}")]
-    row = ind.agg(*aggs)
-    arr = F.array(
-        *[
-            F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"r{i}").alias("r"), F.col(f"d{i}").alias("disagree"))
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    return row.select(F.inline(arr))
+    patterns = df.groupBy(F.array(*[_is_missing(df, c) for c in df.columns]).alias("missing")).agg(F.count(F.lit(1)).alias("rows"))
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col("missing")[i].alias("a"), F.col("missing")[j].alias("b"))
+        for i, a in enumerate(df.columns) for j, b in enumerate(df.columns) if i < j
+    ])
+    rows_where = lambda cond: F.sum(F.when(cond, F.col("rows")).otherwise(0))
+    a, b = F.col("a"), F.col("b")
+    counted = patterns.select("rows", F.inline(pairs)).groupBy("column_a", "column_b").agg(
+        F.sum("rows").cast("double").alias("n"), rows_where(a).alias("a"), rows_where(b).alias("b"), rows_where(a & b).alias("both"),
+        rows_where(a != b).cast("long").alias("disagree"),
+    ).where("a > 0 AND b > 0")
+    n = F.col("n")
+    r = F.try_divide(n * F.col("both") - a.cast("double") * b, F.sqrt(a * (n - a)) * F.sqrt(b * (n - b)))
+    return counted.select("column_a", "column_b", r.alias("r"), "disagree")
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
