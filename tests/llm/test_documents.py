@@ -253,6 +253,39 @@ def test_contamination_finds_copies_and_close_copies(spark):
     assert {r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()} == {4, 5, 6, 7}
 
 
+def test_contamination_equals_a_comparison_of_all_windows(spark):
+    """Made-up items that share phrases, hidden in texts with words changed, added and left out."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    phrase = [word() for _ in range(9)]
+    items = [[word() for _ in range(n)] + phrase + [word() for _ in range(n)] for n in (12, 12, 25, 40)] + [phrase]
+    texts = []
+    for i in range(60):
+        passage = list(items[i % 5])
+        for _ in range(i // 15):
+            at = rng.randrange(len(passage))
+            passage[at : at + rng.randint(0, 1)] = [word()] * rng.randint(0, 1)
+        texts.append([word() for _ in range(i % 7)] + passage + [word() for _ in range(i % 4)])
+    shingles = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    def alike(a: list, b: list) -> float:
+        shared = (Counter(a) & Counter(b)).total()
+        return shared / (len(a) + len(b) - shared)
+
+    # The best whole window, and the best if a text may end within one.
+    whole, cut = {}, {}
+    for d, text in enumerate(map(shingles, texts)):
+        for k, item in enumerate(map(shingles, items)):
+            scores = [alike(text[i : i + len(item)], item) for i in range(len(text))]
+            whole[d, k], cut[d, k] = max(scores[: max(1, len(text) - len(item) + 1)]), max(scores)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*items, items[0]])], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in contamination.find_contamination(docs, benchmark).collect()}
+    assert {d for d, k in found if k == 5} == {d for d, k in found if k == 0}  # the repeated item
+    assert {pair for pair, x in whole.items() if x >= 0.8} <= set(found)
+    assert all(max(0.8, whole[d, k]) - 1e-9 <= x <= cut[d, k] + 1e-9 for (d, k), x in found.items() if k < 5)
+
+
 def test_rows_without_an_id_are_checked(spark):
     rng = random.Random(9)
     a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(3))

@@ -1,11 +1,11 @@
 """Documents that contain passages of a benchmark.
 
 Texts are compared by their shingles of five words, case aside. Wherever a document
-has a shingle of the benchmark, a window of the item's size is laid so that the two shingles meet;
-no other window can be similar to an item. Windows and items get SimHash fingerprints. Cut into one
+has a shingle of an item, a window of the item's size is laid so that the two shingles meet;
+no other window can be similar to that item. Windows and items get SimHash fingerprints. Cut into one
 block more than the bits that may differ, fingerprints within that radius agree in a block, so a join
-on blocks finds all of them; the weighted similarity of the shingles then decides. All of it is
-native expressions.
+on item and block finds all of them; the weighted similarity of the shingles then decides. A window
+never meets an item that it shares no shingle with. All of it is native expressions.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from tripframe.session import work_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Bits that may differ. Of pairs at the least similarity, one in a hundred or fewer lies beyond.
-RADIUS = 16
+#: Bits that may differ. Of pairs at the least similarity, one in 3,000 lies beyond; of items of nine words, one in 150.
+RADIUS = 20
 
 
 def _shingles(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -73,10 +73,11 @@ def find_contamination(
     spark = docs.sparkSession
     texts = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text")).filter("doc_id IS NOT NULL")
     items = _shingles(benchmark.select(column(item_id).alias("item_id"), column(item_text).alias("text")), "text", "item")
-    items = items.withColumn("n", F.size("item"))
-    index = items.select("n", F.posexplode_outer("item").alias("at", "hash")).distinct()
+    items = items.withColumn("of", F.md5(F.array_join(F.col("item").cast("array<string>"), ",")))
+    different = items.select("of", "item").distinct()  # items of the same text are compared once
+    index = different.select("of", F.size("item").alias("n"), F.posexplode("item").alias("at", "hash"))
     places = _shingles(texts, "text", "hashes").select("doc_id", F.posexplode_outer("hashes").alias("place", "hash"))
-    window = F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "n")
+    window = F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "n", "of")
     found = places.join(index, "hash").groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
     # written, so that its size is known when it is joined with the texts
     found.write.parquet(folder := work_path(spark, "benchmark-windows"))
@@ -85,20 +86,18 @@ def find_contamination(
     again = _shingles(texts.join(found, "doc_id"), "text", "hashes")
     windows = again.select("doc_id", F.explode(F.array("hashes")).alias("hashes"), "windows")
     windows = windows.select("doc_id", "hashes", F.explode("windows").alias("w")).select(
-        "doc_id", "w.start", "w.n", F.slice("hashes", F.col("w.start") + 1, F.col("w.n")).alias("window")
+        "doc_id", "w.start", "w.of", F.slice("hashes", F.col("w.start") + 1, F.col("w.n")).alias("window")
     )
     keyed = lambda df, hashes, name: (
         df.withColumn(name, _simhash(F.col(hashes))).withColumn("key", F.explode(_blocks(F.col(name)))).select("*", "key.*").drop("key")
     )
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS
-    pairs = keyed(windows, "window", "a").join(keyed(items, "item", "b"), ["n", "block", "bits"]).filter(near)
-    pairs = pairs.dropDuplicates(["doc_id", "start", "item_id"])
-    alike = pairs.select("doc_id", "item_id", "start", _similarity(F.col("window"), F.col("item")).alias("similarity"))
+    pairs = keyed(windows, "window", "a").join(keyed(different, "item", "b"), ["of", "block", "bits"]).filter(near)
+    pairs = pairs.dropDuplicates(["doc_id", "start", "of"])
+    alike = pairs.select("doc_id", "of", "start", _similarity(F.col("window"), F.col("item")).alias("similarity"))
+    named = alike.filter(F.col("similarity") >= SIMILARITY).join(items.select("of", "item_id").distinct(), "of")
     best = F.max_by("start", F.struct("similarity", -F.col("start")))
-    return (
-        alike.filter(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id")
-        .agg(F.max("similarity").alias("similarity"), best.alias("first_word"))
-    )
+    return named.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), best.alias("first_word"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
