@@ -66,3 +66,14 @@ def test_correlations_with_gaps_constants_and_large_values(spark):
         assert r["n"] == len(both)
         assert r["r"] is None if r["ib"] == 3 else r["r"] == pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-6)
     assert all(r["n"] == 0 and r["r"] is None for r in ex.correlation_pairs(df.limit(0), ["a", "b"]).collect())
+
+
+@pytest.mark.parametrize("largest", [True, False])
+def test_top_k_of_rows_that_are_mostly_copies(spark, largest):
+    """Made-up rows: half are copies of the best one, some lack the value, and few values are different."""
+    rows = [(1, 99.0 if largest else -99.0)] * 300 + [(i, float(i % 40)) for i in range(2, 300)] + [(500, None), (501, float("nan"))]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(6)
+    best = sorted({r for r in rows if r[1] is not None and r[1] == r[1]}, key=lambda r: (-r[1] if largest else r[1], r[0]))
+    for k in (1, 7, 30, 100):  # more rows than different values, too
+        got = ex.top_k_distinct(df.where("NOT isnan(v) OR v IS NULL"), "v", k, "id", ["id"], largest).orderBy("rank").collect()
+        assert [(r["rank"], r["id"], r["v"]) for r in got] == [(i + 1, *r) for i, r in enumerate(best[:k])]

@@ -48,7 +48,7 @@ def test_approx_distinct_close_to_exact(spark, sf001):
     exact = {r["column_name"]: r["distinct"] for r in pr.distinct_counts(spark, sf001).collect()}
     approx = {r["column_name"]: r["estimate"] for r in pr.approx_distinct_counts(spark, sf001).collect()}
     for c, n in exact.items():
-        if n < 100:
+        if n < 10_000:  # all of them fit into the sketch
             assert approx[c] == n, c
         else:
             assert abs(approx[c] - n) <= 0.05 * n, c

@@ -133,13 +133,26 @@ def with_average_rank(df: DataFrame, col: str, rank_col: str) -> DataFrame:
     return df.join(spans.withColumnRenamed("_x", col), col, "left")
 
 
-def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, id_col: str) -> DataFrame:
-    """The first ``k`` distinct rows in ``order`` (rows sharing ``id_col`` are copies), ranked from 1.
+def top_k_distinct(df: DataFrame, by: str, k: int, id_col: str, ties: Sequence[str] = (), largest: bool = True) -> DataFrame:
+    """The ``k`` distinct rows with the largest (or smallest) ``by``, ranked from 1; rows sharing ``id_col`` are copies.
 
-    Copies are removed by an aggregate that already combines them in the tasks that read them; the rest
-    is one distributed top-k.
+    Each task first finds its ``k`` best different values. The k-th of all tasks' values is a limit that every wanted
+    row reaches, since ``k`` different values belong to at least ``k`` different rows, however often they are repeated. Only
+    rows that reach it are shuffled to remove copies.
     """
-    rows = df.dropDuplicates([id_col]).orderBy(*order).limit(k)
+    sign = -1.0 if largest else 1.0
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.empty(0)
+        for batch in batches:
+            kept = np.unique(np.concatenate([kept, batch.column(0).to_numpy(zero_copy_only=False)]))[:k]
+        yield pa.RecordBatch.from_arrays([pa.array(kept)], ["v"])
+
+    values = df.select((sign * F.col(by).cast("double")).alias("v")).where("v IS NOT NULL AND NOT isnan(v)")
+    limit = values.mapInArrow(best, "v double").distinct().orderBy("v").limit(k).agg(F.count("v").alias("n"), F.max("v").alias("v")).first()
+    reached = df.where(sign * F.col(by).cast("double") <= limit["v"]) if limit["n"] == k else df
+    order = [F.col(by).desc_nulls_last() if largest else F.col(by).asc_nulls_last(), *map(F.col, ties)]
+    rows = reached.dropDuplicates([id_col]).orderBy(*order).limit(k)
     # At most k rows: numbering them needs no partitioning.
     return rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 

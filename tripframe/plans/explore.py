@@ -586,17 +586,9 @@ FARE_SKEWNESS_SQL = f"WITH {METRO_CTE_SQL}\n" + "\nUNION ALL\n".join(
 def top_k_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 longest, the 20 shortest and the 30 dearest trips under 1 km (exact repeats count once)."""
     m = metro_trips(spark, tables_dir).select("row_id", "distance", "fare_amount")
-    lists = [
-        ("longest", m, [F.col("distance").desc(), F.col("row_id"), F.col("fare_amount")], 20),
-        ("shortest", m, [F.col("distance"), F.col("row_id"), F.col("fare_amount")], 20),
-        (
-            "dear_short",
-            m.where(F.col("distance") < 1),
-            [F.col("fare_amount").desc(), F.col("row_id"), F.col("fare_amount")],
-            30,
-        ),
-    ]
-    parts = [ex.top_k_distinct(df, order, k, "row_id").withColumn("list", F.lit(name)) for name, df, order, k in lists]
+    lists = [("longest", m, "distance", True, 20), ("shortest", m, "distance", False, 20), ("dear_short", m.where("distance < 1"), "fare_amount", True, 30)]
+    ties = ["row_id", "fare_amount"]
+    parts = [ex.top_k_distinct(df, by, k, "row_id", ties, largest).withColumn("list", F.lit(name)) for name, df, by, largest, k in lists]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -181,23 +181,17 @@ DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def approx_distinct_counts(
-    spark: SparkSession, tables_dir: str, relative_sd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """HyperLogLog++ distinct counts per column in one pass (fixed memory per column and task).
-
-    Columns whose estimate is below ``exact_below`` are recounted exactly in a second pass; their
-    distinct values are few, so the map-side distinct aggregation keeps that pass small. Small
-    counts are therefore exact and large ones within the sketch's relative error.
+def approx_distinct_counts(spark: SparkSession, tables_dir: str, log2_entries: int = 14) -> DataFrame:
+    """Distinct counts per column from theta sketches, in one pass.
+
+    A sketch keeps up to ``2 ** log2_entries`` hashed values, so counts up to that are exact; the standard error of
+    larger ones is ``2 ** (-log2_entries / 2)`` (0.8%).
     """
     df = trips(spark, tables_dir)
     doubles = set(_double_cols(df))
     vals = {c: (F.when(~F.isnan(c), F.col(c) + F.lit(0.0)) if c in doubles else F.col(c)) for c in df.columns}
-    est = df.agg(*[F.approx_count_distinct(v, relative_sd).alias(c) for c, v in vals.items()]).first()
-    small = [c for c in df.columns if est[c] < exact_below]
-    exact = df.agg(*[F.count_distinct(vals[c]).alias(c) for c in small]).first() if small else {}
-    rows = [(c, int(exact[c]) if c in small else int(est[c])) for c in df.columns]
-    return spark.createDataFrame(rows, "column_name string, estimate bigint")
+    row = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(v, log2_entries)).alias(c) for c, v in vals.items()])
+    return row.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("estimate")) for c in df.columns])))
 
 
 def category_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
