@@ -119,7 +119,8 @@ def grower(noisy):
     rows = noisy.orderBy("row_id").collect()
     x, y = np.array([r["features"].toArray() for r in rows]), np.array([r["label"] for r in rows])
     alone = trees.Exchange("", 0, 1)
-    return trees.Grower(x, trees.bin_edges(x, 32, alone, 0, 1), alone), x, y
+    bins = trees.Bins(trees.bin_edges(x, 32))
+    return trees.Grower(bins.encode(x), bins, alone), x, y
 
 
 def test_several_tasks_grow_the_trees_of_one(noisy):
@@ -204,3 +205,24 @@ def test_fitted_models_beat_the_mean(spark, sf0001, fit):
     rows = {r["split"]: r for r in fit(spark, sf0001).collect()}
     mean = duck(sf0001, f"WITH {METRO_CTE_SQL} SELECT avg(abs(fare_amount - (SELECT avg(fare_amount) FROM metro WHERE year <= 2014))) AS mae FROM metro WHERE year = 2015")
     assert rows["test"]["mae"] < mean["mae"][0] and rows["train"]["rmse"] >= rows["train"]["mae"]
+
+
+def test_tasks_share_the_small_nodes_of_a_deep_tree(spark):
+    """Four tasks grow trees to single rows, as one does; most of their nodes are finished by one task each."""
+    draw = np.random.default_rng(2)
+    x = np.round(draw.random((6000, 3)) * 30)
+    rows = [(i, Vectors.dense(v), float(v @ [900, 30, 1] + i % 3), i % 6 == 0) for i, v in enumerate(x)]
+    data = spark.createDataFrame(rows, ["row_id", "features", "label", "held"]).persist()
+    cuts = [(30, 2), (5, 2), (30, 50)]
+    fits = []
+    for rows_each in (10_000, 5_500):
+        binned = trees.BinnedRows(data, 32, "held", rows_each=rows_each)
+        assert binned.tasks == (1 if rows_each == 10_000 else 4)
+        fits.append(trees.forest_fits(binned, [2, 3], cuts))
+    assert fits[0].keys() == fits[1].keys() and all(fits[0][k] == pytest.approx(fits[1][k], abs=2e-3) for k in fits[0])
+    forest = trees.fit_forest(data, 3, trees=3, max_depth=30, rows_each=5_500)
+    alone = trees.fit_forest(data, 3, trees=3, max_depth=30)
+    assert [t.numNodes for t in forest.trees] == pytest.approx([t.numNodes for t in alone.trees], rel=0.02)
+    assert min(t.numNodes for t in forest.trees) > 2 * trees.NODES_AT_ONCE
+    miss = [m.transform(data).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] for m in (forest, alone)]
+    assert miss[0] == pytest.approx(miss[1], rel=0.02)
