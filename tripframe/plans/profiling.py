@@ -168,9 +168,11 @@ def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = trips(spark, tables_dir)
     doubles = set(_double_cols(df))
     vals = {c: (F.when(~F.isnan(c), F.col(c) + F.lit(0.0)) if c in doubles else F.col(c)) for c in df.columns}
-    row = df.agg(*[F.count_distinct(v).alias(c) for c, v in vals.items()])
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("distinct")) for c in df.columns])
-    return row.select(F.inline(arr))
+    # One narrow row per value; a double's text is different for different doubles.
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), v.cast("string").alias("value")) for i, v in enumerate(vals.values())])))
+    none = spark.range(len(vals)).select(F.col("id").cast("int").alias("i"), F.lit(None).cast("string").alias("value"))
+    counts = values.union(none).distinct().groupBy("i").agg(F.count("value").alias("distinct"))
+    return counts.select(F.element_at(F.array(*map(F.lit, vals)), F.col("i") + 1).alias("column_name"), "distinct")
 
 
 DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
