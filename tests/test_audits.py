@@ -42,3 +42,23 @@ def test_formula_audit_ranks_stored_conventions_first(spark, sf001):
     assert rows[("bearing", "neg_theta")]["rank"] == 1
     for r in rows.values():
         assert r["rmse"] >= r["mae"] - 1e-12
+
+
+def test_grid_distances_are_those_of_the_whole_formula():
+    """Made-up trips near the grid, where the short series serves, and one far away."""
+    import numpy as np
+    import pandas as pd
+
+    from tripframe.plans.audits import _grid_partial_sums
+
+    draw = np.random.default_rng(3)
+    near = np.radians(np.column_stack([40.7 + draw.random(40) / 2, -74 + draw.random(40) / 2, 40.7 + draw.random(40) / 2, -74 + draw.random(40) / 2]))
+    for points in (near, np.vstack([near, np.radians([[10.0, 20.0, -33.0, 151.0]])])):
+        rows = pd.DataFrame(np.column_stack([np.zeros(len(points)), np.full(len(points), 30.0), points]), columns=["_k", "s", "a", "b", "c", "d"])
+        out = next(iter(_grid_partial_sums([(40.64, -73.78)], 0.3, 3)([rows])))
+        for i, j, total in zip(out["_i"], out["_j"], out["_s"]):
+            lat, lon = np.radians([40.34 + 0.3 * i, -74.08 + 0.3 * j])
+            km = 0
+            for a, b in ((points[:, 0], points[:, 1]), (points[:, 2], points[:, 3])):
+                km = km + 12742.0 * np.arcsin(np.sqrt(np.sin((lat - a) / 2) ** 2 + np.cos(a) * np.cos(lat) * np.sin((lon - b) / 2) ** 2))
+            assert abs(np.abs(30.0 - km).sum() / total - 1) < 1e-12

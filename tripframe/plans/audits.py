@@ -111,7 +111,7 @@ def landmark_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 GRID_CENTRES = {"jfk_dist": (40.64, -73.78), "lga_dist": (40.78, -73.87), "nyc_dist": (40.71, -74.01)}
 
 
-def _grid_partial_sums(centres: list[tuple[float, float]], radius_deg: float, steps: int, chunk: int = 256):
+def _grid_partial_sums(centres: list[tuple[float, float]], radius_deg: float, steps: int, chunk: int = 32):
     """Per partition: the sum of |stored - two-ended km| and the row count for every grid point.
 
     A dense numeric kernel (rows × steps² candidates) evaluated with NumPy on row chunks inside
@@ -127,10 +127,20 @@ def _grid_partial_sums(centres: list[tuple[float, float]], radius_deg: float, st
     two_r = 2.0 * geo.EARTH_RADIUS_KM
 
     def km(lat, lon, glat, glon):
-        a = np.sin((glat[None, :, None] - lat[:, None, None]) / 2.0) ** 2 + np.cos(lat)[:, None, None] * np.cos(glat)[None, :, None] * (
-            np.sin((glon[None, None, :] - lon[:, None, None]) / 2.0) ** 2
-        )
-        return two_r * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+        across = np.sin((glon - lon[:, None]) / 2.0) ** 2
+        a = (np.cos(lat)[:, None] * np.cos(glat))[:, :, None] * across[:, None, :]
+        a += (np.sin((glat - lat[:, None]) / 2.0) ** 2)[:, :, None]
+        if a.max() > 1e-4:
+            return two_r * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+        # Within 127 km the arc sine's series is exact to the last digits after four terms, and much faster.
+        series = a * (15 / 336)
+        for term in (3 / 40, 1 / 6):
+            series += term
+            series *= a
+        series += 1.0
+        series *= np.sqrt(a, out=a)
+        series *= two_r
+        return series
 
     def run(batches):
         sums = {k: np.zeros((steps, steps)) for k in lat_grid}
@@ -142,8 +152,10 @@ def _grid_partial_sums(centres: list[tuple[float, float]], radius_deg: float, st
                 for lo in range(0, len(v), chunk):
                     part = v[lo : lo + chunk]
                     stored, plat, plon, dlat, dlon = (part[:, i] for i in range(1, 6))
-                    both = km(plat, plon, lat_grid[k], lon_grid[k]) + km(dlat, dlon, lat_grid[k], lon_grid[k])
-                    sums[k] += np.abs(stored[:, None, None] - both).sum(axis=0)
+                    both = km(plat, plon, lat_grid[k], lon_grid[k])
+                    both += km(dlat, dlon, lat_grid[k], lon_grid[k])
+                    both -= stored[:, None, None]
+                    sums[k] += np.abs(both, out=both).sum(axis=0)
                     counts[k] += len(part)
         ii, jj = np.meshgrid(idx, idx, indexing="ij")
         for k in lat_grid:
