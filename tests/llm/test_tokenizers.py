@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tripframe.llm import alignment, byte_pairs, filter_audit
+from tripframe.llm.tokens import TextEncoder
 
 SCHEMA = "doc_id long, text string, lang string, ids string, n long"
 
@@ -67,6 +68,14 @@ def test_pairs_of_lower_rank_that_a_join_makes_come_first(tmp_path):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(words)] == [plain(w.encode()) for w in words]
 
 
+def test_a_word_of_the_last_generation_is_not_merged_again():
+    encode, merged = TextEncoder(file("word_bpe_49k.json"), word_level=True, remember=3), []
+    merge = encode._merge
+    encode._merge = lambda word: merged.append(word) or merge(word)
+    first, *_, again = [encode([text]) for text in ("red green blue", "grey", "pink black white", "red green blue")]
+    assert first == again and sorted(merged) == sorted("red green blue grey pink black white".split())
+
+
 def plain_alignment(text):
     """Numbers, groups and links by comparing every token with every other."""
     import sentencepiece

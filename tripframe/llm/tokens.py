@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 #: Texts of these characters are split here: no combining marks, one way to write each letter.
@@ -18,6 +18,25 @@ _WORD_LEVEL = re.compile(rf"{_ENDINGS}|[{_LETTER}]+|[{_DIGIT}]|[^\s{_LETTER}{_DI
 #: Byte-level vocabularies write each byte as a printable character.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _AS_CHARACTER = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_AS_CHARACTER[32])
+
+
+class Memory(dict):
+    """What ``make`` gives for each key. Two generations of about ``size`` keys are kept, so that common keys stay."""
+
+    def __init__(self, make: Callable[[str], bytes], size: int) -> None:
+        self._make, self._size, self._older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._older.get(key)
+        self[key] = value = self._make(key) if value is None else value
+        return value
+
+    def age(self) -> None:
+        """Start a new generation if this one is full."""
+        if len(self) > self._size:
+            self._older = dict(self)
+            self.clear()
 
 
 class TextEncoder:
@@ -26,7 +45,7 @@ class TextEncoder:
     ``word_level`` tells the lower-casing files with word ends, which drop white space, from the
     byte-level ones. Texts with characters outside the Latin blocks are encoded whole by the
     tokenizer, with the same result. Strings of special tokens in a text are plain text. Memory is
-    bounded: of the words seen, two generations of ``remember`` words each are kept.
+    bounded: of the words seen, two generations of about ``remember`` words each are kept.
     """
 
     def __init__(self, path: str, word_level: bool, remember: int = 150_000) -> None:
@@ -37,9 +56,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._word_level, self._remember = word_level, remember
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._word_level = word_level
+        self._ids = Memory(self._merged, remember)
 
     def spellings(self) -> list[bytes]:
         """The bytes that each id of a byte-level file stands for."""
@@ -53,23 +71,18 @@ class TextEncoder:
     def _words(self, text: str) -> list[str]:
         return _WORD_LEVEL.findall(text.lower()) if self._word_level else _BYTE_LEVEL.findall(text)
 
-    def _learn(self, words: set[str]) -> None:
-        new = words - self._ids.keys()
-        if len(self._ids) + len(new) > self._remember:
-            self._older, self._ids, new = self._ids, {}, words
-        for word in new:
-            ids = self._older.get(word)
-            if ids is None:
-                characters = word.encode().decode("latin-1").translate(_AS_CHARACTER)
-                ids = array("I", [token.id for token in self._merge(characters)]).tobytes()
-            self._ids[word] = ids
+    def _merged(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            characters = word.replace(" ", _SPACE)
+        else:
+            characters = word.encode().decode("latin-1").translate(_AS_CHARACTER)
+        return array("I", [token.id for token in self._merge(characters)]).tobytes()
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        split = [None if _PLAIN.search(t or "") else self._words(t or "") for t in texts]
-        self._learn(set().union(*filter(None, split)))
+        self._ids.age()
         ids = self._ids.__getitem__
-        return [self._whole(t) if words is None else b"".join(map(ids, words)) for t, words in zip(texts, split)]
+        return [self._whole(t) if _PLAIN.search(t) else b"".join(map(ids, self._words(t))) for t in (t or "" for t in texts)]
 
 
 @lru_cache(maxsize=2)
