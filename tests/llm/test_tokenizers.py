@@ -117,6 +117,12 @@ def test_alignment_and_corpus_counts(spark, docs, texts, tmp_path, common):
     assert Counter(tuple(r[c] for c in columns) for r in got) == expected
 
 
+def test_words_that_their_pieces_do_not_spell_are_marked():
+    """Made-up texts; the second holds the sign that the piece tokenizer writes for a space."""
+    align = alignment.aligner(file("byte_bpe_50k.json"), file("piece_bpe_32k.model"))
+    assert [spelled for _, spelled in align._encode_b([" plain words ", " a\u2581b and more"])] == [True, False]
+
+
 def test_overlaps_in_short_pieces():
     rng = np.random.default_rng(4)
     for steps in (1, 3, 512):

@@ -47,20 +47,19 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray, steps: int = STEPS) -> tupl
     a, b = low, cuts - low
     far = np.iinfo(np.int64).max
     ends_a, ends_b = np.append(ends_a, far), np.append(ends_b, far)
-    starts_a, starts_b = np.append(0, ends_a[:-1]), np.append(0, ends_b[:-1])
-    at = np.empty((len(cuts), steps, 2), np.int64)
-    linked, closing = np.zeros((2, len(cuts), steps), bool)
-    for step in range(min(steps, total)):
+    path = np.empty((min(steps, total), len(cuts)), np.int64)
+    for step in range(len(path)):
         if step == total - cuts[-1]:  # the last piece is the shortest
             a, b = a[:-1], b[:-1]
-        n = len(a)
-        end_a, end_b = ends_a[a], ends_b[b]
-        at[:n, step, 0], at[:n, step, 1] = a, b
-        closing[:n, step] = end_a == end_b
-        linked[:n, step] = (starts_a[a] < end_b) & (starts_b[b] < end_a) & (end_a < far) & (end_b < far)
-        from_a = end_a <= end_b
+        path[step, : len(a)] = a
+        from_a = ends_a.take(a) <= ends_b.take(b)
         a, b = a + from_a, b + ~from_a
-    return at[linked, 0], at[linked, 1], closing[linked]
+    a = path.T.ravel()[:total]
+    b = np.arange(total) - a  # a step takes one token
+    starts_a, starts_b = np.append(0, ends_a[:-1]), np.append(0, ends_b[:-1])
+    end_a, end_b = ends_a.take(a), ends_b.take(b)
+    linked = (starts_a.take(a) < end_b) & (starts_b.take(b) < end_a) & (end_a < far) & (end_b < far)
+    return a[linked], b[linked], (end_a == end_b)[linked]
 
 
 class Aligner:
@@ -74,6 +73,7 @@ class Aligner:
 
         self._encode_a = encoder(bytes_file, word_level=False)
         self._tokens_a = self._encode_a.spellings()
+        self._keeps_bytes = self._encode_a.keeps_bytes()
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
         self._tokens_b = [bytes([int(n[3:5], 16)]) if self._pieces.is_byte(i) else n.replace(_SPACE, " ").encode() for i, n in enumerate(names)]
@@ -82,29 +82,34 @@ class Aligner:
             raise ValueError(f"{pieces_file} has pieces that span words")
         self._words, self._remember = regex.compile(" *[^ ]+| +$"), remember
         self._memory: dict[str, bytes] = {}
+        self._altered: set[str] = set()  # remembered words that their pieces don't spell
         self.sizes = len(self._tokens_a), len(self._tokens_b)
         self._lengths = [np.array([len(t) for t in tokens]) for tokens in (self._tokens_a, self._tokens_b)]
         self._written = [f"{i}{sign}" for n, signs in zip(self.sizes, (",|", ",;")) for i in range(n) for sign in signs]
 
-    def _encode_b(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts that start with the space that the tokenizer puts before a text."""
+    def _encode_b(self, texts: list[str]) -> list[tuple[bytes, bool]]:
+        """Ids of texts that start with the space that the tokenizer puts before a text, and whether they spell each word."""
         split = [self._words.findall(text) for text in texts]
         words = set().union(*split)
-        new = words - self._memory.keys()
+        new = [word for word in words if word not in self._memory]
         if len(self._memory) + len(new) > self._remember:
-            self._memory, new = {}, words
-        new = list(new)
-        self._memory.update((word, array("I", ids).tobytes()) for word, ids in zip(new, self._pieces.encode([word[1:] for word in new])))
+            self._memory, self._altered, new = {}, set(), list(words)
+        for word, ids in zip(new, self._pieces.encode([word[1:] for word in new])):
+            self._memory[word] = array("I", ids).tobytes()
+            if b"".join(map(self._tokens_b.__getitem__, ids)) != word.encode():
+                self._altered.add(word)
         self._memory[" "] = array("I", [self._space]).tobytes()
-        return [b"".join(map(self._memory.__getitem__, words)) for words in split]
+        self._altered.discard(" ")
+        return [(b"".join(map(self._memory.__getitem__, words)), self._altered.isdisjoint(words)) for words in split]
 
     def _tokens(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids under both; none where the tokens of one don't spell the text."""
         spaced = [" " + text for text in texts]
-        for text, a, b in zip(spaced, self._encode_a(spaced), self._encode_b(spaced)):
-            sides = ((self._tokens_a, a), (self._tokens_b, b))
-            spelled = text != " " and all(b"".join(map(tokens.__getitem__, memoryview(ids).cast("I"))) == text.encode() for tokens, ids in sides)
-            yield (a, b) if spelled else (b"", b"")
+        for text, a, (b, spelled) in zip(spaced, self._encode_a(spaced), self._encode_b(spaced)):
+            if not (spelled and self._keeps_bytes):
+                sides = ((self._tokens_a, a), (self._tokens_b, b))
+                spelled = all(b"".join(map(tokens.__getitem__, memoryview(ids).cast("I"))) == text.encode() for tokens, ids in sides)
+            yield (a, b) if spelled and text != " " else (b"", b"")
 
     def __call__(self, texts: list[str]) -> list[pa.Array]:
         """Per text: numbers of tokens a and b, groups and links, the groups as text, linked pairs and their counts."""

@@ -65,6 +65,10 @@ class TextEncoder:
         names = (self._tokenizer.id_to_token(i) for i in range(self.vocabulary))
         return [bytes(bytes_of.get(c, ord(c)) for c in name) for name in names]
 
+    def keeps_bytes(self) -> bool:
+        """Whether the tokens of any text spell it: the byte-level file alters nothing and has a token for every byte."""
+        return self._tokenizer.normalizer is None and {bytes([b]) for b in range(256)} <= set(self.spellings())
+
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
