@@ -146,3 +146,28 @@ def test_read_trips_csv(spark, tmp_path):
     assert rows[1]["fare_amount"] == 12.5 and rows[1]["driver_name"] == "Ann " and rows[1]["weather"] == "sunny"
     assert rows[2]["fare_amount"] is None and rows[2]["passenger_count"] is None and rows[2]["driver_name"] is None
     assert rows[1]["pickup_ts"].hour == 18 and rows[2]["pickup_latitude"] is None
+
+
+def test_feature_code_stays_small_enough_to_be_compiled(spark, sf0001):
+    from tripframe.operators.stages import TripFeatures
+    from tripframe.plans.common import metro_trips
+
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    for given, then in ((None, "8000"), ("4000", "4000")):
+        if given:
+            spark.conf.set(limit, given)
+        TripFeatures().transform(metro_trips(spark, sf0001))
+        assert spark.conf.get(limit) == then
+    spark.conf.unset(limit)
+
+
+def test_assembled_features_are_dense_with_nan_for_missing(spark):
+    from pyspark.ml.linalg import DenseVector
+
+    from tripframe.operators.stages import FeatureAssembler
+
+    rows = spark.createDataFrame([(0, None, 0.0, 0.0, 0.0, 1.0)], "a int, b double, c double, d double, k__1 double, k__2 double")
+    found = FeatureAssembler(["a", "b", "c", "d"], ["k"]).transform(rows).first()["features"]
+    assert isinstance(found, DenseVector)
+    assert math.isnan(found[1]) and [found[i] for i in (0, 2, 3, 4, 5)] == [0, 0, 0, 0, 1]
