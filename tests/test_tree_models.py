@@ -226,3 +226,28 @@ def test_tasks_share_the_small_nodes_of_a_deep_tree(spark):
     assert min(t.numNodes for t in forest.trees) > 2 * trees.NODES_AT_ONCE
     miss = [m.transform(data).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] for m in (forest, alone)]
     assert miss[0] == pytest.approx(miss[1], rel=0.02)
+
+
+def test_tasks_without_rows_take_part(noisy):
+    """All rows share two keys, so most of the tasks have none."""
+    few = noisy.withColumn("row_id", F.col("row_id") % 2)
+    model = fit_boosted_trees(few, list("abcde"), rate=0.3, rounds=5, max_depth=3, rows_each=400)
+    missed = model.transform(noisy).agg(F.avg(F.abs(F.col("label") - F.col("prediction"))), F.stddev("label")).first()
+    assert missed[0] < missed[1] / 2
+
+
+def test_metrics_run_the_model_once_per_row(spark):
+    from tripframe.operators.evaluation import regression_metrics
+
+    runs = spark.sparkContext.accumulator(0)
+
+    def predict(x):
+        runs.add(1)
+        return None if x == 3 else x + 1.0
+
+    rows = spark.createDataFrame([("a", 1.0, 1.0), ("a", 4.0, 2.0), ("a", 9.0, 3.0), ("b", 5.0, 3.0)], "part string, fare double, x double")
+    scored = rows.coalesce(1).withColumn("prediction", F.udf(predict, "double")("x"))
+    found = regression_metrics(scored, "fare", "prediction", ["part"]).collect()
+    assert runs.value == 4
+    # Rows without a prediction don't count, and neither does a part that has no others.
+    assert [tuple(r) for r in found] == [("a", 2, 1.0, 1.0, 1.0, pytest.approx(1 - 1 / 2.25))]
