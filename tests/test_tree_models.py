@@ -251,3 +251,11 @@ def test_metrics_run_the_model_once_per_row(spark):
     assert runs.value == 4
     # Rows without a prediction don't count, and neither does a part that has no others.
     assert [tuple(r) for r in found] == [("a", 2, 1.0, 1.0, 1.0, pytest.approx(1 - 1 / 2.25))]
+
+
+def test_many_rows_are_fitted_alone_if_asked(noisy):
+    groups = [str(i) for i in range(len(noisy.first()["features"]))]
+    shared, alone = (trees.BinnedRows(noisy, 16, "held", groups, rows_each=1000, alone=n) for n in (None, 1_000_000))
+    assert shared.tasks > 1 and alone.tasks == 1
+    errors = [trees.boosting_error(rows, groups, rounds=5, rate=0.3, max_depth=3, min_leaf=20) for rows in (shared, alone)]
+    assert errors[0] == pytest.approx(errors[1])
