@@ -259,3 +259,13 @@ def test_many_rows_are_fitted_alone_if_asked(noisy):
     assert shared.tasks > 1 and alone.tasks == 1
     errors = [trees.boosting_error(rows, groups, rounds=5, rate=0.3, max_depth=3, min_leaf=20) for rows in (shared, alone)]
     assert errors[0] == pytest.approx(errors[1])
+
+
+def test_rows_looked_up_in_blocks_give_the_same_tree(noisy, monkeypatch):
+    grow, _, y = grower(noisy)
+    weight = np.ones(len(y))
+    whole, values = grow.grow(y, weight, 8, min_leaf=5)
+    monkeypatch.setattr(trees, "ROWS_AT_ONCE", 300)
+    blocks, same = grow.grow(y, weight, 8, min_leaf=5)
+    assert [(node[0], *node[6:]) for node in blocks] == [(node[0], *node[6:]) for node in whole]
+    assert np.allclose(values, same)
